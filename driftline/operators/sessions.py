@@ -25,9 +25,11 @@ def sessionize(df: DataFrame, key_col: str, time_col: str, gap_seconds: int, buc
     slices = t.groupBy("key", "_b").agg(F.max("_t").alias("_bmax"))
     by_key = Window.partitionBy("key").orderBy("_b")
     slices = slices.withColumn("_prev_bmax", F.max("_bmax").over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
+    # Range frames over the time value make rows with equal times behave
+    # alike: the previous row is the latest strictly earlier time.
     in_slice = Window.partitionBy("key", "_b").orderBy("_t")
     rows = t.join(slices.select("key", "_b", "_prev_bmax"), ["key", "_b"])
-    prev = F.coalesce(F.lag("_t").over(in_slice), F.col("_prev_bmax"))
+    prev = F.coalesce(F.max("_t").over(in_slice.rangeBetween(Window.unboundedPreceding, -1)), F.col("_prev_bmax"))
     rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(gap_us)), F.col("_t")))
 
     # Session of each row: the latest session start at or before it, carried
@@ -35,7 +37,7 @@ def sessionize(df: DataFrame, key_col: str, time_col: str, gap_seconds: int, buc
     starts = rows.groupBy("key", "_b").agg(F.max("_start").alias("_bstart"))
     starts = starts.withColumn("_carry", F.max("_bstart").over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
     rows = rows.join(starts.select("key", "_b", "_carry"), ["key", "_b"])
-    running = F.max("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    running = F.max("_start").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("_session", F.coalesce(running, F.col("_carry")))
 
     return rows.groupBy("key", "_session").agg(F.count(F.lit(1)).alias("n"), F.max("_t").alias("_last")).select(

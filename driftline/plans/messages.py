@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftline.functions.text import is_utf8, message_text, parse_int32_lenient, parse_long_strict, second_field
 from driftline.functions.times import epoch_floor, parse_utc_millis_text
@@ -250,11 +251,19 @@ def delivery_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def approx_distinct_keys_per_window(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct-key estimate per 5-minute window."""
+def approx_distinct_keys_per_window(spark: SparkSession, data_dir: str, lg_nominal_entries: int = 14) -> DataFrame:
+    """Exact rows and a theta-sketch estimate of distinct keys per 5-minute window.
+
+    A theta sketch is exact while a window has fewer distinct keys than its
+    nominal size (2^14 here) and beyond that keeps a bounded sample with
+    about 1/sqrt(2^14) relative error; sketches merge across tasks, so the
+    shuffle carries one bounded sketch per window and task.
+    """
     k = _keyed(spark, data_dir)
     return k.groupBy(epoch_floor("publish_time", 300).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("key", rsd).alias("n_keys")
+        F.count(F.lit(1)).alias("n_rows"),
+        # The sketch ignores empty strings, and the empty key is a key: prefix every key.
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("k"), "key"), lg_nominal_entries)).alias("n_keys"),
     )
 
 
@@ -348,7 +357,7 @@ def event_ts_skew(spark: SparkSession, data_dir: str, max_skew_seconds: int = 60
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_key(keys: pd.Series) -> pd.Series:
     """NFKC normal form, then full Unicode case folding."""
     return keys.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
