@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +47,13 @@ class FieldSpec:
     dec_hi: float | None = None
     choices: tuple[str, ...] | None = None
     constant: str | None = None
-    ts_lo: datetime | None = None
-    ts_hi: datetime | None = None
+    ts_lo: int | None = None
+    ts_hi: int | None = None
     null_share: float = 0.0
 
     @staticmethod
     def from_row(r) -> "FieldSpec":
+        """From a spec row whose ``ts_lo``/``ts_hi`` are epoch microseconds (see ``spec_rows``)."""
         return FieldSpec(
             r["field_path"],
             r["kind"],
@@ -69,6 +69,11 @@ class FieldSpec:
         )
 
 
+def spec_rows(specs: DataFrame) -> DataFrame:
+    """Spec rows with time bounds as epoch microseconds, so no driver time zone is involved."""
+    return specs.withColumn("ts_lo", F.unix_micros("ts_lo")).withColumn("ts_hi", F.unix_micros("ts_hi"))
+
+
 def spec_problem(f: FieldSpec, duplicate: bool = False) -> str | None:
     """First problem of a field spec: unknown_kind, missing_param, bad_range, duplicate_path."""
     if f.kind not in KNOWN_KINDS:
@@ -134,8 +139,7 @@ def _value(f: FieldSpec, seed: int, seq: Column, children: dict[str, list[FieldS
     if f.kind == "uuid":
         return _uuid(seed, seq, f.field_path)
     if f.kind == "timestamp_range":
-        lo = int(f.ts_lo.timestamp() * 1_000_000)
-        hi = int(f.ts_hi.timestamp() * 1_000_000)
+        lo, hi = int(f.ts_lo), int(f.ts_hi)
         return utc_text(F.timestamp_micros(F.lit(lo) + F.floor(u * F.lit(hi - lo)).cast("bigint")))
     if f.kind == "array":
         n = _pick(u, f.int_lo, f.int_hi)

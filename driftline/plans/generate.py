@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from driftline.functions.text import first_field_key, message_text
 from driftline.functions.times import parse_utc_millis_text
-from driftline.operators.generate import KNOWN_KINDS, FieldSpec, generate_json, uniform
+from driftline.operators.generate import KNOWN_KINDS, FieldSpec, generate_json, spec_rows, uniform
 from driftline.sources.messages import ENVELOPE_SCHEMA, KEYED_TOPIC, PLAY_TOPIC, read_message_stream, read_messages
 from driftline.sources.tables import read_table
 from driftline.storage import new_run_dir
@@ -34,7 +34,7 @@ def templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_fields(spark: SparkSession, data_dir: str, template_id: int) -> list[FieldSpec]:
     """The field specs of one template, in table order."""
-    rows = templates(spark, data_dir).where(F.col("template_id") == template_id).collect()
+    rows = spec_rows(templates(spark, data_dir).where(F.col("template_id") == template_id)).collect()
     return [FieldSpec.from_row(r) for r in rows]
 
 
@@ -238,7 +238,8 @@ def _field_problem(v, f: FieldSpec):
         bad = typ != "BOOLEAN"
     elif f.kind == "timestamp_range":
         ts = parse_utc_millis_text(text)
-        bad = (typ != "STRING") | ts.isNull() | (ts < F.lit(f.ts_lo)) | (ts >= F.lit(f.ts_hi))
+        lo, hi = F.timestamp_micros(F.lit(f.ts_lo)), F.timestamp_micros(F.lit(f.ts_hi))
+        bad = (typ != "STRING") | ts.isNull() | (ts < lo) | (ts >= hi)
     elif f.kind == "array":
         arr = F.try_variant_get(v, path, "array<string>")
         elems_ok = F.forall(arr, lambda x: x.isin(*f.choices))
@@ -264,7 +265,7 @@ def play_event_validation(spark: SparkSession, data_dir: str, run_dir: str | Non
     quarantine folder.
     """
     run = run_dir or new_run_dir(spark, "play_event_validation")
-    specs = templates(spark, data_dir).collect()
+    specs = spec_rows(templates(spark, data_dir)).collect()
     by_template: dict[int, list[FieldSpec]] = {}
     for r in specs:
         by_template.setdefault(int(r["template_id"]), []).append(FieldSpec.from_row(r))
