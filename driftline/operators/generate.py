@@ -178,8 +178,20 @@ def validate_spec(fields: Sequence[FieldSpec]) -> None:
         raise ValueError("invalid field spec: " + "; ".join(problems))
 
 
+def distinct_fields(fields: Sequence[FieldSpec]) -> list[FieldSpec]:
+    """Drop exact repeats of a field spec, keeping the first; differing repeats stay (and fail validation)."""
+    seen = set()
+    out = []
+    for f in fields:
+        if f not in seen:
+            seen.add(f)
+            out.append(f)
+    return out
+
+
 def payload_column(fields: Sequence[FieldSpec], seed: int, seq: Column) -> Column:
     """The JSON object text for one sequence number; absent fields are left out."""
+    fields = distinct_fields(fields)
     validate_spec(fields)
     children: dict[str, list[FieldSpec]] = {}
     top = []

@@ -46,3 +46,9 @@ def odd(data_root):
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """Each table folder a brute-force comparison runs on: a regular one and one with odd rows."""
+    return os.path.join(data_root, request.param)

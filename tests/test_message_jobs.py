@@ -12,26 +12,26 @@ W5 = 300_000_000
 
 
 @pytest.fixture(scope="module")
-def keyed(sf01):
-    return B.keyed(sf01)
+def keyed(tables):
+    return B.keyed(tables)
 
 
 @pytest.fixture(scope="module")
-def all_messages(sf01):
-    return B.rows(sf01, "messages")
+def all_messages(tables):
+    return B.rows(tables, "messages")
 
 
-def test_windowed_counts_batch(spark, sf01, keyed):
+def test_windowed_counts_batch(spark, tables, keyed):
     c = Counter((B.floor_to(r["t"], W5), r["key"]) for r in keyed)
     exp = [
         (ws, ws + W5, k, n, B.fmt(ws + W5 - 1000), B.fmt(ws), B.fmt(ws + W5), k + str(n))
         for (ws, k), n in c.items()
     ]
-    assert_same(M.windowed_counts_batch(spark, sf01), exp)
+    assert_same(M.windowed_counts_batch(spark, tables), exp)
 
 
 @pytest.mark.parametrize("size,slide", [(60, 30), (120, 30)])
-def test_sliding_windows(spark, sf01, keyed, size, slide):
+def test_sliding_windows(spark, tables, keyed, size, slide):
     c = Counter()
     for r in keyed:
         last = B.floor_to(r["t"], slide * 10**6)
@@ -39,27 +39,27 @@ def test_sliding_windows(spark, sf01, keyed, size, slide):
             ws = last - k * slide * 10**6
             c[(ws, r["key"])] += 1
     exp = [(ws, ws + size * 10**6, k, n) for (ws, k), n in c.items()]
-    df = M.sliding_window_counts(spark, sf01, f"{size} seconds", f"{slide} seconds")
+    df = M.sliding_window_counts(spark, tables, f"{size} seconds", f"{slide} seconds")
     assert_same(df, exp)
     assert sum(n for (_, _, _, n) in exp) == len(keyed) * size // slide
 
 
-def test_count_per_element_and_keys(spark, sf01, keyed):
-    assert_same(M.count_per_element(spark, sf01), Counter(r["key"] for r in keyed).items())
-    assert_same(M.first_field_keys(spark, sf01), [(r["message_id"], r["received_at"], r["key"]) for r in keyed])
+def test_count_per_element_and_keys(spark, tables, keyed):
+    assert_same(M.count_per_element(spark, tables), Counter(r["key"] for r in keyed).items())
+    assert_same(M.first_field_keys(spark, tables), [(r["message_id"], r["received_at"], r["key"]) for r in keyed])
 
 
-def test_int_field(spark, sf01, keyed):
+def test_int_field(spark, tables, keyed):
     exp = []
     for r in keyed:
         t = r["text"]
         field = t.split(",")[1].strip(B.EDGE) if "," in t else None
         n = B.int32_lenient(field)
         exp.append((r["message_id"], r["received_at"], n, None if n is None else str(n)))
-    assert_same(M.int_field(spark, sf01), exp)
+    assert_same(M.int_field(spark, tables), exp)
 
 
-def test_payload_size_profile(spark, sf01, all_messages):
+def test_payload_size_profile(spark, tables, all_messages):
     per = defaultdict(list)
     for r in all_messages:
         per[r["topic"]].append(r["payload"])
@@ -67,18 +67,18 @@ def test_payload_size_profile(spark, sf01, all_messages):
     for t, ps in per.items():
         sizes = [len(p) for p in ps if p is not None]
         exp.append((t, len(ps), sum(p is None for p in ps), sum(s == 0 for s in sizes), min(sizes), max(sizes), sum(sizes) / len(sizes)))
-    assert_same(M.payload_size_profile(spark, sf01), exp)
+    assert_same(M.payload_size_profile(spark, tables), exp)
 
 
-def test_windowed_counts_by_ts_attribute(spark, sf01, keyed):
+def test_windowed_counts_by_ts_attribute(spark, tables, keyed):
     c = Counter()
     for r in keyed:
         t = B.parse_ts_attr(r["attributes"])
         c[(B.floor_to(t if t is not None else r["t"], W5), r["key"])] += 1
-    assert_same(M.windowed_counts_by_ts_attribute(spark, sf01), [(w, k, n) for (w, k), n in c.items()])
+    assert_same(M.windowed_counts_by_ts_attribute(spark, tables), [(w, k, n) for (w, k), n in c.items()])
 
 
-def test_key_first_last_seen(spark, sf01, keyed):
+def test_key_first_last_seen(spark, tables, keyed):
     acc = {}
     for r in keyed:
         a = acc.setdefault(r["key"], [r["t"], r["t"], 0, set()])
@@ -86,10 +86,10 @@ def test_key_first_last_seen(spark, sf01, keyed):
         a[2] += 1
         a[3].add(r["message_id"])
     exp = [(k, a[0], a[1], a[2], len(a[3])) for k, a in acc.items()]
-    assert_same(M.key_first_last_seen(spark, sf01), exp)
+    assert_same(M.key_first_last_seen(spark, tables), exp)
 
 
-def test_key_rate_anomalies(spark, sf01, keyed):
+def test_key_rate_anomalies(spark, tables, keyed):
     lo, hi = B.us(M.WEEK_START), B.us(M.WEEK_END)
     nw = (hi - lo) // W5
     per = defaultdict(Counter)
@@ -104,10 +104,10 @@ def test_key_rate_anomalies(spark, sf01, keyed):
         for w, n in c.items():
             if sd > 0 and (n - mean) / sd > 4:
                 exp.append((k, w, n, round(mean, 6), round(sd, 6), round((n - mean) / sd, 6)))
-    assert_same(M.key_rate_anomalies(spark, sf01), exp)
+    assert_same(M.key_rate_anomalies(spark, tables), exp)
 
 
-def test_bulk_feed_rows(spark, sf01, all_messages):
+def test_bulk_feed_rows(spark, tables, all_messages):
     exp = []
     for r in all_messages:
         if r["topic"] != "bulk-feed":
@@ -118,21 +118,21 @@ def test_bulk_feed_rows(spark, sf01, all_messages):
             exp.append((r["message_id"], r["received_at"], f[0], sales, f[2], None))
         else:
             exp.append((r["message_id"], r["received_at"], None, None, None, "not_three_fields" if len(f) != 3 else "bad_sales"))
-    assert_same(M.bulk_feed_rows(spark, sf01), exp)
+    assert_same(M.bulk_feed_rows(spark, tables), exp)
 
 
-def test_mark_every_nth(spark, sf01, all_messages):
+def test_mark_every_nth(spark, tables, all_messages):
     ordered = sorted(all_messages, key=lambda r: (B.us(r["received_at"]), r["message_id"]))
     exp = [(i + 1, B.text_of(r["payload"]), "mark" if (i + 1) % 1000 == 0 else "testing") for i, r in enumerate(ordered)]
-    assert_same(M.mark_every_nth(spark, sf01, every=1000), exp)
+    assert_same(M.mark_every_nth(spark, tables, every=1000), exp)
 
 
-def test_bounded_sequence(spark, sf01, all_messages):
+def test_bounded_sequence(spark, tables, all_messages):
     b = sum(r["topic"] == "bulk-feed" for r in all_messages)
-    assert_same(M.bounded_sequence(spark, sf01), [(v,) for v in range(b)])
+    assert_same(M.bounded_sequence(spark, tables), [(v,) for v in range(b)])
 
 
-def test_redelivery_report(spark, sf01, all_messages):
+def test_redelivery_report(spark, tables, all_messages):
     per = defaultdict(lambda: defaultdict(list))
     for r in all_messages:
         hour = B.floor_to(B.us(r["publish_time"]), 3_600_000_000)
@@ -144,10 +144,10 @@ def test_redelivery_report(spark, sf01, all_messages):
         deliveries = sum(len(v) for v in ids.values())
         copies = sum(len(v) - len(set(v)) for v in ids.values())
         exp.append((h, t, len(ids), deliveries, sum(len(v) >= 2 for v in ids.values()), copies))
-    assert_same(M.redelivery_report(spark, sf01), exp)
+    assert_same(M.redelivery_report(spark, tables), exp)
 
 
-def test_delivery_latency_quantiles(spark, sf01, all_messages):
+def test_delivery_latency_quantiles(spark, tables, all_messages):
     first = {}
     for r in all_messages:
         f = first.get(r["message_id"])
@@ -156,7 +156,7 @@ def test_delivery_latency_quantiles(spark, sf01, all_messages):
     per = defaultdict(list)
     for t, p, rc in first.values():
         per[(B.floor_to(p, 3_600_000_000), t)].append((rc - p) / 1000.0)
-    got = {(B.us(r["hour"]), r["topic"]): r for r in M.delivery_latency_quantiles(spark, sf01).collect()}
+    got = {(B.us(r["hour"]), r["topic"]): r for r in M.delivery_latency_quantiles(spark, tables).collect()}
     assert set(got) == set(per)
     for k, lat in per.items():
         r = got[k]
@@ -170,11 +170,11 @@ def test_delivery_latency_quantiles(spark, sf01, all_messages):
             assert abs(rank_est - rank_exact) <= 0.01 * len(lat) + 1 or abs(est - exact) <= 0.1 * abs(exact)
 
 
-def test_approx_distinct_keys(spark, sf01, keyed):
+def test_approx_distinct_keys(spark, tables, keyed):
     per = defaultdict(list)
     for r in keyed:
         per[B.floor_to(r["t"], W5)].append(r["key"])
-    got = {B.us(r["window_start"]): (r["n_rows"], r["n_keys"]) for r in M.approx_distinct_keys_per_window(spark, sf01).collect()}
+    got = {B.us(r["window_start"]): (r["n_rows"], r["n_keys"]) for r in M.approx_distinct_keys_per_window(spark, tables).collect()}
     assert set(got) == set(per)
     within5 = 0
     for w, ks in per.items():
@@ -185,7 +185,7 @@ def test_approx_distinct_keys(spark, sf01, keyed):
     assert within5 >= 0.99 * len(per)
 
 
-def test_top_keys_and_hot_key(spark, sf01, keyed):
+def test_top_keys_and_hot_key(spark, tables, keyed):
     per = defaultdict(Counter)
     hours = defaultdict(Counter)
     for r in keyed:
@@ -195,19 +195,19 @@ def test_top_keys_and_hot_key(spark, sf01, keyed):
     for w, c in per.items():
         ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:3]
         exp += [(w, i + 1, k, n) for i, (k, n) in enumerate(ranked)]
-    assert_same(M.top_keys_per_window(spark, sf01), exp)
+    assert_same(M.top_keys_per_window(spark, tables), exp)
     exp_h = []
     for h, c in hours.items():
         k, n = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0]
         total = sum(c.values())
         exp_h.append((h, k, n, total, n / total))
-    assert_same(M.hot_key_share(spark, sf01), exp_h)
+    assert_same(M.hot_key_share(spark, tables), exp_h)
 
 
-def test_heavy_hitters(spark, sf01, keyed):
+def test_heavy_hitters(spark, tables, keyed):
     c = Counter(r["key"] for r in keyed)
     n = len(keyed)
-    got = {r["key"]: r["n_est"] for r in M.heavy_hitters_approx(spark, sf01).collect()}
+    got = {r["key"]: r["n_est"] for r in M.heavy_hitters_approx(spark, tables).collect()}
     for k, v in c.items():
         if v >= 0.01 * n:
             assert k in got
@@ -217,7 +217,7 @@ def test_heavy_hitters(spark, sf01, keyed):
         assert abs(est - c[k]) <= 0.001 * n
 
 
-def test_key_sessions(spark, sf01, keyed):
+def test_key_sessions(spark, tables, keyed):
     per = defaultdict(list)
     for r in keyed:
         per[r["key"]].append(r["t"])
@@ -233,10 +233,10 @@ def test_key_sessions(spark, sf01, keyed):
             last = t
             n += 1
         exp.append((k, start, last + gap, n))
-    assert_same(M.key_sessions(spark, sf01), exp)
+    assert_same(M.key_sessions(spark, tables), exp)
 
 
-def test_payload_quarantine(spark, sf01, all_messages):
+def test_payload_quarantine(spark, tables, all_messages):
     def reason(p):
         if p is None:
             return "null_payload"
@@ -249,10 +249,10 @@ def test_payload_quarantine(spark, sf01, all_messages):
         return None
 
     exp = [(r["message_id"], r["received_at"], r["topic"], reason(r["payload"])) for r in all_messages]
-    assert_same(M.payload_quarantine(spark, sf01), exp)
+    assert_same(M.payload_quarantine(spark, tables), exp)
 
 
-def test_attribute_census(spark, sf01, all_messages):
+def test_attribute_census(spark, tables, all_messages):
     acc = defaultdict(lambda: [0, set()])
     for r in all_messages:
         for k, v in (B.attr_map(r["attributes"]) or {}).items():
@@ -260,10 +260,10 @@ def test_attribute_census(spark, sf01, all_messages):
             a[0] += 1
             if v is not None:
                 a[1].add(v)
-    assert_same(M.attribute_census(spark, sf01), [(t, k, a[0], len(a[1])) for (t, k), a in acc.items()])
+    assert_same(M.attribute_census(spark, tables), [(t, k, a[0], len(a[1])) for (t, k), a in acc.items()])
 
 
-def test_event_ts_skew(spark, sf01, all_messages):
+def test_event_ts_skew(spark, tables, all_messages):
     acc = defaultdict(lambda: [0, 0, 0, 0])
     for r in all_messages:
         p = B.us(r["publish_time"])
@@ -277,20 +277,20 @@ def test_event_ts_skew(spark, sf01, all_messages):
                 a[2] += 1
             elif abs(p - t) > 60_000_000:
                 a[3] += 1
-    assert_same(M.event_ts_skew(spark, sf01), [(h, t, *a) for (h, t), a in acc.items()])
+    assert_same(M.event_ts_skew(spark, tables), [(h, t, *a) for (h, t), a in acc.items()])
 
 
-def test_key_case_variants(spark, sf01, keyed):
+def test_key_case_variants(spark, tables, keyed):
     per = defaultdict(lambda: [set(), 0])
     for r in keyed:
         a = per[B.fold(r["key"])]
         a[0].add(r["key"])
         a[1] += 1
     exp = [(f, sorted(a[0], key=lambda s: s.encode("utf-8")), a[1]) for f, a in per.items() if len(a[0]) >= 2]
-    assert_same(M.key_case_variants(spark, sf01), exp)
+    assert_same(M.key_case_variants(spark, tables), exp)
 
 
-def test_play_event_kind_counts(spark, sf01, all_messages):
+def test_play_event_kind_counts(spark, tables, all_messages):
     import json
 
     seen = set()
@@ -311,4 +311,4 @@ def test_play_event_kind_counts(spark, sf01, all_messages):
         a[0] += 1
         if pts is not None:
             a[1] = pts if a[1] is None else a[1] + pts
-    assert_same(M.play_event_kind_counts(spark, sf01), [(h, k, a[0], a[1]) for (h, k), a in acc.items()])
+    assert_same(M.play_event_kind_counts(spark, tables), [(h, k, a[0], a[1]) for (h, k), a in acc.items()])

@@ -11,55 +11,55 @@ from tests.compare import assert_same
 
 
 @pytest.fixture(scope="module")
-def lines(sf01):
-    return B.rows(sf01, "text_lines")
+def lines(tables):
+    return B.rows(tables, "text_lines")
 
 
-def test_route_and_counts(spark, sf01, lines):
-    assert_same(Tx.route_by_keyword(spark, sf01), [(r["file_name"], r["line_no"], B.label_of(r["line"])) for r in lines])
+def test_route_and_counts(spark, tables, lines):
+    assert_same(Tx.route_by_keyword(spark, tables), [(r["file_name"], r["line_no"], B.label_of(r["line"])) for r in lines])
     c = Counter(B.label_of(r["line"]) for r in lines)
-    assert_same(Tx.grep_counts(spark, sf01), [(lab, c.get(lab, 0)) for lab in ("timeout", "retry", "denied", "Unknown")])
+    assert_same(Tx.grep_counts(spark, tables), [(lab, c.get(lab, 0)) for lab in ("timeout", "retry", "denied", "Unknown")])
     pf = Counter((r["file_name"], B.label_of(r["line"])) for r in lines)
-    assert_same(Tx.grep_counts_per_file(spark, sf01), [(f, lab, n) for (f, lab), n in pf.items()])
+    assert_same(Tx.grep_counts_per_file(spark, tables), [(f, lab, n) for (f, lab), n in pf.items()])
 
 
-def test_multi_keyword_lines(spark, sf01, lines):
+def test_multi_keyword_lines(spark, tables, lines):
     exp = []
     for r in lines:
         kws = [k for k in B.KEYWORDS if k in r["line"]]
         if len(kws) >= 2:
             exp.append((r["file_name"], r["line_no"], kws[0], kws))
-    assert_same(Tx.multi_keyword_lines(spark, sf01), exp)
+    assert_same(Tx.multi_keyword_lines(spark, tables), exp)
 
 
-def test_words(spark, sf01, lines):
-    assert_same(Tx.words_per_line(spark, sf01), [(r["file_name"], r["line_no"], B.words(r["line"])) for r in lines])
+def test_words(spark, tables, lines):
+    assert_same(Tx.words_per_line(spark, tables), [(r["file_name"], r["line_no"], B.words(r["line"])) for r in lines])
     h = Counter((r["file_name"].split("landing/corpus/")[1].split("/")[0], B.words(r["line"])) for r in lines)
-    assert_same(Tx.words_per_line_histogram(spark, sf01), [(lang, w, n) for (lang, w), n in h.items()])
+    assert_same(Tx.words_per_line_histogram(spark, tables), [(lang, w, n) for (lang, w), n in h.items()])
 
 
-def test_group_lines_and_collect_matches(spark, sf01, lines):
+def test_group_lines_and_collect_matches(spark, tables, lines):
     per = defaultdict(list)
     for r in lines:
         per[B.label_of(r["line"])].append(r["line"])
-    got = {r["label"]: r for r in Tx.group_lines(spark, sf01).collect()}
+    got = {r["label"]: r for r in Tx.group_lines(spark, tables).collect()}
     assert set(got) == set(per)
     for lab, ls in per.items():
         assert got[lab]["n"] == len(ls)
         assert Counter(got[lab]["lines"]) == Counter(ls)
-    cm = Tx.collect_matches(spark, sf01).collect()
+    cm = Tx.collect_matches(spark, tables).collect()
     assert [(r["position"], r["term"]) for r in cm] == [(1, "timeout"), (2, "retry"), (3, "denied")]
     for r in cm:
         assert Counter(r["lines"]) == Counter(per.get(r["term"], []))
         assert r["n"] == len(per.get(r["term"], []))
 
 
-def test_grep_to_files(spark, sf01, lines, scratch):
+def test_grep_to_files(spark, tables, lines, scratch):
     out = os.path.join(scratch, "out")
     os.makedirs(out)
     with open(os.path.join(out, "old.txt"), "w") as fh:
         fh.write("kept from an earlier run\n")
-    df = Tx.grep_to_files(spark, sf01, out_dir=out)
+    df = Tx.grep_to_files(spark, tables, out_dir=out)
     assert_same(df, [(B.label_of(r["line"]), r["line"]) for r in lines])
     names = sorted(n for n in os.listdir(out) if not n.startswith("."))
     labels = {B.label_of(r["line"]) for r in lines}
@@ -70,8 +70,8 @@ def test_grep_to_files(spark, sf01, lines, scratch):
         assert Counter(raw.split("\n")[:-1]) == Counter(r["line"] for r in lines if B.label_of(r["line"]) == lab)
 
 
-def test_write_single_file(spark, sf01, lines, scratch):
-    df = Tx.write_lines_single_file(spark, sf01, out_dir=scratch, prefix="all")
+def test_write_single_file(spark, tables, lines, scratch):
+    df = Tx.write_lines_single_file(spark, tables, out_dir=scratch, prefix="all")
     assert [n for n in os.listdir(scratch) if not n.startswith(".")] == ["all.txt"]
     raw = open(os.path.join(scratch, "all.txt"), "rb").read().decode("utf-8")
     assert raw.endswith("\n")
@@ -79,8 +79,8 @@ def test_write_single_file(spark, sf01, lines, scratch):
     assert_same(df, [(r["line"],) for r in lines])
 
 
-def test_group_report(spark, sf01, lines, scratch):
-    df = Tx.group_report(spark, sf01, out_dir=scratch, prefix="report")
+def test_group_report(spark, tables, lines, scratch):
+    df = Tx.group_report(spark, tables, out_dir=scratch, prefix="report")
     raw = open(os.path.join(scratch, "report.txt"), "rb").read().decode("utf-8").split("\n")[:-1]
     per = defaultdict(list)
     for r in lines:
