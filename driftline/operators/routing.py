@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from driftline.functions.literals import literal_rows
 
 from driftline.functions.keywords import DEFAULT_LABEL, ROUTING_KEYWORDS, contained_keywords, first_keyword_label
 
@@ -29,7 +32,7 @@ def keyword_hits(df: DataFrame, line_col: str = "line", keywords: Sequence[str]
 def label_counts(labeled: DataFrame, labels: Sequence[str], label_col: str = "label") -> DataFrame:
     """Lines per label, with a zero row for each listed label that has none."""
     spark = labeled.sparkSession
-    wanted = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, _order int")
+    wanted = literal_rows(spark, [(lab, i) for i, lab in enumerate(labels)], T.StructType([T.StructField("label", T.StringType()), T.StructField("_order", T.IntegerType())]))
     counts = labeled.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     return (
         wanted.join(counts, "label", "left")
@@ -63,7 +66,7 @@ def collect_matches(lines: DataFrame, terms: Sequence[str] = ROUTING_KEYWORDS, l
     labeled = lines.withColumn("label", first_keyword_label(line_col, terms, default=None))
     matched = labeled.where(F.col("label").isNotNull())
     grouped = group_lines(matched, line_col=line_col)
-    wanted = spark.createDataFrame([(i + 1, t) for i, t in enumerate(terms)], "position int, term string")
+    wanted = literal_rows(spark, [(i + 1, t) for i, t in enumerate(terms)], T.StructType([T.StructField("position", T.IntegerType()), T.StructField("term", T.StringType())]))
     has_input = lines.limit(1).agg(F.count(F.lit(1))).scalar() > 0
     return (
         wanted.where(has_input)

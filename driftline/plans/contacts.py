@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.literals import literal_rows
 from driftline.operators.cells import CELL_COLUMNS, changed_cells, current_cells, merge_cells, to_cells as _to_cells
 from driftline.operators.contacts import (
     REJECT_REASONS,
@@ -78,7 +79,7 @@ def contacts_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and distinct lines per reject reason, each reason listed even at zero."""
     c = classify_contacts(contact_lines(spark, data_dir)).where(F.col("reason").isNotNull())
     per = c.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("line").alias("distinct_lines"))
-    wanted = spark.createDataFrame([(r,) for r in REJECT_REASONS], "reason string")
+    wanted = literal_rows(spark, [(r,) for r in REJECT_REASONS], T.StructType([T.StructField("reason", T.StringType())]))
     return wanted.join(per, "reason", "left").select(
         "reason",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),

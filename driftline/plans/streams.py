@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from driftline.functions.literals import empty_frame
 from driftline.functions.text import is_utf8, message_text
 from driftline.functions.times import epoch_floor, utc_text
 from driftline.operators.contacts import classify_contacts
@@ -248,7 +249,7 @@ def land_messages_by_topic(spark: SparkSession, data_dir: str, run_dir: str | No
 def read_topic_tables(spark: SparkSession, root: str) -> DataFrame:
     """The union of every per-topic table under ``root``."""
     fs, path = hadoop_fs(spark, root)
-    out = spark.createDataFrame([], TOPIC_ROW_SCHEMA)
+    out = empty_frame(spark, TOPIC_ROW_SCHEMA)
     if fs.exists(path):
         for st in fs.listStatus(path):
             if st.isDirectory():

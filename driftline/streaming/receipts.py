@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.literals import empty_frame
 from driftline.sources.messages import MESSAGE_SCHEMA
 from driftline.streaming.batches import latest_batch_before, read_batch, read_batches, write_batch
 
@@ -43,7 +44,7 @@ class FirstReceiptProcessor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = latest_batch_before(spark, self.state_dir, batch_id)
-        seen = spark.createDataFrame([], SEEN_SCHEMA) if prev is None else read_batch(spark, self.state_dir, prev, SEEN_SCHEMA)
+        seen = empty_frame(spark, SEEN_SCHEMA) if prev is None else read_batch(spark, self.state_dir, prev, SEEN_SCHEMA)
         per_id = batch.groupBy("message_id").agg(
             F.min_by(F.struct("topic", "publish_time", "payload", "attributes"), F.col("received_at")).alias("_m"),
             F.min("received_at").alias("first_received_at"),

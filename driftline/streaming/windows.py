@@ -28,10 +28,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.literals import empty_frame, literal_rows
 from driftline.operators.windows import format_window_row
 from driftline.streaming.batches import latest_batch_before, read_batch, read_batches, write_batch
 
@@ -81,6 +82,8 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("emitted", T.LongType()),
     ]
 )
+# Per batch: the watermark after it and what it counted, in one small row.
+BATCH_STATE_SCHEMA = T.StructType([*WM_SCHEMA.fields, *METRICS_SCHEMA.fields])
 
 
 @dataclass
@@ -159,7 +162,7 @@ class WindowCountProcessor:
         prev = latest_batch_before(spark, self._folder("watermark"), batch_id)
         if prev is None:
             return Watermark(), None
-        rows = read_batch(spark, self._folder("watermark"), prev, WM_SCHEMA).collect()
+        rows = read_batch(spark, self._folder("watermark"), prev, BATCH_STATE_SCHEMA).collect()
         if not rows:
             return Watermark(), prev
         r = rows[0]
@@ -167,7 +170,7 @@ class WindowCountProcessor:
 
     def _load(self, spark: SparkSession, name: str, prev: int | None, schema: T.StructType) -> DataFrame:
         if prev is None:
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         return read_batch(spark, self._folder(name), prev, schema)
 
     # -- one micro-batch ---------------------------------------------------
@@ -180,34 +183,64 @@ class WindowCountProcessor:
             F.unix_micros("publish_time").alias("_t"),
             F.unix_micros("received_at").alias("_r"),
         ).withColumn("_min", F.col("_r") - F.pmod("_r", F.lit(60 * MICROS)))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = None
+        duplicates = 0
+        seen_next = None
+        if self.horizon_us is not None:
+            kept, seen_next, duplicates = self._dedup(spark, rows, prev)
+            rows = kept
         try:
-            self._process(spark, rows, batch_id, state, prev)
+            self._process(spark, rows, batch_id, state, prev, duplicates, seen_next)
         finally:
-            rows.unpersist()
+            if kept is not None:
+                kept.unpersist()
 
-    def _process(self, spark: SparkSession, rows: DataFrame, batch_id: int, state: Watermark, prev: int | None) -> None:
-        n_rows = 0
-        duplicates = 0
-        if self.horizon_us is not None:
-            rows, seen_next, duplicates = self._dedup(spark, rows, prev)
-        minute_rows = rows.groupBy("_min").agg(F.max("_t").alias("_mt"), F.max("_r").alias("_mr")).collect()
-        minute_max = {r["_min"]: r["_mt"] for r in minute_rows}
-        max_received = max((r["_mr"] for r in minute_rows), default=None)
-        marks, new_state = advance(state, minute_max, max_received, self.delay_us)
-
-        marks_df = spark.createDataFrame(list(marks.items()), "_min bigint, _wm bigint")
-        if len(marks) <= BROADCAST_MINUTES_LIMIT:
-            marks_df = F.broadcast(marks_df)
+    def _process(self, spark, rows, batch_id, state, prev, duplicates, seen_next) -> None:
+        # Arrival-minute maxima: a pruned two-column aggregate, one row per minute.
+        mins = rows.groupBy("_min").agg(F.max("_t").alias("_mt"), F.max("_r").alias("_mr")).persist()
+        try:
+            minute_rows = mins.collect()
+            minute_max = {r["_min"]: r["_mt"] for r in minute_rows}
+            max_received = max((r["_mr"] for r in minute_rows), default=None)
+            _, new_state = advance(state, minute_max, max_received, self.delay_us)
+            marks_df = self._marks(spark, mins, state)
+            if len(minute_rows) <= BROADCAST_MINUTES_LIMIT:
+                marks_df = F.broadcast(marks_df)
+            self._judge(spark, rows, marks_df, batch_id, prev, new_state, duplicates, seen_next)
+        finally:
+            mins.unpersist()
+
+    def _marks(self, spark: SparkSession, mins: DataFrame, state: Watermark) -> DataFrame:
+        """Watermark of each arrival minute of the batch, computed over the per-minute table.
+
+        The table has one row per arrival minute (bounded by the batch's time
+        span, not its rows), so the running maximum over it is cheap. The
+        state carried from earlier batches enters as literals.
+        """
+        m = mins.select("_min", "_mt", F.lit(True).alias("_in"))
+        if state.last_minute is not None:
+            carried = spark.range(1).select(
+                F.lit(state.last_minute).cast("bigint").alias("_min"),
+                F.lit(state.at_max).cast("bigint").alias("_mt"),
+                F.lit(False).alias("_in"),
+            )
+            m = m.unionByName(carried).groupBy("_min").agg(F.max("_mt").alias("_mt"), F.max("_in").alias("_in"))
+        earlier = F.max("_mt").over(Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1))
+        if state.before_max is not None:
+            earlier = F.greatest(earlier, F.lit(state.before_max))
+        return m.withColumn("_wm", earlier - F.lit(self.delay_us)).where("_in").select("_min", "_wm")
+
+    def _judge(self, spark, rows, marks_df, batch_id, prev, new_state, duplicates, seen_next) -> None:
         judged = (
             rows.join(marks_df, "_min", "left")
             .withColumn("_ws", F.col("_t") - F.pmod("_t", F.lit(self.size_us)))
             .withColumn("_late", F.col("_wm").isNotNull() & (F.col("_ws") + F.lit(self.size_us) <= F.col("_wm")))
         )
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        seen = Observation(f"window_input_{batch_id}")
+        judged = judged.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late"))
+        if self.late_dir is not None:
+            judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stats = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_late").alias("late")).collect()[0]
-            n_rows, n_late = stats["n"], stats["late"]
             if self.late_dir is not None:
                 late = judged.where("_late").select(
                     "message_id",
@@ -225,54 +258,56 @@ class WindowCountProcessor:
                 .unionByName(partial)
                 .groupBy("window_start", "key")
                 .agg(F.sum("n").cast("bigint").alias("n"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
             )
-            totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 emit_before = None if new_state.before_max is None else new_state.before_max - self.delay_us
                 if emit_before is None:
                     done = F.lit(False)
                 else:
                     done = F.col("window_start") + F.lit(self.size_us) <= F.lit(emit_before)
-                emitted = self._format(totals.where(done))
+                emitted_obs = Observation(f"window_emitted_{batch_id}")
+                emitted = self._format(totals.where(done)).observe(emitted_obs, F.count(F.lit(1)).alias("n"))
                 write_batch(emitted, self.out_dir, batch_id)
                 write_batch(totals.where(~done), self._folder("open"), batch_id)
-                n_emitted = spark.read.parquet(f"{self.out_dir}/batch_id={batch_id}").count()
             finally:
                 totals.unpersist()
         finally:
-            judged.unpersist()
-        if self.horizon_us is not None:
+            if self.late_dir is not None:
+                judged.unpersist()
+        counts = seen.get
+        n_emitted = emitted_obs.get.get("n", 0)
+        if seen_next is not None:
             write_batch(seen_next, self._folder("seen"), batch_id)
-        write_batch(
-            spark.createDataFrame([(n_rows + duplicates, duplicates, n_late, n_emitted)], METRICS_SCHEMA),
-            self._folder("metrics"),
-            batch_id,
-        )
-        write_batch(
-            spark.createDataFrame(
-                [(new_state.last_minute, new_state.before_max, new_state.at_max, new_state.max_received)], WM_SCHEMA
-            ),
-            self._folder("watermark"),
-            batch_id,
+        row = (
+            new_state.last_minute,
+            new_state.before_max,
+            new_state.at_max,
+            new_state.max_received,
+            counts.get("rows", 0) + duplicates,
+            duplicates,
+            counts.get("late", 0),
+            n_emitted,
         )
+        write_batch(literal_rows(spark, [row], BATCH_STATE_SCHEMA), self._folder("watermark"), batch_id)
 
     def _dedup(self, spark: SparkSession, rows: DataFrame, prev: int | None):
         """Keep each message_id's first receipt; drop ids already seen within the horizon."""
         first = rows.groupBy("message_id").agg(
-            F.min_by(F.struct("key", "_t", "_r", "_min"), F.col("_r")).alias("_f"), F.count(F.lit(1)).alias("_c")
+            F.min_by(F.struct("key", "_t", "_r", "_min"), F.col("_r")).alias("_f"),
         )
         seen = self._load(spark, "seen", prev, SEEN_SCHEMA)
         fresh = first.join(seen, "message_id", "left_anti")
         kept = fresh.select("message_id", "_f.key", "_f._t", "_f._r", "_f._min").persist(StorageLevel.MEMORY_AND_DISK)
-        counts = rows.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("_r").alias("r")).collect()[0]
         n_kept = kept.count()
-        max_r = kept.agg(F.max("_r")).collect()[0][0]
         prev_max = seen.agg(F.max("received_at")).collect()[0][0]
-        horizon_from = None if _mx(max_r, prev_max) is None else _mx(max_r, prev_max) - self.horizon_us
-        seen_next = seen.unionByName(kept.select("message_id", F.col("_r").alias("received_at")))
-        if horizon_from is not None:
-            seen_next = seen_next.where(F.col("received_at") >= F.lit(horizon_from))
-        return kept, seen_next, counts - n_kept
+        newest = _mx(stats["r"], prev_max)
+        seen_next = seen.unionByName(rows.select("message_id", F.col("_r").alias("received_at")))
+        seen_next = seen_next.groupBy("message_id").agg(F.min("received_at").alias("received_at"))
+        if newest is not None:
+            seen_next = seen_next.where(F.col("received_at") >= F.lit(newest - self.horizon_us))
+        return kept, seen_next, stats["n"] - n_kept
 
     def _format(self, totals: DataFrame) -> DataFrame:
         typed = totals.select(
@@ -300,5 +335,5 @@ class WindowCountProcessor:
         return read_batches(spark, self.late_dir, LATE_SCHEMA).select(*LATE_SCHEMA.fieldNames())
 
     def metrics(self, spark: SparkSession) -> DataFrame:
-        m = read_batches(spark, self._folder("metrics"), METRICS_SCHEMA)
+        m = read_batches(spark, self._folder("watermark"), BATCH_STATE_SCHEMA)
         return m.agg(*[F.sum(c).cast("bigint").alias(c) for c in METRICS_SCHEMA.fieldNames()])
