@@ -303,13 +303,17 @@ def tap_metrics(spark: SparkSession, data_dir: str, run_dir: str | None = None)
     run = run_dir or new_run_dir(spark, "tap_metrics")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{run}/passed", batch_id)
-        counts = batch.groupBy("topic").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("bigint").alias("payload_bytes"),
-            F.count_if(F.col("payload").isNull()).alias("null_payloads"),
-        )
-        write_batch(counts, f"{run}/metrics", batch_id)
+        batch.persist()
+        try:
+            write_batch(batch, f"{run}/passed", batch_id)
+            counts = batch.groupBy("topic").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("bigint").alias("payload_bytes"),
+                F.count_if(F.col("payload").isNull()).alias("null_payloads"),
+            )
+            write_batch(counts, f"{run}/metrics", batch_id)
+        finally:
+            batch.unpersist()
 
     q = tap(_messages_stream(spark, data_dir)).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
     run_to_end(q)

@@ -183,17 +183,21 @@ class WindowCountProcessor:
             F.unix_micros("publish_time").alias("_t"),
             F.unix_micros("received_at").alias("_r"),
         ).withColumn("_min", F.col("_r") - F.pmod("_r", F.lit(60 * MICROS)))
+        # A micro-batch reaches foreachBatch as an already-planned RDD: every
+        # action would re-run the scan and decoding. Keep the four projected
+        # columns once (spilling to disk when large).
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         kept = None
         duplicates = 0
         seen_next = None
-        if self.horizon_us is not None:
-            kept, seen_next, duplicates = self._dedup(spark, rows, prev)
-            rows = kept
         try:
-            self._process(spark, rows, batch_id, state, prev, duplicates, seen_next)
+            if self.horizon_us is not None:
+                kept, seen_next, duplicates = self._dedup(spark, rows, prev)
+            self._process(spark, kept if kept is not None else rows, batch_id, state, prev, duplicates, seen_next)
         finally:
             if kept is not None:
                 kept.unpersist()
+            rows.unpersist()
 
     def _process(self, spark, rows, batch_id, state, prev, duplicates, seen_next) -> None:
         # Arrival-minute maxima: a pruned two-column aggregate, one row per minute.
