@@ -206,3 +206,84 @@ def enrich_and_load(lines: DataFrame, replies: DataFrame, enriched_table: str, c
         upsert_cells(classified, cell_table)
     finally:
         classified.unpersist()
+
+
+# Reference SQL (DuckDB dialect) over views of the input tables, used to check the jobs above.
+CONTACT_FIELDS_SQL = """
+SELECT *, CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+               ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+FROM contact_lines
+"""
+
+CONTACT_REASONS_SQL = f"""
+SELECT *, CASE WHEN len(f) > 3 THEN 'too_many_fields'
+               WHEN f[3] IS NOT NULL AND NOT (regexp_full_match(f[3], '[+-]?[0-9]{{1,19}}') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL) THEN 'bad_count'
+          END AS reason,
+          CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]{{1,19}}') THEN TRY_CAST(f[3] AS BIGINT) END AS cnt
+FROM ({CONTACT_FIELDS_SQL})
+"""
+
+SPLIT_CONTACTS_SQL = f"SELECT file_name, line_no, len(f)::INT AS n_fields, f[1] AS name, f[2] AS email, f[3] AS count_text FROM ({CONTACT_FIELDS_SQL})"
+
+REJECT_MALFORMED_SQL = f"""
+SELECT file_name, line_no, CASE WHEN reason IS NULL THEN 'good' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL THEN f[1] END AS name, CASE WHEN reason IS NULL THEN f[2] END AS email,
+       CASE WHEN reason IS NULL THEN cnt END AS count
+FROM ({CONTACT_REASONS_SQL})
+"""
+
+CONTACTS_REJECT_SUMMARY_SQL = f"""
+SELECT r.reason, count(c.line)::BIGINT AS lines, count(DISTINCT c.line)::BIGINT AS distinct_lines
+FROM (VALUES ('too_many_fields'), ('bad_count')) AS r(reason) LEFT JOIN ({CONTACT_REASONS_SQL}) c ON c.reason = r.reason
+GROUP BY r.reason
+"""
+
+CONTACTS_FILE_REPORT_SQL = f"""
+SELECT file_name, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE regexp_full_match(line, '[\\x00-\\x20]*'))::BIGINT AS blank,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected,
+       count(*) FILTER (WHERE reason IS NULL AND NOT regexp_full_match(line, '[\\x00-\\x20]*'))::BIGINT AS good,
+       coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS bom
+FROM ({CONTACT_REASONS_SQL}) GROUP BY file_name
+"""
+
+LOOKUP_FAILURE_REPORT_SQL = f"""
+SELECT CASE WHEN r.request_key IS NULL THEN 'no_reply' WHEN r.status_code NOT BETWEEN 200 AND 299 THEN 'bad_status'
+            WHEN r.elapsed_ms >= 10000 THEN 'slow' WHEN r.body IS NULL THEN 'null_body' ELSE 'ok' END AS outcome,
+       count(*)::BIGINT AS rows, count(DISTINCT c.line)::BIGINT AS keys
+FROM ({CONTACT_REASONS_SQL}) c LEFT JOIN lookup_replies r ON r.request_key = c.line
+WHERE c.reason IS NULL GROUP BY 1
+"""
+
+ENRICH_LOOKUP_SQL = """
+SELECT c.file_name, c.line_no, c.line,
+       CASE WHEN r.status_code BETWEEN 200 AND 299 AND r.elapsed_ms < 10000 AND r.body IS NOT NULL THEN r.body ELSE 'ERROR' END AS UUID
+FROM contact_lines c LEFT JOIN lookup_replies r ON r.request_key = c.line
+"""
+
+TO_CELLS_SQL = """
+SELECT encode(line) AS row_key, 'cf' AS family, 'qualifier' AS qualifier, encode('run_new') AS value, 1749427200000000::BIGINT AS version
+FROM contact_lines WHERE line <> ''
+"""
+
+CELLS_CURRENT_SQL = """
+SELECT row_key, family, qualifier, value, version, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS rn,
+         count(*) OVER (PARTITION BY row_key, family, qualifier)::BIGINT AS versions
+  FROM cell_versions) WHERE rn = 1
+"""
+
+CELLS_CHANGED_BY_LOAD_SQL = f"""
+WITH before AS (
+  SELECT row_key, family, qualifier, value, version FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS rn FROM cell_versions) WHERE rn = 1),
+incoming AS (SELECT DISTINCT * FROM ({TO_CELLS_SQL})),
+after AS (
+  SELECT row_key, family, qualifier, value, version FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS rn
+    FROM (SELECT * FROM before UNION ALL SELECT * FROM incoming)) WHERE rn = 1)
+SELECT i.row_key, i.family, i.qualifier, b.value AS old_value, a.value AS new_value,
+       CASE WHEN b.value IS NULL THEN 'new' ELSE 'updated' END AS change
+FROM incoming i JOIN after a USING (row_key, family, qualifier) LEFT JOIN before b USING (row_key, family, qualifier)
+WHERE b.value IS NULL OR b.value <> a.value
+"""

@@ -284,3 +284,20 @@ def play_event_validation(spark: SparkSession, data_dir: str, run_dir: str | Non
     out = out.withColumn("valid", F.col("problem").isNull())
     write_batch(out.where(~F.col("valid")), f"{run}/quarantine", 0)
     return out
+
+
+# Reference SQL (DuckDB dialect) over a view of event_templates, used to check template_check.
+TEMPLATE_CHECK_SQL = """
+SELECT template_id, field_path, kind,
+  CASE WHEN kind NOT IN ('constant', 'uuid', 'sequence', 'int_range', 'decimal_range', 'choice', 'boolean', 'timestamp_range', 'struct', 'array') THEN 'unknown_kind'
+       WHEN (kind = 'constant' AND constant IS NULL) OR (kind = 'sequence' AND int_lo IS NULL)
+         OR (kind IN ('int_range', 'array') AND (int_lo IS NULL OR int_hi IS NULL))
+         OR (kind IN ('array', 'choice') AND (choices IS NULL OR len(choices) = 0))
+         OR (kind = 'decimal_range' AND (dec_lo IS NULL OR dec_hi IS NULL))
+         OR (kind = 'timestamp_range' AND (ts_lo IS NULL OR ts_hi IS NULL)) THEN 'missing_param'
+       WHEN (kind IN ('int_range', 'array') AND int_lo > int_hi) OR (kind = 'decimal_range' AND dec_lo > dec_hi)
+         OR (kind = 'timestamp_range' AND ts_lo >= ts_hi) THEN 'bad_range'
+       WHEN count(*) OVER (PARTITION BY template_id, field_path) > 1 THEN 'duplicate_path'
+  END AS problem
+FROM event_templates
+"""

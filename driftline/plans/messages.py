@@ -376,3 +376,46 @@ def key_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list("key")).alias("variants"), F.sum("rows").cast("bigint").alias("rows"))
         .where(F.size("variants") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) over a view of messages, used to check the jobs above.
+PAYLOAD_SIZE_PROFILE_SQL = """
+SELECT topic, count(*)::BIGINT AS rows, count(*) FILTER (WHERE payload IS NULL)::BIGINT AS null_payloads,
+       count(*) FILTER (WHERE octet_length(payload) = 0)::BIGINT AS empty_payloads,
+       min(octet_length(payload))::BIGINT AS min_bytes, max(octet_length(payload))::BIGINT AS max_bytes,
+       avg(octet_length(payload))::DOUBLE AS mean_bytes
+FROM messages GROUP BY topic
+"""
+
+ATTRIBUTE_CENSUS_SQL = """
+SELECT topic, e.key AS name, count(*)::BIGINT AS rows, count(DISTINCT e.value)::BIGINT AS distinct_values
+FROM (SELECT topic, unnest(map_entries(attributes)) AS e FROM messages WHERE attributes IS NOT NULL)
+GROUP BY ALL
+"""
+
+HOUR_SQL = "make_timestamp((epoch_us(publish_time) // 3600000000) * 3600000000)"
+
+REDELIVERY_REPORT_SQL = f"""
+WITH per_id AS (
+  SELECT topic, {HOUR_SQL} AS hour, message_id, count(*) AS n_rows,
+         count(DISTINCT (received_at, publish_time, payload, list_sort(map_entries(attributes))::VARCHAR, attributes IS NULL)) AS n_distinct
+  FROM messages GROUP BY ALL)
+SELECT hour, topic, count(*)::BIGINT AS messages, sum(n_rows)::BIGINT AS deliveries,
+       count(*) FILTER (WHERE n_rows >= 2)::BIGINT AS repeated, sum(n_rows - n_distinct)::BIGINT AS exact_copies
+FROM per_id GROUP BY ALL
+"""
+
+EVENT_TS_SKEW_SQL = f"""
+WITH m AS (
+  SELECT topic, {HOUR_SQL} AS hour, epoch_us(publish_time) AS p,
+         coalesce(map_contains(attributes, 'ts'), false) AS has_ts,
+         CASE WHEN regexp_full_match(attributes['ts'], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}Z')
+              THEN epoch_us(try_strptime(attributes['ts'], '%Y-%m-%dT%H:%M:%S.%gZ')) END AS t
+  FROM messages)
+SELECT hour, topic, count(*)::BIGINT AS rows, count(*) FILTER (WHERE has_ts)::BIGINT AS with_ts,
+       count(*) FILTER (WHERE has_ts AND t IS NULL)::BIGINT AS unreadable,
+       count(*) FILTER (WHERE t IS NOT NULL AND abs(p - t) > 60000000)::BIGINT AS skewed
+FROM m GROUP BY ALL
+"""
+
+BOUNDED_SEQUENCE_SQL = "SELECT range::BIGINT AS value FROM range((SELECT count(*) FROM messages WHERE topic = 'bulk-feed'))"
