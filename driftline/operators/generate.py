@@ -111,14 +111,16 @@ def _pick(u: Column, lo: int, hi: int) -> Column:
 
 
 def _uuid(seed: int, seq: Column, path: str) -> Column:
-    hexs = F.sha2(F.concat_ws("|", F.lit(str(seed)), seq.cast("string"), F.lit(path)), 256)
-    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(hexs, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    """A lower-case version-4-shaped UUID from two 64-bit hashes of seed, sequence and path."""
+    h1 = F.lower(F.lpad(F.hex(F.xxhash64(F.lit(int(seed)), seq, F.lit(path), F.lit("uuid-hi"))), 16, "0"))
+    h2 = F.lower(F.lpad(F.hex(F.xxhash64(F.lit(int(seed)), seq, F.lit(path), F.lit("uuid-lo"))), 16, "0"))
+    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h2, 1, 1), 16, 10).cast("int") % 4) + 1, 1)
     return F.concat(
-        F.substring(hexs, 1, 8), F.lit("-"),
-        F.substring(hexs, 9, 4), F.lit("-4"),
-        F.substring(hexs, 14, 3), F.lit("-"),
-        variant, F.substring(hexs, 18, 3), F.lit("-"),
-        F.substring(hexs, 21, 12),
+        F.substring(h1, 1, 8), F.lit("-"),
+        F.substring(h1, 9, 4), F.lit("-4"),
+        F.substring(h1, 14, 3), F.lit("-"),
+        variant, F.substring(h2, 2, 3), F.lit("-"),
+        F.substring(h2, 5, 12),
     )
 
 

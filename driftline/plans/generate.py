@@ -8,7 +8,6 @@ the requested count and never passes through the driver.
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from driftline.operators.generate import KNOWN_KINDS, FieldSpec, generate_json,
 from driftline.sources.messages import ENVELOPE_SCHEMA, KEYED_TOPIC, PLAY_TOPIC, read_message_stream, read_messages
 from driftline.sources.tables import read_table
 from driftline.storage import new_run_dir
-from driftline.streaming.batches import write_batch
+from driftline.streaming.batches import run_until_offset, write_batch
 
 DEFAULT_SEED = 20250602
 
@@ -77,18 +76,6 @@ def generate_bounded_json(
     return rows.select("seq", "payload")
 
 
-def _poll_until(spark: SparkSession, query, folder: str, total: int, poll_seconds: float = 0.5) -> None:
-    try:
-        while True:
-            time.sleep(poll_seconds)
-            if query.exception() is not None:
-                raise RuntimeError(str(query.exception()))
-            if query.lastProgress and spark.read.parquet(folder).count() >= total:
-                return
-    finally:
-        query.stop()
-
-
 TOPIC_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("seq", T.LongType())])
 
 
@@ -99,7 +86,7 @@ def generate_stream(
     template_id: int = 2,
     ticks: int = 1_000_000,
     seed: int = DEFAULT_SEED,
-    ticks_per_batch: int = 100_000,
+    ticks_per_batch: int = 250_000,
 ) -> DataFrame:
     """Fake JSON game events, one per tick of a sequence stream, published to a topic folder.
 
@@ -122,7 +109,7 @@ def generate_stream(
         "seq",
     )
     q = msgs.writeStream.format("parquet").option("path", f"{run}/topic").option("checkpointLocation", f"{run}/checkpoint").start()
-    _poll_until(spark, q, f"{run}/topic", ticks)
+    run_until_offset(q, lambda end: int(end["offset"]) >= ticks)
     back = spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/topic")
     return back.select("seq", "message_id", F.decode("payload", "UTF-8").alias("payload"), "attributes")
 

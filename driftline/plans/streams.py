@@ -38,7 +38,7 @@ from driftline.sources.messages import (
 )
 from driftline.sources.tables import table_path
 from driftline.storage import hadoop_fs, new_run_dir
-from driftline.streaming.batches import read_batches, write_batch
+from driftline.streaming.batches import read_batches, run_until_offset, write_batch
 from driftline.streaming.receipts import FirstReceiptProcessor
 from driftline.streaming.windows import WindowCountProcessor
 
@@ -47,6 +47,8 @@ BULK_SCHEMA = T.StructType(
     [T.StructField("qtr", T.StringType()), T.StructField("sales", T.LongType()), T.StructField("year", T.StringType())]
 )
 PLACEHOLDER = "PubSubTesting"
+# Files per micro-batch: bounds each batch (and the state work per batch) on large backlogs.
+FILES_PER_BATCH = 1000
 
 
 def _table_name(prefix: str) -> str:
@@ -61,7 +63,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     return read_message_stream(spark, table_path(data_dir, "messages"), max_files_per_trigger=max_files_per_trigger)
 
 
@@ -379,7 +381,7 @@ def dedup_messages(spark: SparkSession, data_dir: str, run_dir: str | None = Non
 def grep_files_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Route lines of newly landed text files into one folder per label, as a stream."""
     run = run_dir or new_run_dir(spark, "grep_files_stream")
-    lines = read_line_stream(spark, data_dir, glob="text_lines.parquet")
+    lines = read_line_stream(spark, data_dir, glob="text_lines.parquet", max_files_per_trigger=FILES_PER_BATCH)
     q = (
         route_by_keyword(lines)
         .writeStream.format("parquet")
@@ -424,12 +426,12 @@ def contacts_file_stream(spark: SparkSession, data_dir: str, run_dir: str | None
         finally:
             c.unpersist()
 
-    lines = read_line_stream(spark, data_dir, glob="contact_lines.parquet")
+    lines = read_line_stream(spark, data_dir, glob="contact_lines.parquet", max_files_per_trigger=FILES_PER_BATCH)
     run_to_end(lines.writeStream.foreachBatch(load).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     return read_batches(spark, f"{run}/contacts", CONTACT_ROW_SCHEMA).select(*CONTACT_ROW_SCHEMA.fieldNames())
 
 
-def rate_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None, rows_per_second: int = 10_000, poll_seconds: float = 0.5) -> DataFrame:
+def rate_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None, rows_per_second: int = 10_000, poll_seconds: float = 0.2) -> DataFrame:
     """Ticks 0 .. R-1 at ``rows_per_second``, R being the message table's row count.
 
     The ticks stand in for a feed as large as the message table. The run is
@@ -448,16 +450,8 @@ def rate_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None
         .option("checkpointLocation", f"{run}/checkpoint")
         .start()
     )
-    try:
-        while True:
-            time.sleep(poll_seconds)
-            if q.exception() is not None:
-                raise RuntimeError(str(q.exception()))
-            done = spark.read.parquet(f"{run}/ticks").count() if q.lastProgress else 0
-            if done >= total:
-                break
-    finally:
-        q.stop()
+    # The rate source's offset counts whole seconds of ticks.
+    run_until_offset(q, lambda end: int(end) * int(rows_per_second) >= total, poll_seconds)
     return spark.read.parquet(f"{run}/ticks").select("value", "timestamp")
 
 
