@@ -2,13 +2,17 @@
 
 A session starts at a key's first row and wherever the gap to the previous
 row is at least ``gap``. Rows are split into (key, time bucket) slices so a
-hot key spreads over many tasks; only one summary row per slice crosses
-slice boundaries to find each slice's previous row and the session it
-continues.
+hot key spreads over many tasks. Row-level data is shuffled twice: once to
+summarise each slice, once to attach to each row the last time of the key's
+earlier slices; the window and the per-session counts reuse that second
+partitioning. Stitching sessions across slices then runs on small per-slice
+tables only. The per-slice table is checkpointed to the session's checkpoint
+folder, so this call runs the row-level work before returning.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,31 +22,37 @@ def sessionize(df: DataFrame, key_col: str, time_col: str, gap_seconds: int, buc
     gap_us = int(gap_seconds) * 1_000_000
     b_us = int(bucket_seconds) * 1_000_000
     t = df.select(F.col(key_col).alias("key"), F.unix_micros(time_col).alias("_t"))
-    t = t.withColumn("_b", F.floor(F.col("_t") / F.lit(b_us)))
+    t = t.withColumn("_b", F.floor(F.col("_t") / F.lit(b_us))).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # Previous row inside the slice; for a slice's first row, the last row of
-    # the key's earlier slices, from one summary row per slice.
-    slices = t.groupBy("key", "_b").agg(F.max("_t").alias("_bmax"))
+    # One summary row per slice: the last time of the key's earlier slices.
     by_key = Window.partitionBy("key").orderBy("_b")
-    slices = slices.withColumn("_prev_bmax", F.max("_bmax").over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
-    # Range frames over the time value make rows with equal times behave
-    # alike: the previous row is the latest strictly earlier time.
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    slices = t.groupBy("key", "_b").agg(F.max("_t").alias("_bmax"))
+    slices = slices.select("key", "_b", F.max("_bmax").over(earlier).alias("_prev_bmax"))
+
+    # Inside a slice: a row starts a session when the latest strictly earlier
+    # time (in the slice, else in earlier slices) is at least a gap before it.
+    # Range frames make rows with equal times behave alike.
     in_slice = Window.partitionBy("key", "_b").orderBy("_t")
-    rows = t.join(slices.select("key", "_b", "_prev_bmax"), ["key", "_b"])
+    rows = t.join(slices, ["key", "_b"])
     prev = F.coalesce(F.max("_t").over(in_slice.rangeBetween(Window.unboundedPreceding, -1)), F.col("_prev_bmax"))
     rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(gap_us)), F.col("_t")))
-
-    # Session of each row: the latest session start at or before it, carried
-    # across slices through the per-slice maximum start.
-    starts = rows.groupBy("key", "_b").agg(F.max("_start").alias("_bstart"))
-    starts = starts.withColumn("_carry", F.max("_bstart").over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
-    rows = rows.join(starts.select("key", "_b", "_carry"), ["key", "_b"])
-    running = F.max("_start").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("_session", F.coalesce(running, F.col("_carry")))
-
-    return rows.groupBy("key", "_session").agg(F.count(F.lit(1)).alias("n"), F.max("_t").alias("_last")).select(
+    rows = rows.withColumn("_sess", F.max("_start").over(in_slice.rangeBetween(Window.unboundedPreceding, 0)))
+    parts = rows.groupBy("key", "_b", "_sess").agg(F.count(F.lit(1)).alias("n"), F.max("_t").alias("_last"))
+    # ``parts`` (one row per session piece per slice) feeds two branches below;
+    # a reliable checkpoint runs the row-level work once and cuts the lineage.
+    parts = parts.checkpoint(eager=True)
+    t.unpersist()
+
+    # Rows before a slice's first start continue the latest session of the
+    # key's earlier slices.
+    carry = parts.groupBy("key", "_b").agg(F.max("_sess").alias("_bsess"))
+    carry = carry.select("key", "_b", F.max("_bsess").over(earlier).alias("_carry"))
+    parts = parts.join(carry, ["key", "_b"]).withColumn("_session", F.coalesce("_sess", "_carry"))
+    out = parts.groupBy("key", "_session").agg(F.sum("n").alias("n"), F.max("_last").alias("_last")).select(
         "key",
         F.timestamp_micros("_session").alias("session_start"),
         F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"),
-        "n",
+        F.col("n").cast("bigint").alias("n"),
     )
+    return out
