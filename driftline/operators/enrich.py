@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ERROR_ID = "ERROR"
 
@@ -85,7 +86,7 @@ def enrich_with_service(
     Any exception, timeout, non-2xx status or null body yields ``ERROR``.
     At most ``max_concurrency`` calls run at once per task.
     """
-    out_schema = df.schema.add(out_col, "string")
+    out_schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.StringType())])
     timeout_ms = int(timeout_s * 1000)
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
