@@ -81,6 +81,33 @@ def write_file_per_key(
     return [t for _, t in sorted(written)]
 
 
+def write_sharded_per_key(
+    df: DataFrame,
+    key_col: str,
+    line_col: str,
+    out_dir: str,
+    shards: int,
+) -> str:
+    """Write each key's lines as up to ``shards`` text files under ``<out_dir>/<key>/``.
+
+    For keys too large for one writer: rows of a key are spread over
+    ``shards`` tasks by a hash of the line and its position, so a key holding
+    most of the input is written in parallel. Every line is written once,
+    followed by ``\n``. Returns ``out_dir``.
+    """
+    salt = F.pmod(F.xxhash64(F.col("value"), F.monotonically_increasing_id()), F.lit(int(shards)))
+    (
+        df.select(F.col(key_col).alias(key_col), F.col(line_col).alias("value"))
+        .withColumn("_shard", salt)
+        .repartition(key_col, "_shard")
+        .drop("_shard")
+        .write.partitionBy(key_col)
+        .mode("errorifexists")
+        .text(out_dir)
+    )
+    return out_dir
+
+
 def write_single_file(
     df: DataFrame,
     line_col: str,
