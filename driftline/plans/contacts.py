@@ -137,6 +137,26 @@ def enrich_lookup_distinct(spark: SparkSession, data_dir: str, answers_dir: str
     return lines.join(stored, "line", "left").select("file_name", "line_no", "line", "UUID", "calls")
 
 
+def duplicate_contact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact lines that occur more than once across the landed files.
+
+    A repeated line becomes repeated contacts rows and collapses into one
+    cell, so loaders report them: the line, its occurrences, the number of
+    files holding it, and its first occurrence by (file_name, line_no).
+    """
+    lines = contact_lines(spark, data_dir)
+    return (
+        lines.groupBy("line")
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.countDistinct("file_name").alias("files"),
+            F.min(F.struct("file_name", "line_no")).alias("_first"),
+        )
+        .where(F.col("occurrences") > 1)
+        .select("line", "occurrences", "files", F.col("_first.file_name").alias("first_file"), F.col("_first.line_no").alias("first_line_no"))
+    )
+
+
 def to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _to_cells(contact_lines(spark, data_dir), RUN_VALUE, RUN_VERSION)
 
@@ -266,6 +286,12 @@ SELECT encode(line) AS row_key, 'cf' AS family, 'qualifier' AS qualifier, encode
 FROM contact_lines WHERE line <> ''
 """
 
+DUPLICATE_CONTACT_LINES_SQL = """
+SELECT line, count(*)::BIGINT AS occurrences, count(DISTINCT file_name)::BIGINT AS files,
+       min({'f': file_name, 'n': line_no}).f AS first_file, min({'f': file_name, 'n': line_no}).n AS first_line_no
+FROM contact_lines GROUP BY line HAVING count(*) > 1
+"""
+
 CELLS_CURRENT_SQL = """
 SELECT row_key, family, qualifier, value, version, versions FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS rn,
