@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTC_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+_DAY_US = 86_400_000_000
 
 
 def _col(c) -> Column:
@@ -13,9 +14,32 @@ def _col(c) -> Column:
 
 
 def utc_text(ts) -> Column:
-    """Format a timestamp as UTC text yyyy-MM-ddTHH:mm:ss.SSSZ, whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, UTC_MILLIS_FORMAT)
+    """Format a timestamp as UTC text yyyy-MM-ddTHH:mm:ss.SSSZ, whatever the session zone.
+
+    Built from epoch microseconds: the date by day arithmetic (dates carry
+    no zone) and the time of day by integer arithmetic, so no wall-clock
+    conversion happens and instants in a daylight-saving overlap stay apart.
+    """
+    us = F.unix_micros(_col(ts))
+    day = F.floor(us / F.lit(_DAY_US))
+    tod = us - day * F.lit(_DAY_US)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int"))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(date, "yyyy-MM-dd"),
+        F.lit("T"),
+        two(F.floor(tod / F.lit(3_600_000_000))),
+        F.lit(":"),
+        two(F.floor(F.pmod(tod, F.lit(3_600_000_000)) / F.lit(60_000_000))),
+        F.lit(":"),
+        two(F.floor(F.pmod(tod, F.lit(60_000_000)) / F.lit(1_000_000))),
+        F.lit("."),
+        F.lpad(F.floor(F.pmod(tod, F.lit(1_000_000)) / F.lit(1000)).cast("string"), 3, "0"),
+        F.lit("Z"),
+    )
 
 
 def epoch_floor(ts, seconds: int) -> Column:

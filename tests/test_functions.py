@@ -83,3 +83,18 @@ def test_times_are_zone_free(spark):
         assert [r[0] for r in one_col(spark, bad, "string").select(parse_utc_millis_text("v")).collect()] == [None] * 5
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_utc_text_in_a_daylight_saving_overlap(spark):
+    # Made-up instants one hour apart that share the wall-clock time 01:30 in New York.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.range(1).select(
+            F.timestamp_micros(F.lit(1730611800000000)).alias("a"), F.timestamp_micros(F.lit(1730615400000000)).alias("b")
+        )
+        row = df.select(utc_text("a"), utc_text("b")).first()
+        assert tuple(row) == ("2024-11-03T05:30:00.000Z", "2024-11-03T06:30:00.000Z")
+        old = spark.range(1).select(utc_text(F.timestamp_micros(F.lit(-1)))).first()[0]
+        assert old == "1969-12-31T23:59:59.999Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
