@@ -26,7 +26,7 @@ from driftline.operators.contacts import (
     split_contact_fields,
 )
 from driftline.operators.enrich import enrich_from_replies, reply_outcome
-from driftline.sinks.tables import append_table, replace_table
+from driftline.sinks.tables import append_table, fan_out, replace_table
 from driftline.sources.tables import read_table
 from driftline.storage import new_run_dir
 
@@ -218,14 +218,14 @@ def enrich_and_load(lines: DataFrame, replies: DataFrame, enriched_table: str, c
     cells), so it is persisted for their duration. Rejected lines are never
     looked up; every non-empty raw line, rejected or not, gets its cell.
     """
-    classified = classify_contacts(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_table(rejected_rows(classified).select("file_name", "line_no", "line", "reason"), rejects_table, REJECTS_SCHEMA, rejects_location)
-        enriched = enrich_from_replies(good_rows(classified), replies).select("UUID", "name", "email", "count")
-        replace_table(enriched, enriched_table)
-        upsert_cells(classified, cell_table)
-    finally:
-        classified.unpersist()
+    fan_out(
+        classify_contacts(lines),
+        [
+            lambda c: append_table(rejected_rows(c).select("file_name", "line_no", "line", "reason"), rejects_table, REJECTS_SCHEMA, rejects_location),
+            lambda c: replace_table(enrich_from_replies(good_rows(c), replies).select("UUID", "name", "email", "count"), enriched_table),
+            lambda c: upsert_cells(c, cell_table),
+        ],
+    )
 
 
 # Reference SQL (DuckDB dialect) over views of the input tables, used to check the jobs above.

@@ -19,6 +19,7 @@ from driftline.operators.generate import KNOWN_KINDS, FieldSpec, generate_json,
 from driftline.sources.messages import ENVELOPE_SCHEMA, KEYED_TOPIC, PLAY_TOPIC, read_message_stream, read_messages
 from driftline.sources.tables import read_table
 from driftline.storage import new_run_dir
+from driftline.sinks.topics import publish, publish_stream
 from driftline.streaming.batches import run_until_offset, write_batch
 
 DEFAULT_SEED = 20250602
@@ -101,14 +102,10 @@ def generate_stream(
         .where(F.col("value") < F.lit(ticks))
         .select(F.col("value").alias("seq"), F.col("timestamp").alias("event_time"))
     )
-    msgs = generate_json(tick_stream, fields, seed).select(
-        F.concat(F.lit(f"gen-{template_id}-{seed}-"), F.col("seq").cast("string")).alias("message_id"),
-        "event_time",
-        F.encode("payload", "UTF-8").alias("payload"),
-        F.create_map().cast("map<string,string>").alias("attributes"),
-        "seq",
+    msgs = generate_json(tick_stream, fields, seed).withColumn(
+        "message_id", F.concat(F.lit(f"gen-{template_id}-{seed}-"), F.col("seq").cast("string"))
     )
-    q = msgs.writeStream.format("parquet").option("path", f"{run}/topic").option("checkpointLocation", f"{run}/checkpoint").start()
+    q = publish_stream(msgs, f"{run}/topic", f"{run}/checkpoint", extra=("seq",))
     run_until_offset(q, lambda end: int(end["offset"]) >= ticks)
     back = spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/topic")
     return back.select("seq", "message_id", F.decode("payload", "UTF-8").alias("payload"), "attributes")
@@ -137,8 +134,7 @@ def publish_keyed_messages(
     """Publish N keyed test messages to a topic folder; returns the published rows read back."""
     out = topic_dir or new_run_dir(spark, "publish_keyed_messages")
     rows = keyed_test_messages(spark, data_dir, n, seed)
-    env = rows.select("message_id", F.current_timestamp().alias("event_time"), F.encode("payload", "UTF-8").alias("payload"), "attributes", "n")
-    env.write.mode("errorifexists").parquet(f"{out}/topic")
+    publish(rows.withColumn("event_time", F.current_timestamp()), f"{out}/topic", extra=("n",))
     back = spark.read.schema(T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("n", T.LongType())])).parquet(f"{out}/topic")
     return back.select("n", "message_id", F.decode("payload", "UTF-8").alias("payload"), "attributes")
 
@@ -165,17 +161,16 @@ def generator_roundtrip(spark: SparkSession, data_dir: str, run_dir: str | None
     """
     run = run_dir or new_run_dir(spark, "generator_roundtrip")
     keyed = read_messages(spark, data_dir).where(F.col("topic") == KEYED_TOPIC)
-    span = keyed.agg(F.count(F.lit(1)).alias("n"), F.min("publish_time").alias("lo"), F.max("publish_time").alias("hi")).collect()[0]
+    span = keyed.agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("publish_time")).alias("lo"), F.max(F.unix_micros("publish_time")).alias("hi")
+    ).collect()[0]
     n = int(span["n"])
-    lo = span["lo"]
-    step_us = 0 if n <= 1 else int((span["hi"] - lo).total_seconds() * 1_000_000) // (n - 1)
-    msgs = keyed_test_messages(spark, data_dir, n, seed).select(
-        "message_id",
-        F.timestamp_micros(F.lit(int(lo.timestamp() * 1_000_000)) + (F.col("n") - 1) * F.lit(step_us)).alias("event_time"),
-        F.encode("payload", "UTF-8").alias("payload"),
-        "attributes",
+    lo_us = int(span["lo"] or 0)
+    step_us = 0 if n <= 1 else (int(span["hi"]) - lo_us) // (n - 1)
+    msgs = keyed_test_messages(spark, data_dir, n, seed).withColumn(
+        "event_time", F.timestamp_micros(F.lit(lo_us) + (F.col("n") - 1) * F.lit(step_us))
     )
-    msgs.write.mode("errorifexists").parquet(f"{run}/topic")
+    publish(msgs, f"{run}/topic")
     stream = read_message_stream(spark, f"{run}/topic", schema=ENVELOPE_SCHEMA)
     counts = (
         stream.withColumn("key", first_field_key(message_text("payload")))

@@ -27,6 +27,7 @@ from driftline.operators.contacts import classify_contacts
 from driftline.operators.routing import route_by_keyword
 from driftline.operators.windows import WINDOW_ROW_COLUMNS
 from driftline.sinks.tables import append_table, create_table_if_missing
+from driftline.sinks.topics import publish
 from driftline.sources.lines import read_line_stream
 from driftline.sources.messages import (
     BULK_TOPIC,
@@ -36,6 +37,7 @@ from driftline.sources.messages import (
     read_message_stream,
     read_messages,
 )
+from driftline.sources.sequences import paced_rate_stream
 from driftline.sources.tables import table_path
 from driftline.storage import hadoop_fs, new_run_dir
 from driftline.streaming.batches import read_batches, run_until_offset, write_batch
@@ -71,6 +73,12 @@ def _keyed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_messages(_messages_stream(spark, data_dir))
 
 
+def stamp_bulk_rows(messages: DataFrame, clock=None) -> DataFrame:
+    """One bulk row per message whatever its payload: qtr "1", sales 2, year the processing time as UTC text."""
+    now = clock if clock is not None else F.current_timestamp()
+    return messages.select(F.lit("1").alias("qtr"), F.lit(2).cast("bigint").alias("sales"), utc_text(now).alias("year"))
+
+
 def landing_rows(messages: DataFrame) -> DataFrame:
     """One landing row per delivered message: the text and four placeholder time columns."""
     lit = F.lit(PLACEHOLDER)
@@ -121,9 +129,7 @@ def bulk_append(spark: SparkSession, data_dir: str, run_dir: str | None = None)
     run = run_dir or new_run_dir(spark, "bulk_append")
     table = _table_name("bulk")
     create_table_if_missing(spark, table, BULK_SCHEMA, f"{run}/bulk")
-    rows = _messages_stream(spark, data_dir).where(F.col("topic") == BULK_TOPIC).select(
-        F.lit("1").alias("qtr"), F.lit(2).cast("bigint").alias("sales"), utc_text(F.current_timestamp()).alias("year")
-    )
+    rows = stamp_bulk_rows(_messages_stream(spark, data_dir).where(F.col("topic") == BULK_TOPIC))
     run_to_end(rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(table))
     return spark.table(table)
 
@@ -440,10 +446,7 @@ def rate_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None
     """
     run = run_dir or new_run_dir(spark, "rate_sequence")
     total = read_messages(spark, data_dir).count()
-    ticks = (
-        spark.readStream.format("rate").option("rowsPerSecond", str(int(rows_per_second))).load()
-        .where(F.col("value") < F.lit(total))
-    )
+    ticks = paced_rate_stream(spark, rows_per_second).where(F.col("value") < F.lit(total))
     q = (
         ticks.writeStream.format("parquet")
         .option("path", f"{run}/ticks")
@@ -486,7 +489,7 @@ def message_replay(spark: SparkSession, data_dir: str, topic_dir: str | None = N
         F.min_by(F.struct("publish_time", "payload", "attributes"), F.col("received_at")).alias("_m")
     )
     env = once.select("message_id", F.col("_m.publish_time").alias("event_time"), "_m.payload", "_m.attributes")
-    env.write.mode("overwrite").parquet(f"{out}/day={day}")
+    publish(env, out, replace_folder=f"day={day}")
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{out}/day={day}")
 
 

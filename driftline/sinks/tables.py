@@ -65,3 +65,20 @@ def replace_table(df: DataFrame, name: str, versions_root: str | None = None) ->
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
     spark.sql(f"REFRESH TABLE {name}")
     return target
+
+
+def fan_out(df: DataFrame, branches) -> None:
+    """Feed one input to several independent writes, computing it once.
+
+    ``branches`` are callables taking the DataFrame. The input is persisted
+    (spilling to disk when large) for the duration of the writes; nothing
+    coordinates the branches, so one may commit while another fails.
+    """
+    from pyspark import StorageLevel
+
+    shared = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for branch in branches:
+            branch(shared)
+    finally:
+        shared.unpersist()
