@@ -1,4 +1,4 @@
-"""Plain-Python versions of the jobs' rules, used as independent oracles.
+"""Plain-Python versions of the jobs' rules, used as independent checks.
 
 Each function reads the Parquet tables with pyarrow and applies the rule
 row by row, the slow and obvious way, so the Spark jobs can be compared
