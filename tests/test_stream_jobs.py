@@ -18,13 +18,13 @@ W5 = 300_000_000
 
 
 @pytest.fixture(scope="module")
-def msgs(sf01):
-    return B.rows(sf01, "messages")
+def msgs(tables):
+    return B.rows(tables, "messages")
 
 
 @pytest.fixture(scope="module")
-def keyed(sf01):
-    return B.keyed(sf01)
+def keyed(tables):
+    return B.keyed(tables)
 
 
 def expected_windows(keyed_rows):
@@ -42,9 +42,9 @@ def window_text_rows(c):
 COLS = ["event_timestamp", "start_window_timestamp", "end_window_timestamp", "message"]
 
 
-def split_topic(sf01, folder, parts):
+def split_topic(tables, folder, parts):
     """Copy the message table into ``parts`` files cut at received_at boundaries (a landed topic)."""
-    t = pq.read_table(os.path.join(sf01, "messages.parquet"))
+    t = pq.read_table(os.path.join(tables, "messages.parquet"))
     t = t.sort_by([("received_at", "ascending")])
     os.makedirs(folder, exist_ok=True)
     step = (t.num_rows + parts - 1) // parts
@@ -57,8 +57,8 @@ def split_topic(sf01, folder, parts):
     return paths
 
 
-def test_windowed_counts(spark, sf01, keyed, scratch):
-    df = S.windowed_counts(spark, sf01, run_dir=scratch)
+def test_windowed_counts(spark, tables, keyed, scratch):
+    df = S.windowed_counts(spark, tables, run_dir=scratch)
     assert_same(df, window_text_rows(expected_windows(keyed)), COLS)
     late = sum(1 for *_, x in B.late_judgement(sorted(keyed, key=lambda r: r["r"])) if x)
     assert S.windowed_counts_dropped(spark, scratch) == late
@@ -66,20 +66,20 @@ def test_windowed_counts(spark, sf01, keyed, scratch):
     assert all(len(r[0]) == 24 and r[0].endswith("Z") for r in formats)
 
 
-def test_late_rows_and_counts(spark, sf01, keyed, scratch):
+def test_late_rows_and_counts(spark, tables, keyed, scratch):
     judged = B.late_judgement(sorted(keyed, key=lambda r: r["r"]))
     exp = [(r["message_id"], r["r"], r["key"], ws, w) for r, ws, w, late in judged if late]
-    assert_same(S.late_rows(spark, sf01, run_dir=os.path.join(scratch, "a")), exp)
+    assert_same(S.late_rows(spark, tables, run_dir=os.path.join(scratch, "a")), exp)
     c = Counter((ws, r["key"]) for r, ws, w, late in judged if late)
-    assert_same(S.late_counts_per_window(spark, sf01, run_dir=os.path.join(scratch, "b")), [(w, k, n) for (w, k), n in c.items()])
+    assert_same(S.late_counts_per_window(spark, tables, run_dir=os.path.join(scratch, "b")), [(w, k, n) for (w, k), n in c.items()])
 
 
-def test_batching_does_not_change_results(spark, sf01, keyed, scratch):
+def test_batching_does_not_change_results(spark, tables, keyed, scratch):
     from driftline.sources.messages import keyed_messages, read_message_stream
     from driftline.streaming.windows import WindowCountProcessor
 
     topic = os.path.join(scratch, "topic")
-    split_topic(sf01, topic, 7)
+    split_topic(tables, topic, 7)
     proc = WindowCountProcessor(f"{scratch}/w", f"{scratch}/s", f"{scratch}/l")
     stream = keyed_messages(read_message_stream(spark, topic, max_files_per_trigger=1))
     q = stream.writeStream.foreachBatch(proc).option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start()
@@ -88,13 +88,13 @@ def test_batching_does_not_change_results(spark, sf01, keyed, scratch):
     assert_same(proc.windows(spark), window_text_rows(expected_windows(keyed)), COLS)
 
 
-def test_restart_from_checkpoint(spark, sf01, keyed, scratch):
+def test_restart_from_checkpoint(spark, tables, keyed, scratch):
     from driftline.sources.messages import keyed_messages, read_message_stream
     from driftline.streaming.windows import WindowCountProcessor
 
     staging = os.path.join(scratch, "staging")
     topic = os.path.join(scratch, "topic")
-    paths = split_topic(sf01, staging, 4)
+    paths = split_topic(tables, staging, 4)
     os.makedirs(topic)
 
     def run(flush):
@@ -171,7 +171,7 @@ def test_late_data_rule(spark, scratch):
         assert late == {("5", "2024-01-01 00:07:00"), ("7", "2024-01-01 00:07:00")}
 
 
-def test_windowed_counts_dedup(spark, sf01, keyed, scratch):
+def test_windowed_counts_dedup(spark, tables, keyed, scratch):
     first = {}
     for r in sorted(keyed, key=lambda r: r["r"]):
         first.setdefault(r["message_id"], r)
@@ -183,38 +183,38 @@ def test_windowed_counts_dedup(spark, sf01, keyed, scratch):
         ws, w, late = marks[id(r)]
         if not late:
             c[(ws, r["key"])] += 1
-    assert_same(S.windowed_counts_dedup(spark, sf01, run_dir=scratch), [(ws, ws + W5, k, n) for (ws, k), n in c.items()])
+    assert_same(S.windowed_counts_dedup(spark, tables, run_dir=scratch), [(ws, ws + W5, k, n) for (ws, k), n in c.items()])
 
 
-def test_land_and_tap(spark, sf01, msgs, keyed, scratch):
+def test_land_and_tap(spark, tables, msgs, keyed, scratch):
     exp = [("PubSubTesting",) * 4 + (B.text_of(r["payload"]),) for r in msgs]
-    assert_same(S.land_messages(spark, sf01, run_dir=os.path.join(scratch, "a")), exp)
+    assert_same(S.land_messages(spark, tables, run_dir=os.path.join(scratch, "a")), exp)
     acc = defaultdict(lambda: [0, 0, 0])
     for r in msgs:
         a = acc[r["topic"]]
         a[0] += 1
         a[1] += len(r["payload"]) if r["payload"] is not None else 0
         a[2] += r["payload"] is None
-    assert_same(S.tap_metrics(spark, sf01, run_dir=os.path.join(scratch, "b")), [(t, *a) for t, a in acc.items()])
+    assert_same(S.tap_metrics(spark, tables, run_dir=os.path.join(scratch, "b")), [(t, *a) for t, a in acc.items()])
     run = os.path.join(scratch, "c")
-    windows = S.land_and_count(spark, sf01, run_dir=run)
+    windows = S.land_and_count(spark, tables, run_dir=run)
     assert_same(windows, window_text_rows(expected_windows(keyed)), COLS)
     assert_same(S.landed_rows(spark, run), [("PubSubTesting",) * 4 + (r["text"],) for r in keyed])
 
 
-def test_stateless_streams(spark, sf01, msgs, scratch):
+def test_stateless_streams(spark, tables, msgs, scratch):
     assert_same(
-        S.decode_messages(spark, sf01, run_dir=os.path.join(scratch, "a")),
+        S.decode_messages(spark, tables, run_dir=os.path.join(scratch, "a")),
         [
             (r["message_id"], r["topic"], r["publish_time"], r["received_at"], B.text_of(r["payload"]), r["payload"] is not None and _valid(r["payload"]))
             for r in msgs
         ],
     )
     assert_same(
-        S.land_messages_by_topic(spark, sf01, run_dir=os.path.join(scratch, "b")),
+        S.land_messages_by_topic(spark, tables, run_dir=os.path.join(scratch, "b")),
         [(r["topic"], r["message_id"], r["publish_time"], B.text_of(r["payload"])) for r in msgs],
     )
-    bulk = S.bulk_append(spark, sf01, run_dir=os.path.join(scratch, "c")).collect()
+    bulk = S.bulk_append(spark, tables, run_dir=os.path.join(scratch, "c")).collect()
     assert len(bulk) == sum(r["topic"] == "bulk-feed" for r in msgs)
     assert all(r["qtr"] == "1" and r["sales"] == 2 and len(r["year"]) == 24 for r in bulk)
 
@@ -227,13 +227,13 @@ def _valid(p):
         return False
 
 
-def test_topic_minute_volume_and_dedup(spark, sf01, msgs, scratch):
+def test_topic_minute_volume_and_dedup(spark, tables, msgs, scratch):
     acc = defaultdict(lambda: [0, 0])
     for r in msgs:
         a = acc[(B.floor_to(B.us(r["publish_time"]), 60_000_000), r["topic"])]
         a[0] += 1
         a[1] += len(r["payload"]) if r["payload"] is not None else 0
-    assert_same(S.topic_minute_volume(spark, sf01, run_dir=os.path.join(scratch, "a")), [(m, t, *a) for (m, t), a in acc.items()])
+    assert_same(S.topic_minute_volume(spark, tables, run_dir=os.path.join(scratch, "a")), [(m, t, *a) for (m, t), a in acc.items()])
     first, deliveries = {}, Counter()
     for r in sorted(msgs, key=lambda r: B.us(r["received_at"])):
         first.setdefault(r["message_id"], r)
@@ -242,16 +242,16 @@ def test_topic_minute_volume_and_dedup(spark, sf01, msgs, scratch):
         (i, r["topic"], r["publish_time"], r["payload"], r["attributes"], r["received_at"], deliveries[i])
         for i, r in first.items()
     ]
-    assert_same(S.dedup_messages(spark, sf01, run_dir=os.path.join(scratch, "b")), exp)
+    assert_same(S.dedup_messages(spark, tables, run_dir=os.path.join(scratch, "b")), exp)
 
 
-def test_file_streams(spark, sf01, scratch):
-    text = B.rows(sf01, "text_lines")
+def test_file_streams(spark, tables, scratch):
+    text = B.rows(tables, "text_lines")
     assert_same(
-        S.grep_files_stream(spark, sf01, run_dir=os.path.join(scratch, "a")),
+        S.grep_files_stream(spark, tables, run_dir=os.path.join(scratch, "a")),
         [(B.label_of(r["line"]), r["file_name"], r["line_no"], r["line"]) for r in text],
     )
-    contacts = B.rows(sf01, "contact_lines")
+    contacts = B.rows(tables, "contact_lines")
     exp = []
     for r in contacts:
         f = B.java_split(r["line"])
@@ -260,12 +260,12 @@ def test_file_streams(spark, sf01, scratch):
         if len(f) > 3 or (g[2] is not None and cnt is None):
             continue
         exp.append((r["file_name"], r["line_no"], g[0], g[1], cnt))
-    assert_same(S.contacts_file_stream(spark, sf01, run_dir=os.path.join(scratch, "b")), exp)
+    assert_same(S.contacts_file_stream(spark, tables, run_dir=os.path.join(scratch, "b")), exp)
 
 
-def test_sequences_and_replay(spark, sf01, msgs, scratch):
+def test_sequences_and_replay(spark, tables, msgs, scratch):
     b = sum(r["topic"] == "bulk-feed" for r in msgs)
-    st = S.stamp_sequence(spark, sf01, run_dir=os.path.join(scratch, "a")).collect()
+    st = S.stamp_sequence(spark, tables, run_dir=os.path.join(scratch, "a")).collect()
     assert sorted(r["value"] for r in st) == list(range(b))
     assert all(r["line"].split(" ")[0] == str(r["value"]) and len(r["line"].split(" ")[1]) == 24 for r in st)
     day0 = B.us(datetime(2025, 6, 4, tzinfo=timezone.utc))
@@ -275,13 +275,13 @@ def test_sequences_and_replay(spark, sf01, msgs, scratch):
             first.setdefault(r["message_id"], r)
     exp = [(i, r["publish_time"], r["payload"], r["attributes"]) for i, r in first.items()]
     out = os.path.join(scratch, "topic")
-    assert_same(S.message_replay(spark, sf01, topic_dir=out), exp)
-    assert_same(S.message_replay(spark, sf01, topic_dir=out), exp)
+    assert_same(S.message_replay(spark, tables, topic_dir=out), exp)
+    assert_same(S.message_replay(spark, tables, topic_dir=out), exp)
 
 
-def test_rate_sequence(spark, sf01, msgs, scratch):
+def test_rate_sequence(spark, tables, msgs, scratch):
     start = time.time()
-    rows = S.rate_sequence(spark, sf01, run_dir=scratch).collect()
+    rows = S.rate_sequence(spark, tables, run_dir=scratch).collect()
     r_total = len(msgs)
     assert sorted(r["value"] for r in rows) == list(range(r_total))
     t0 = min(r["timestamp"] for r in rows).replace(tzinfo=timezone.utc).timestamp()
