@@ -11,9 +11,9 @@ drains what has landed and stops; pass ``trigger`` to run continuously.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +53,9 @@ PLACEHOLDER = "PubSubTesting"
 FILES_PER_BATCH = 1000
 
 
-def _table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+def _table_name(prefix: str, run: str) -> str:
+    """Catalog name of a run's table: the same for every restart of that run folder."""
+    return f"{prefix}_{hashlib.sha1(run.encode('utf-8')).hexdigest()[:12]}"
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -116,7 +117,7 @@ def observed(query: StreamingQuery, name: str) -> dict[str, int]:
 def land_messages(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land every delivered message, all topics, in a landing table through a counting tap."""
     run = run_dir or new_run_dir(spark, "land_messages")
-    table = _table_name("landing")
+    table = _table_name("landing", run)
     create_table_if_missing(spark, table, WINDOW_TABLE_SCHEMA, f"{run}/landing")
     rows = landing_rows(tap(_messages_stream(spark, data_dir)))
     q = rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(table)
@@ -127,7 +128,7 @@ def land_messages(spark: SparkSession, data_dir: str, run_dir: str | None = None
 def bulk_append(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """One fixed-shape row per bulk-feed message, stamped with the processing time."""
     run = run_dir or new_run_dir(spark, "bulk_append")
-    table = _table_name("bulk")
+    table = _table_name("bulk", run)
     create_table_if_missing(spark, table, BULK_SCHEMA, f"{run}/bulk")
     rows = stamp_bulk_rows(_messages_stream(spark, data_dir).where(F.col("topic") == BULK_TOPIC))
     run_to_end(rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(table))
@@ -468,19 +469,25 @@ def stamp_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     lines = spark.range(0, b).select(
         F.col("id").alias("value"), F.concat_ws(" ", F.col("id").cast("string"), utc_text(F.current_timestamp())).alias("line")
     )
-    table = _table_name("stamped")
+    table = _table_name("stamped", run)
     append_table(lines, table, STAMP_SCHEMA, f"{run}/stamped")
     return spark.table(table)
 
 
-def message_replay(spark: SparkSession, data_dir: str, topic_dir: str | None = None, day: str = "2025-06-04") -> DataFrame:
+def message_replay(
+    spark: SparkSession, data_dir: str, topic_dir: str | None = None, day: str = "2025-06-04", replace: bool = False
+) -> DataFrame:
     """Republish one publish day of messages, once per message id, to a topic folder.
 
-    The day is written to its own ``day=`` folder and replaced on a re-run,
-    so replays never duplicate. The folder holds envelope rows a message
-    stream can read.
+    The day goes to its own ``day=`` folder, so replays never duplicate it.
+    If that folder already exists the job stops unless the caller asks for
+    ``replace=True``, which swaps in the new rows for the day. The folder
+    holds envelope rows a message stream can read.
     """
     out = topic_dir or new_run_dir(spark, "message_replay")
+    fs, day_path = hadoop_fs(spark, f"{out.rstrip('/')}/day={day}")
+    if fs.exists(day_path) and not replace:
+        raise FileExistsError(f"{out}/day={day} exists; pass replace=True to replace the day")
     start = F.to_timestamp(F.lit(f"{day}T00:00:00Z"))
     m = read_messages(spark, data_dir).where(
         (F.col("publish_time") >= start) & (F.col("publish_time") < start + F.expr("INTERVAL 1 DAY"))

@@ -276,7 +276,9 @@ def test_sequences_and_replay(spark, tables, msgs, scratch):
     exp = [(i, r["publish_time"], r["payload"], r["attributes"]) for i, r in first.items()]
     out = os.path.join(scratch, "topic")
     assert_same(S.message_replay(spark, tables, topic_dir=out), exp)
-    assert_same(S.message_replay(spark, tables, topic_dir=out), exp)
+    with pytest.raises(FileExistsError):
+        S.message_replay(spark, tables, topic_dir=out)
+    assert_same(S.message_replay(spark, tables, topic_dir=out, replace=True), exp)
 
 
 def test_rate_sequence(spark, tables, msgs, scratch):
@@ -288,3 +290,28 @@ def test_rate_sequence(spark, tables, msgs, scratch):
     assert t0 >= start - 2
     for r in rows:
         assert abs(r["timestamp"].replace(tzinfo=timezone.utc).timestamp() - (t0 + r["value"] / 10_000)) <= 1.0
+
+
+def test_landing_restarts_without_loss_or_repeats(spark, sf01, scratch):
+    import shutil
+
+    from driftline.plans import streams as S
+
+    staging = os.path.join(scratch, "staging")
+    folder = os.path.join(scratch, "landed-tables")
+    paths = split_topic(sf01, staging, 3)
+    os.makedirs(folder)
+    run = os.path.join(scratch, "run")
+    shutil.copy(paths[0], folder)
+    os.rename(os.path.join(folder, os.path.basename(paths[0])), os.path.join(folder, "messages.parquet"))
+    first = S.land_messages(spark, folder, run_dir=run).count()
+    # More data lands under the same table name pattern: a second file in the folder.
+    for i, p in enumerate(paths[1:]):
+        shutil.copy(p, os.path.join(folder, f"later-{i}.parquet"))
+    stream = S.read_message_stream(spark, folder, max_files_per_trigger=1)
+    rows = S.landing_rows(stream)
+    q = rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(S._table_name("landing", run))
+    q.awaitTermination()
+    total = spark.table(S._table_name("landing", run)).count()
+    assert first == pq.read_metadata(paths[0]).num_rows
+    assert total == sum(pq.read_metadata(p).num_rows for p in paths)
