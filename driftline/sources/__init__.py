@@ -9,7 +9,7 @@ from driftline.sources.messages import (
 )
 from driftline.sources.tables import read_table, table_path
 from driftline.sources.lines import LINE_SCHEMA, read_line_stream, read_lines
-from driftline.sources.sequences import bounded_sequence, rate_sequence_stream
+from driftline.sources.sequences import bounded_sequence, paced_rate_stream, rate_sequence_stream
 
 __all__ = [
     "ENVELOPE_SCHEMA",
@@ -17,6 +17,7 @@ __all__ = [
     "MESSAGE_SCHEMA",
     "bounded_sequence",
     "keyed_messages",
+    "paced_rate_stream",
     "rate_sequence_stream",
     "read_line_stream",
     "read_lines",
