@@ -44,8 +44,12 @@ def sequence_numbers(
         (F.unix_micros(c) if dict(df.dtypes)[c].startswith("timestamp") else F.col(c)).alias(f"_k{i}")
         for i, c in enumerate(order_cols)
     ]
+    # Last key: the row's position in the input, so rows with equal order
+    # keys (exact copies) can still be split between buckets. It follows the
+    # input's partitioning and order, which a re-read reproduces.
+    key_cols.append(F.monotonically_increasing_id().alias(f"_k{len(order_cols)}"))
     keyed = df.select("*", *key_cols)
-    kn = [f"_k{i}" for i in range(len(order_cols))]
+    kn = [f"_k{i}" for i in range(len(order_cols) + 1)]
     total = keyed.select(*kn).count()
     fraction = min(1.0, samples_per_partition * n / max(total, 1))
     sample = [tuple(r) for r in keyed.select(*kn).sample(False, fraction, seed).orderBy(*kn).collect()]

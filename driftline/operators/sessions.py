@@ -21,7 +21,10 @@ def sessionize(df: DataFrame, key_col: str, time_col: str, gap_seconds: int, buc
     """One row per session: key, session_start, session_end (last row + gap), n rows."""
     gap_us = int(gap_seconds) * 1_000_000
     b_us = int(bucket_seconds) * 1_000_000
+    # Rows with the same key and time always share a session: collapse them
+    # first (combined on the map side), so mass copies cost one row each.
     t = df.select(F.col(key_col).alias("key"), F.unix_micros(time_col).alias("_t"))
+    t = t.groupBy("key", "_t").agg(F.count(F.lit(1)).alias("_w"))
     t = t.withColumn("_b", F.floor(F.col("_t") / F.lit(b_us))).persist(StorageLevel.MEMORY_AND_DISK)
 
     # One summary row per slice: the last time of the key's earlier slices.
@@ -38,7 +41,7 @@ def sessionize(df: DataFrame, key_col: str, time_col: str, gap_seconds: int, buc
     prev = F.coalesce(F.max("_t").over(in_slice.rangeBetween(Window.unboundedPreceding, -1)), F.col("_prev_bmax"))
     rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(gap_us)), F.col("_t")))
     rows = rows.withColumn("_sess", F.max("_start").over(in_slice.rangeBetween(Window.unboundedPreceding, 0)))
-    parts = rows.groupBy("key", "_b", "_sess").agg(F.count(F.lit(1)).alias("n"), F.max("_t").alias("_last"))
+    parts = rows.groupBy("key", "_b", "_sess").agg(F.sum("_w").alias("n"), F.max("_t").alias("_last"))
     # ``parts`` (one row per session piece per slice) feeds two branches below;
     # a reliable checkpoint runs the row-level work once and cuts the lineage.
     parts = parts.checkpoint(eager=True)

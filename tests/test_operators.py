@@ -72,3 +72,17 @@ def test_grouping_on_empty_and_odd_lines(spark):
     assert cm == [(1, "timeout", 1, ["retry timeout"]), (2, "retry", 2, ["retry", "retry"]), (3, "denied", 0, [])]
     gl = {r.label: (r.n, sorted(r.lines)) for r in group_lines(route_by_keyword(lines)).collect()}
     assert gl == {"timeout": (1, ["retry timeout"]), "retry": (2, ["retry", "retry"]), "Unknown": (2, ["", "nothing"])}
+
+
+def test_sequence_numbers_split_mass_copies(spark):
+    # Made-up rows: half are exact copies of one row.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id")).alias("t"),
+        F.when(F.col("id") % 2 == 0, F.lit("same")).otherwise(F.format_string("x%05d", "id")).alias("mid"),
+    )
+    out = sequence_numbers(df, ["t", "mid"], num_partitions=8)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 10000
+    rows = sorted(out.collect(), key=lambda r: r.seq)
+    assert [r.seq for r in rows] == list(range(1, 20001))
+    assert [(r.t, r.mid) for r in rows] == sorted((r.t, r.mid) for r in rows)
