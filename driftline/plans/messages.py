@@ -20,7 +20,7 @@ from driftline.functions.times import epoch_floor, parse_utc_millis_text
 from driftline.operators.ordering import sequence_numbers
 from driftline.operators.sessions import sessionize
 from driftline.operators.windows import format_window_row, window_counts
-from driftline.sources.messages import BULK_TOPIC, KEYED_TOPIC, PLAY_TOPIC, keyed_messages, read_messages
+from driftline.sources.messages import BULK_TOPIC, PLAY_TOPIC, keyed_messages, read_messages
 from driftline.sources.sequences import bounded_sequence as _range
 
 
