@@ -87,7 +87,7 @@ def generate_stream(
     template_id: int = 2,
     ticks: int = 1_000_000,
     seed: int = DEFAULT_SEED,
-    ticks_per_batch: int = 250_000,
+    ticks_per_batch: int = 500_000,
 ) -> DataFrame:
     """Fake JSON game events, one per tick of a sequence stream, published to a topic folder.
 
