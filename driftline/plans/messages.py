@@ -234,6 +234,38 @@ def first_receipts(messages: DataFrame) -> DataFrame:
     )
 
 
+# Upper edges (seconds, exclusive) of the arrival-delay buckets, with their labels; the last bucket is open.
+DELAY_BUCKETS = ((1, "<1s"), (10, "1-10s"), (60, "10-60s"), (120, "1-2min"), (360, "2-6min"), (3600, "6min-1h"), (10800, "1-3h"))
+LAST_DELAY_BUCKET = ">=3h"
+
+
+def arrival_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per topic by delay from publish to receipt, in fixed buckets.
+
+    Every delivery counts (redeliveries included), since each one reaches the
+    window job. The share of rows beyond a bucket edge is what the window
+    job's watermark delay trades off against.
+    """
+    m = read_messages(spark, data_dir)
+    delay_us = F.unix_micros("received_at") - F.unix_micros("publish_time")
+    bucket, order = None, None
+    for i, (edge, label) in enumerate(DELAY_BUCKETS):
+        cond = delay_us < F.lit(edge * 1_000_000)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+        order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
+    bucket = bucket.otherwise(F.lit(LAST_DELAY_BUCKET))
+    order = order.otherwise(F.lit(len(DELAY_BUCKETS)))
+    counts = m.groupBy("topic", order.alias("bucket_order"), bucket.alias("delay_bucket")).agg(F.count(F.lit(1)).alias("deliveries"))
+    total = F.sum("deliveries").over(Window.partitionBy("topic"))
+    return counts.select(
+        "topic",
+        F.col("bucket_order").cast("int").alias("bucket_order"),
+        "delay_bucket",
+        "deliveries",
+        (F.col("deliveries") / total).alias("share"),
+    )
+
+
 def delivery_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, p95 and p99 of first-delivery latency (ms) per topic and publish hour."""
     m = read_messages(spark, data_dir)
@@ -418,4 +450,18 @@ SELECT hour, topic, count(*)::BIGINT AS rows, count(*) FILTER (WHERE has_ts)::BI
 FROM m GROUP BY ALL
 """
 
+ARRIVAL_DELAY_HISTOGRAM_SQL = """
+WITH d AS (
+  SELECT topic, epoch_us(received_at) - epoch_us(publish_time) AS us FROM messages),
+b AS (
+  SELECT topic,
+         CASE WHEN us < 1000000 THEN 0 WHEN us < 10000000 THEN 1 WHEN us < 60000000 THEN 2 WHEN us < 120000000 THEN 3
+              WHEN us < 360000000 THEN 4 WHEN us < 3600000000 THEN 5 WHEN us < 10800000000 THEN 6 ELSE 7 END AS bucket_order
+  FROM d)
+SELECT topic, bucket_order::INT AS bucket_order,
+       ['<1s', '1-10s', '10-60s', '1-2min', '2-6min', '6min-1h', '1-3h', '>=3h'][bucket_order + 1] AS delay_bucket,
+       count(*)::BIGINT AS deliveries, count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share
+FROM b GROUP BY topic, bucket_order
+"""
+
 BOUNDED_SEQUENCE_SQL = "SELECT range::BIGINT AS value FROM range((SELECT count(*) FROM messages WHERE topic = 'bulk-feed'))"

@@ -312,3 +312,18 @@ def test_play_event_kind_counts(spark, tables, all_messages):
         if pts is not None:
             a[1] = pts if a[1] is None else a[1] + pts
     assert_same(M.play_event_kind_counts(spark, tables), [(h, k, a[0], a[1]) for (h, k), a in acc.items()])
+
+
+def test_arrival_delay_histogram(spark, tables, all_messages):
+    edges = [e for e, _ in M.DELAY_BUCKETS]
+    labels = [lab for _, lab in M.DELAY_BUCKETS] + [M.LAST_DELAY_BUCKET]
+    c = Counter()
+    for r in all_messages:
+        d = B.us(r["received_at"]) - B.us(r["publish_time"])
+        i = next((k for k, e in enumerate(edges) if d < e * 1_000_000), len(edges))
+        c[(r["topic"], i)] += 1
+    per_topic = Counter()
+    for (t, _), n in c.items():
+        per_topic[t] += n
+    exp = [(t, i, labels[i], n, n / per_topic[t]) for (t, i), n in c.items()]
+    assert_same(M.arrival_delay_histogram(spark, tables), exp)
