@@ -153,7 +153,7 @@ def key_rate_anomalies(
     scored = (
         per_window.withColumn("mean", mean)
         .withColumn("stddev", F.sqrt(F.greatest(var, F.lit(0.0))))
-        .withColumn("z", (F.col("n") - F.col("mean")) / F.col("stddev"))
+        .withColumn("z", F.when(F.col("stddev") > 0, (F.col("n") - F.col("mean")) / F.col("stddev")))
     )
     return scored.where((F.col("stddev") > 0) & (F.col("z") > z_threshold)).select(
         "key", "window_start", "n", "mean", "stddev", "z"

@@ -86,3 +86,21 @@ def test_sequence_numbers_split_mass_copies(spark):
     rows = sorted(out.collect(), key=lambda r: r.seq)
     assert [r.seq for r in rows] == list(range(1, 20001))
     assert [(r.t, r.mid) for r in rows] == sorted((r.t, r.mid) for r in rows)
+
+
+def test_rate_anomalies_with_constant_counts(spark, scratch):
+    # Made-up topic: one key with exactly one message in every window of a one-hour period.
+    from datetime import datetime, timezone
+
+    from driftline.plans import messages as M
+    from driftline.sources.messages import MESSAGE_SCHEMA
+
+    start = datetime(2025, 6, 2, tzinfo=timezone.utc)
+    rows = [
+        (str(i), "keyed-readings", start.replace(minute=5 * i), start.replace(minute=5 * i), b"steady, 1", {})
+        for i in range(12)
+    ]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    df.write.parquet(f"{scratch}/messages.parquet")
+    out = M.key_rate_anomalies(spark, scratch, period_start=start, period_end=start.replace(hour=1))
+    assert out.count() == 0
