@@ -35,6 +35,11 @@ def _move_into_place(spark, fs, src, target: str, overwrite: bool) -> None:
         fs.delete(dst, False)
     if not fs.rename(src, dst):
         raise OSError(f"rename to {target} failed")
+    # A checksumming file system moves the part file's checksum sidecar along;
+    # it was written by this run, so drop it to leave exactly the named file.
+    sidecar = jvm.org.apache.hadoop.fs.Path(dst.getParent(), f".{dst.getName()}.crc")
+    if fs.exists(sidecar):
+        fs.delete(sidecar, False)
 
 
 def write_file_per_key(

@@ -72,7 +72,7 @@ def test_grep_to_files(spark, tables, lines, scratch):
 
 def test_write_single_file(spark, tables, lines, scratch):
     df = Tx.write_lines_single_file(spark, tables, out_dir=scratch, prefix="all")
-    assert [n for n in os.listdir(scratch) if not n.startswith(".")] == ["all.txt"]
+    assert os.listdir(scratch) == ["all.txt"]
     raw = open(os.path.join(scratch, "all.txt"), "rb").read().decode("utf-8")
     assert raw.endswith("\n")
     assert Counter(raw.split("\n")[:-1]) == Counter(r["line"] for r in lines)
