@@ -134,8 +134,10 @@ class WindowCountProcessor:
 
     Input rows need ``key``, ``message_id``, ``publish_time`` and
     ``received_at``. Outputs (folder tables partitioned by batch id):
-    ``out_dir`` window rows, ``late_dir`` late rows (optional),
-    ``state_dir/metrics`` per-batch counts including rows dropped as late.
+    ``out_dir`` window rows, ``late_dir`` late rows (optional), and under
+    ``state_dir``: ``watermark`` (one row per batch: the watermark state and
+    the batch's counts of rows, duplicates, late rows and emitted windows),
+    ``open`` (windows not yet emitted) and ``seen`` (dedup ids, with dedup).
     """
 
     def __init__(
