@@ -68,3 +68,24 @@ WINDOW_ROW_COLUMNS = (
     "end_window_timestamp",
     "message",
 )
+
+
+def watermarked_window_counts(
+    stream: DataFrame,
+    time_col: str,
+    size: str,
+    delay: str,
+    slide: str | None = None,
+    keys: Sequence[str] = ("key",),
+    count_col: str = "n",
+) -> DataFrame:
+    """Window counts with Spark's own event-time watermark, for ``outputMode("append")``.
+
+    Each window and key is emitted once, after the watermark (largest event
+    time seen minus ``delay``) passes the window's end; state older than the
+    watermark is dropped. Spark advances the watermark between micro-batches,
+    so which rows count as late depends on how input is cut into batches; use
+    ``driftline.streaming.windows.WindowCountProcessor`` when the arrival-minute
+    rule must hold exactly.
+    """
+    return window_counts(stream.withWatermark(time_col, delay), time_col, size, slide, keys, count_col)

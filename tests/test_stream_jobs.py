@@ -315,3 +315,39 @@ def test_landing_restarts_without_loss_or_repeats(spark, sf01, scratch):
     total = spark.table(S._table_name("landing", run)).count()
     assert first == pq.read_metadata(paths[0]).num_rows
     assert total == sum(pq.read_metadata(p).num_rows for p in paths)
+
+
+def test_spark_watermark_counts_on_time_data(spark, scratch):
+    from driftline.operators.windows import watermarked_window_counts
+    from driftline.sources.messages import keyed_messages, read_message_stream
+
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    # Made-up on-time rows, then one far-future row that closes every earlier window.
+    rows = [_msg(str(i), "AB"[i % 2], i, t0 + timedelta(seconds=37 * i), t0 + timedelta(seconds=37 * i)) for i in range(40)]
+    rows.append(_msg("end", "Z", 0, t0 + timedelta(days=1), t0 + timedelta(days=1)))
+    for j, chunk in enumerate((rows[:20], rows[20:40], rows[40:])):
+        cols = list(zip(*chunk))
+        tbl = pa.table(
+            {
+                "message_id": pa.array(cols[0]),
+                "topic": pa.array(cols[1]),
+                "publish_time": pa.array(cols[2], pa.timestamp("us", tz="UTC")),
+                "received_at": pa.array(cols[3], pa.timestamp("us", tz="UTC")),
+                "payload": pa.array(cols[4], pa.binary()),
+                "attributes": pa.array([[] for _ in chunk], pa.map_(pa.string(), pa.string())),
+            }
+        )
+        p = os.path.join(topic, f"f{j}.parquet")
+        pq.write_table(tbl, p)
+        os.utime(p, (1_700_000_000 + j, 1_700_000_000 + j))
+    counts = watermarked_window_counts(keyed_messages(read_message_stream(spark, topic, max_files_per_trigger=1)), "publish_time", "5 minutes", "2 minutes")
+    q = counts.writeStream.outputMode("append").format("memory").queryName("wm_counts").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = {(r["window_start"], r["key"]): r["n"] for r in spark.table("wm_counts").collect()}
+    exp = Counter()
+    for r in rows[:40]:
+        ws = r[2].replace(minute=(r[2].minute // 5) * 5, second=0, tzinfo=None)
+        exp[(ws, r[4].decode().split(",")[0])] += 1
+    assert got == dict(exp)
