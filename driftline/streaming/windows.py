@@ -86,6 +86,18 @@ METRICS_SCHEMA = T.StructType(
 BATCH_STATE_SCHEMA = T.StructType([*WM_SCHEMA.fields, *METRICS_SCHEMA.fields])
 
 
+def observed_or_zero(obs: Observation) -> dict:
+    """Metrics of an observation; empty when Spark skipped its plan as provably empty.
+
+    Adaptive execution can replace a subtree that produced no rows by an empty
+    relation, and then the metrics node never runs: its counts are zero.
+    """
+    try:
+        return obs.get or {}
+    except Exception:
+        return {}
+
+
 @dataclass
 class Watermark:
     """Arrival-minute watermark state, all in epoch microseconds."""
@@ -138,6 +150,10 @@ class WindowCountProcessor:
     ``state_dir``: ``watermark`` (one row per batch: the watermark state and
     the batch's counts of rows, duplicates, late rows and emitted windows),
     ``open`` (windows not yet emitted) and ``seen`` (dedup ids, with dedup).
+
+    With ``heartbeat_key``, rows under that key only advance the watermark
+    (so windows close on a quiet stream); they are never counted, reported
+    late or emitted.
     """
 
     def __init__(
@@ -148,7 +164,9 @@ class WindowCountProcessor:
         window_seconds: int = 300,
         delay_seconds: int = 120,
         dedup_horizon_seconds: int | None = None,
+        heartbeat_key: str | None = None,
     ) -> None:
+        self.heartbeat_key = heartbeat_key
         self.out_dir = out_dir
         self.state_dir = state_dir
         self.late_dir = late_dir
@@ -242,6 +260,8 @@ class WindowCountProcessor:
             .withColumn("_ws", F.col("_t") - F.pmod("_t", F.lit(self.size_us)))
             .withColumn("_late", F.col("_wm").isNotNull() & (F.col("_ws") + F.lit(self.size_us) <= F.col("_wm")))
         )
+        if self.heartbeat_key is not None:
+            judged = judged.where(F.col("key") != F.lit(self.heartbeat_key))
         seen = Observation(f"window_input_{batch_id}")
         judged = judged.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late"))
         if self.late_dir is not None:
@@ -281,8 +301,8 @@ class WindowCountProcessor:
         finally:
             if self.late_dir is not None:
                 judged.unpersist()
-        counts = seen.get
-        n_emitted = emitted_obs.get.get("n", 0)
+        counts = observed_or_zero(seen)
+        n_emitted = observed_or_zero(emitted_obs).get("n", 0)
         if seen_next is not None:
             write_batch(seen_next, self._folder("seen"), batch_id)
         row = (

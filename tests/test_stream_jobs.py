@@ -351,3 +351,37 @@ def test_spark_watermark_counts_on_time_data(spark, scratch):
         ws = r[2].replace(minute=(r[2].minute // 5) * 5, second=0, tzinfo=None)
         exp[(ws, r[4].decode().split(",")[0])] += 1
     assert got == dict(exp)
+
+
+def test_heartbeats_close_windows_without_output(spark, scratch):
+    from driftline.sources.messages import keyed_messages, read_message_stream
+    from driftline.streaming.windows import WindowCountProcessor
+
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    m = lambda mm: t0 + timedelta(minutes=mm)
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    # Made-up rows: data in minute 1, then only heartbeats on a quiet stream.
+    files = [[_msg("1", "A", 1, m(1), m(1))], [_msg("hb1", "~hb", 0, m(12), m(12))], [_msg("hb2", "~hb", 0, m(13), m(13))]]
+    for i, rows in enumerate(files):
+        cols = list(zip(*rows))
+        tbl = pa.table(
+            {
+                "message_id": pa.array(cols[0]),
+                "topic": pa.array(cols[1]),
+                "publish_time": pa.array(cols[2], pa.timestamp("us", tz="UTC")),
+                "received_at": pa.array(cols[3], pa.timestamp("us", tz="UTC")),
+                "payload": pa.array(cols[4], pa.binary()),
+                "attributes": pa.array([[] for _ in rows], pa.map_(pa.string(), pa.string())),
+            }
+        )
+        p = os.path.join(topic, f"f{i}.parquet")
+        pq.write_table(tbl, p)
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+    proc = WindowCountProcessor(f"{scratch}/w", f"{scratch}/s", heartbeat_key="~hb")
+    stream = keyed_messages(read_message_stream(spark, topic, max_files_per_trigger=1))
+    q = stream.writeStream.foreachBatch(proc).option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start()
+    q.awaitTermination()
+    # No flush: the heartbeats alone closed the window of minute 1.
+    got = [(r["start_window_timestamp"], r["message"]) for r in proc.windows(spark).collect()]
+    assert got == [("2024-01-01T00:00:00.000Z", "A1")]
