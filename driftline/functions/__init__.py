@@ -8,6 +8,7 @@ from driftline.functions.text import (
     java_trim,
     message_text,
     parse_int32_lenient,
+    parse_long_ascii,
     parse_long_strict,
     second_field,
     word_count,
@@ -27,6 +28,7 @@ __all__ = [
     "message_text",
     "minus_millis",
     "parse_int32_lenient",
+    "parse_long_ascii",
     "parse_long_strict",
     "parse_utc_millis_text",
     "second_field",

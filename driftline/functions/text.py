@@ -90,6 +90,12 @@ def parse_int32_lenient(text) -> Column:
     return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
+def parse_long_ascii(text) -> Column:
+    """Optional sign and any number of ASCII digits whose value fits in 64 bits; else null."""
+    t = _col(text)
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("bigint"))
+
+
 def parse_long_strict(text) -> Column:
     """Optional sign and 1 to 19 ASCII digits within the signed 64-bit range; else null."""
     t = _col(text)

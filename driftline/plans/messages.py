@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.text import is_utf8, message_text, parse_int32_lenient, parse_long_strict, second_field
+from driftline.functions.text import is_utf8, message_text, parse_int32_lenient, parse_long_ascii, second_field
 from driftline.functions.times import epoch_floor, parse_utc_millis_text
 from driftline.operators.ordering import sequence_numbers
 from driftline.operators.sessions import sessionize
@@ -164,7 +164,7 @@ def bulk_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-feed payloads as typed ``qtr, sales, year``, or a reason they do not fit."""
     m = read_messages(spark, data_dir).where(F.col("topic") == BULK_TOPIC)
     fields = F.split(message_text("payload"), ",", -1)
-    sales = parse_long_strict(F.get(fields, 1))
+    sales = parse_long_ascii(F.get(fields, 1))
     three = F.size(fields) == 3
     ok = three & sales.isNotNull()
     return m.select(

@@ -70,6 +70,16 @@ def strict_long(s):
     return v if -(1 << 63) <= v < (1 << 63) else None
 
 
+def ascii_long(s):
+    if s is None:
+        return None
+    body = s[1:] if s and s[0] in "+-" else s
+    if not body or not all("0" <= c <= "9" for c in body):
+        return None
+    v = int(s)
+    return v if -(1 << 63) <= v < (1 << 63) else None
+
+
 def label_of(line):
     for k in KEYWORDS:
         if k in line:

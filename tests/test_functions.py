@@ -64,6 +64,14 @@ def test_strict_long(spark):
     assert got == [7, 7, -4, None, None, None, None, None, 9223372036854775807, None, None, None, None]
 
 
+def test_ascii_long(spark):
+    from driftline.functions import parse_long_ascii
+
+    vals = ["00000000000000000001", "+0", "-9223372036854775808", "9223372036854775808", "1 ", "١", ""]
+    got = [r[0] for r in one_col(spark, vals, "string").select(parse_long_ascii("v")).collect()]
+    assert got == [1, 0, -9223372036854775808, None, None, None, None]
+
+
 def test_payload_decoding(spark):
     # Made-up payloads: valid, truncated multi-byte, stray continuation bytes, empty, null.
     vals = [b"ok", b"a\xe2\x82", b"\xff\xfe", b"", None]

@@ -113,7 +113,7 @@ def test_bulk_feed_rows(spark, tables, all_messages):
         if r["topic"] != "bulk-feed":
             continue
         f = B.text_of(r["payload"]).split(",")
-        sales = B.strict_long(f[1]) if len(f) == 3 else None
+        sales = B.ascii_long(f[1]) if len(f) == 3 else None
         if len(f) == 3 and sales is not None:
             exp.append((r["message_id"], r["received_at"], f[0], sales, f[2], None))
         else:
