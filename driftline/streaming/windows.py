@@ -276,12 +276,14 @@ class WindowCountProcessor:
                     F.timestamp_micros("_wm").alias("watermark"),
                 )
                 write_batch(late, self.late_dir, batch_id)
-            partial = judged.where(~F.col("_late")).groupBy(F.col("_ws").alias("window_start"), "key").agg(
-                F.count(F.lit(1)).alias("n")
+            # Kept rows and the carried open windows go through one aggregation
+            # (combined on the map side), so the batch shuffles once.
+            kept_rows = judged.where(~F.col("_late")).select(
+                F.col("_ws").alias("window_start"), "key", F.lit(1).cast("bigint").alias("n")
             )
             totals = (
                 self._load(spark, "open", prev, OPEN_SCHEMA)
-                .unionByName(partial)
+                .unionByName(kept_rows)
                 .groupBy("window_start", "key")
                 .agg(F.sum("n").cast("bigint").alias("n"))
                 .persist(StorageLevel.MEMORY_AND_DISK)
