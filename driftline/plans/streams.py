@@ -34,6 +34,7 @@ from driftline.sources.messages import (
     keyed_messages,
     read_message_stream,
     read_messages,
+    stream_location,
 )
 from driftline.sources.sequences import paced_rate_stream
 from driftline.sources.tables import table_path
@@ -78,6 +79,12 @@ def stamp_bulk_rows(messages: DataFrame, clock=None) -> DataFrame:
     return messages.select(F.lit("1").alias("qtr"), F.lit(2).cast("bigint").alias("sales"), utc_text(now).alias("year"))
 
 
+def _line_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """New landed line files of a table as a stream (one file, or a folder of files)."""
+    folder, name = stream_location(spark, table_path(data_dir, table))
+    return read_line_stream(spark, folder, glob=name, max_files_per_trigger=FILES_PER_BATCH)
+
+
 def landing_rows(messages: DataFrame) -> DataFrame:
     """One landing row per delivered message: the text and four placeholder time columns."""
     lit = F.lit(PLACEHOLDER)
@@ -386,7 +393,7 @@ def dedup_messages(spark: SparkSession, data_dir: str, run_dir: str | None = Non
 def grep_files_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Route lines of newly landed text files into one folder per label, as a stream."""
     run = run_dir or new_run_dir(spark, "grep_files_stream")
-    lines = read_line_stream(spark, data_dir, glob="text_lines.parquet", max_files_per_trigger=FILES_PER_BATCH)
+    lines = _line_stream(spark, data_dir, "text_lines")
     q = (
         route_by_keyword(lines)
         .writeStream.format("parquet")
@@ -431,7 +438,7 @@ def contacts_file_stream(spark: SparkSession, data_dir: str, run_dir: str | None
         finally:
             c.unpersist()
 
-    lines = read_line_stream(spark, data_dir, glob="contact_lines.parquet", max_files_per_trigger=FILES_PER_BATCH)
+    lines = _line_stream(spark, data_dir, "contact_lines")
     run_to_end(lines.writeStream.foreachBatch(load).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     return read_batches(spark, f"{run}/contacts", CONTACT_ROW_SCHEMA).select(*CONTACT_ROW_SCHEMA.fieldNames())
 

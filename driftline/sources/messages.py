@@ -7,14 +7,13 @@ an inferred one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.functions.text import first_field_key, message_text
 from driftline.sources.tables import table_path
+from driftline.storage import hadoop_fs
 
 # One delivery of a message to the subscriber.
 MESSAGE_SCHEMA = T.StructType(
@@ -48,10 +47,15 @@ def read_messages(spark: SparkSession, data_dir: str, table: str = "messages") -
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, table))
 
 
-def _stream_location(path: str) -> tuple[str, str | None]:
-    """A stream reads folders; a single file is read as its folder with a name filter."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = path.rsplit("/", 1)
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A stream reads folders; a single file is read as its folder with a name filter.
+
+    The check goes through the Hadoop FileSystem, so it holds for any file
+    system the cluster uses (a table may be one file or a folder of parts).
+    """
+    fs, p = hadoop_fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return folder, name
     return path, None
 
@@ -63,7 +67,7 @@ def read_message_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to a topic folder (or a single Parquet file) as a stream with a declared schema."""
-    folder, name = _stream_location(path)
+    folder, name = stream_location(spark, path)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)
