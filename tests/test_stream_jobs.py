@@ -385,3 +385,18 @@ def test_heartbeats_close_windows_without_output(spark, scratch):
     # No flush: the heartbeats alone closed the window of minute 1.
     got = [(r["start_window_timestamp"], r["message"]) for r in proc.windows(spark).collect()]
     assert got == [("2024-01-01T00:00:00.000Z", "A1")]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf01, scratch):
+    from driftline.plans import streams as S
+
+    tables = os.path.join(scratch, "tables")
+    for t in ("messages", "text_lines"):
+        spark.read.parquet(os.path.join(sf01, f"{t}.parquet")).repartition(3).write.parquet(os.path.join(tables, f"{t}.parquet"))
+    expected = window_text_rows(expected_windows(B.keyed(sf01)))
+    assert_same(S.windowed_counts(spark, tables, run_dir=os.path.join(scratch, "a")), expected, COLS)
+    text = B.rows(sf01, "text_lines")
+    assert_same(
+        S.grep_files_stream(spark, tables, run_dir=os.path.join(scratch, "b")),
+        [(B.label_of(r["line"]), r["file_name"], r["line_no"], r["line"]) for r in text],
+    )
