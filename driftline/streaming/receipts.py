@@ -2,9 +2,9 @@
 
 Each micro-batch keeps the earliest receipt of every message id it holds,
 drops ids already seen within ``horizon`` of ``received_at``, appends the
-new first receipts as they arrive, and logs delivery counts per id. The
-seen-id state only keeps ids received within the horizon, so it stays
-bounded by the arrival rate times the horizon.
+new first receipts as they arrive, and logs delivery counts per id. Seen ids
+are kept append-only per batch (``driftline.streaming.seen``); a lookup reads
+only the batches within the horizon.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftline.functions.literals import empty_frame
 from driftline.sources.messages import MESSAGE_SCHEMA
-from driftline.streaming.batches import latest_batch_before, read_batch, read_batches, write_batch
+from driftline.streaming.batches import read_batches, write_batch
+from driftline.streaming.seen import SeenIds
 
 RECEIPT_SCHEMA = T.StructType(
     [
@@ -28,7 +28,6 @@ RECEIPT_SCHEMA = T.StructType(
         T.StructField("first_received_at", T.TimestampType()),
     ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("message_id", T.StringType()), T.StructField("received_at", T.TimestampType())])
 DELIVERY_SCHEMA = T.StructType([T.StructField("message_id", T.StringType()), T.StructField("deliveries", T.LongType())])
 
 
@@ -38,31 +37,28 @@ class FirstReceiptProcessor:
     def __init__(self, receipts_dir: str, deliveries_dir: str, state_dir: str, horizon_seconds: int = 1800) -> None:
         self.receipts_dir = receipts_dir
         self.deliveries_dir = deliveries_dir
-        self.state_dir = state_dir
-        self.horizon_seconds = int(horizon_seconds)
+        self.seen = SeenIds(state_dir, int(horizon_seconds) * 1_000_000)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_batch_before(spark, self.state_dir, batch_id)
-        seen = empty_frame(spark, SEEN_SCHEMA) if prev is None else read_batch(spark, self.state_dir, prev, SEEN_SCHEMA)
         per_id = batch.groupBy("message_id").agg(
             F.min_by(F.struct("topic", "publish_time", "payload", "attributes"), F.col("received_at")).alias("_m"),
             F.min("received_at").alias("first_received_at"),
             F.count(F.lit(1)).alias("deliveries"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            span = per_id.agg(
+                F.min(F.unix_micros("first_received_at")).alias("lo"), F.max(F.unix_micros("first_received_at")).alias("hi")
+            ).collect()[0]
+            seen = self.seen.recent(spark, batch_id, span["lo"])
             fresh = per_id.join(seen, "message_id", "left_anti").select(
                 "message_id", "_m.topic", "_m.publish_time", "_m.payload", "_m.attributes", "first_received_at"
             )
             write_batch(fresh, self.receipts_dir, batch_id)
             write_batch(per_id.select("message_id", "deliveries"), self.deliveries_dir, batch_id)
-            newest = per_id.agg(F.max("first_received_at")).collect()[0][0]
-            merged = seen.unionByName(per_id.select("message_id", F.col("first_received_at").alias("received_at")))
-            merged = merged.groupBy("message_id").agg(F.min("received_at").alias("received_at"))
-            if newest is not None:
-                horizon = F.lit(newest) - F.expr(f"INTERVAL {self.horizon_seconds} SECONDS")
-                merged = merged.where(F.col("received_at") >= horizon)
-            write_batch(merged, self.state_dir, batch_id)
+            written = spark.read.schema(RECEIPT_SCHEMA).parquet(f"{self.receipts_dir}/batch_id={batch_id}")
+            ids = written.select("message_id", F.unix_micros("first_received_at").alias("received_at"))
+            self.seen.add(spark, ids, batch_id, span["lo"], span["hi"])
         finally:
             per_id.unpersist()
 

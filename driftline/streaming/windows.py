@@ -16,7 +16,8 @@ batch id (see ``driftline.streaming.batches``):
 * the watermark: last arrival minute, max event time before it and at it;
 * open windows: partial counts per (window, key) not yet emitted, bounded by
   the watermark horizon;
-* seen ids (with dedup only): first receipts within ``dedup_horizon``.
+* seen ids (with dedup only): ids first seen per batch, appended, and read
+  back only for the batches within ``dedup_horizon`` (``streaming.seen``).
 
 All row-level work (join to the watermark, filters, counts, anti-join) runs
 as distributed DataFrame operations; the driver only handles one row per
@@ -35,6 +36,7 @@ from pyspark.sql import types as T
 from driftline.functions.literals import empty_frame, literal_rows
 from driftline.operators.windows import format_window_row
 from driftline.streaming.batches import latest_batch_before, read_batch, read_batches, write_batch
+from driftline.streaming.seen import SeenIds
 
 MICROS = 1_000_000
 # Largest per-batch minute table joined by broadcast; beyond it a shuffle join is used.
@@ -51,7 +53,6 @@ WM_SCHEMA = T.StructType(
 OPEN_SCHEMA = T.StructType(
     [T.StructField("window_start", T.LongType()), T.StructField("key", T.StringType()), T.StructField("n", T.LongType())]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("message_id", T.StringType()), T.StructField("received_at", T.LongType())])
 LATE_SCHEMA = T.StructType(
     [
         T.StructField("message_id", T.StringType()),
@@ -209,17 +210,16 @@ class WindowCountProcessor:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         kept = None
         duplicates = 0
-        seen_next = None
         try:
             if self.horizon_us is not None:
-                kept, seen_next, duplicates = self._dedup(spark, rows, prev)
-            self._process(spark, kept if kept is not None else rows, batch_id, state, prev, duplicates, seen_next)
+                kept, duplicates = self._dedup(spark, rows, batch_id)
+            self._process(spark, kept if kept is not None else rows, batch_id, state, prev, duplicates)
         finally:
             if kept is not None:
                 kept.unpersist()
             rows.unpersist()
 
-    def _process(self, spark, rows, batch_id, state, prev, duplicates, seen_next) -> None:
+    def _process(self, spark, rows, batch_id, state, prev, duplicates) -> None:
         # Arrival-minute maxima: a pruned two-column aggregate, one row per minute.
         mins = rows.groupBy("_min").agg(F.max("_t").alias("_mt"), F.max("_r").alias("_mr")).persist()
         try:
@@ -230,7 +230,7 @@ class WindowCountProcessor:
             marks_df = self._marks(spark, mins, state)
             if len(minute_rows) <= BROADCAST_MINUTES_LIMIT:
                 marks_df = F.broadcast(marks_df)
-            self._judge(spark, rows, marks_df, batch_id, prev, new_state, duplicates, seen_next)
+            self._judge(spark, rows, marks_df, batch_id, prev, new_state, duplicates)
         finally:
             mins.unpersist()
 
@@ -254,7 +254,7 @@ class WindowCountProcessor:
             earlier = F.greatest(earlier, F.lit(state.before_max))
         return m.withColumn("_wm", earlier - F.lit(self.delay_us)).where("_in").select("_min", "_wm")
 
-    def _judge(self, spark, rows, marks_df, batch_id, prev, new_state, duplicates, seen_next) -> None:
+    def _judge(self, spark, rows, marks_df, batch_id, prev, new_state, duplicates) -> None:
         judged = (
             rows.join(marks_df, "_min", "left")
             .withColumn("_ws", F.col("_t") - F.pmod("_t", F.lit(self.size_us)))
@@ -305,8 +305,6 @@ class WindowCountProcessor:
                 judged.unpersist()
         counts = observed_or_zero(seen)
         n_emitted = observed_or_zero(emitted_obs).get("n", 0)
-        if seen_next is not None:
-            write_batch(seen_next, self._folder("seen"), batch_id)
         row = (
             new_state.last_minute,
             new_state.before_max,
@@ -319,23 +317,24 @@ class WindowCountProcessor:
         )
         write_batch(literal_rows(spark, [row], BATCH_STATE_SCHEMA), self._folder("watermark"), batch_id)
 
-    def _dedup(self, spark: SparkSession, rows: DataFrame, prev: int | None):
+    def _dedup(self, spark: SparkSession, rows: DataFrame, batch_id: int):
         """Keep each message_id's first receipt; drop ids already seen within the horizon."""
         first = rows.groupBy("message_id").agg(
             F.min_by(F.struct("key", "_t", "_r", "_min"), F.col("_r")).alias("_f"),
         )
-        seen = self._load(spark, "seen", prev, SEEN_SCHEMA)
-        fresh = first.join(seen, "message_id", "left_anti")
-        kept = fresh.select("message_id", "_f.key", "_f._t", "_f._r", "_f._min").persist(StorageLevel.MEMORY_AND_DISK)
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("_r").alias("r")).collect()[0]
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("_r").alias("lo"), F.max("_r").alias("hi")).collect()[0]
+        seen = self._seen().recent(spark, batch_id, stats["lo"])
+        kept = (
+            first.join(seen, "message_id", "left_anti")
+            .select("message_id", "_f.key", "_f._t", "_f._r", "_f._min")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         n_kept = kept.count()
-        prev_max = seen.agg(F.max("received_at")).collect()[0][0]
-        newest = _mx(stats["r"], prev_max)
-        seen_next = seen.unionByName(rows.select("message_id", F.col("_r").alias("received_at")))
-        seen_next = seen_next.groupBy("message_id").agg(F.min("received_at").alias("received_at"))
-        if newest is not None:
-            seen_next = seen_next.where(F.col("received_at") >= F.lit(newest - self.horizon_us))
-        return kept, seen_next, stats["n"] - n_kept
+        self._seen().add(spark, kept.select("message_id", F.col("_r").alias("received_at")), batch_id, stats["lo"], stats["hi"])
+        return kept, stats["n"] - n_kept
+
+    def _seen(self) -> SeenIds:
+        return SeenIds(self._folder("seen"), self.horizon_us)
 
     def _format(self, totals: DataFrame) -> DataFrame:
         typed = totals.select(

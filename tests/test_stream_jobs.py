@@ -400,3 +400,37 @@ def test_streams_read_tables_stored_as_folders(spark, sf01, scratch):
         S.grep_files_stream(spark, tables, run_dir=os.path.join(scratch, "b")),
         [(B.label_of(r["line"]), r["file_name"], r["line_no"], r["line"]) for r in text],
     )
+
+
+def test_dedup_across_micro_batches(spark, sf01, scratch):
+    from driftline.sources.messages import keyed_messages, read_message_stream
+    from driftline.streaming.receipts import FirstReceiptProcessor
+    from driftline.streaming.windows import WindowCountProcessor
+
+    topic = os.path.join(scratch, "topic")
+    split_topic(sf01, topic, 9)
+    msgs = B.rows(sf01, "messages")
+    first, deliveries = {}, Counter()
+    for r in sorted(msgs, key=lambda r: B.us(r["received_at"])):
+        first.setdefault(r["message_id"], r)
+        deliveries[r["message_id"]] += 1
+    proc = FirstReceiptProcessor(f"{scratch}/r", f"{scratch}/d", f"{scratch}/s", 1800)
+    stream = read_message_stream(spark, topic, max_files_per_trigger=1)
+    q = stream.writeStream.foreachBatch(proc).option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start()
+    q.awaitTermination()
+    exp = [(i, r["topic"], r["publish_time"], r["payload"], r["attributes"], r["received_at"], deliveries[i]) for i, r in first.items()]
+    assert_same(proc.result(spark).select("message_id", "topic", "publish_time", "payload", "attributes", "first_received_at", "deliveries"), exp)
+
+    keyed = B.keyed(sf01)
+    firsts = {}
+    for r in sorted(keyed, key=lambda r: r["r"]):
+        firsts.setdefault(r["message_id"], r)
+    marks = {id(r): (ws, late) for r, ws, w, late in B.late_judgement(sorted(keyed, key=lambda r: r["r"]))}
+    c = Counter((marks[id(r)][0], r["key"]) for r in firsts.values() if not marks[id(r)][1])
+    wproc = WindowCountProcessor(f"{scratch}/w", f"{scratch}/ws", dedup_horizon_seconds=1800)
+    q = keyed_messages(read_message_stream(spark, topic, max_files_per_trigger=1)).writeStream.foreachBatch(wproc).option(
+        "checkpointLocation", f"{scratch}/wc"
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    wproc.flush(spark)
+    assert_same(wproc.windows(spark).select("window_start", "window_end", "key", "n"), [(ws, ws + W5, k, n) for (ws, k), n in c.items()])
