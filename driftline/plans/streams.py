@@ -25,7 +25,7 @@ from driftline.functions.times import utc_text
 from driftline.operators.contacts import classify_contacts
 from driftline.operators.routing import route_by_keyword
 from driftline.operators.windows import WINDOW_ROW_COLUMNS
-from driftline.sinks.tables import append_table, create_table_if_missing
+from driftline.sinks.tables import append_table, create_table_if_missing, register_folder_table
 from driftline.sinks.topics import publish
 from driftline.sources.lines import read_line_stream
 from driftline.sources.messages import (
@@ -158,10 +158,22 @@ def _run_windows(spark: SparkSession, data_dir: str, run: str, late: bool = Fals
     return proc
 
 
+def window_table(spark: SparkSession, run: str, folder: str) -> str:
+    """The catalog table (declared window-row schema) over a run's window output folder."""
+    name = _table_name("windows", run)
+    register_folder_table(spark, name, WINDOW_TABLE_SCHEMA, folder)
+    return name
+
+
 def windowed_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Stream the keyed topic into 5-minute counts per key, dropping rows for closed windows."""
+    """Stream the keyed topic into 5-minute counts per key, dropping rows for closed windows.
+
+    Rows land in a window table with the declared schema, created on first
+    use; the result is that table read back.
+    """
     run = run_dir or new_run_dir(spark, "windowed_counts")
-    return _run_windows(spark, data_dir, run).windows(spark).select(*WINDOW_ROW_COLUMNS)
+    proc = _run_windows(spark, data_dir, run)
+    return spark.table(window_table(spark, run, proc.out_dir))
 
 
 def windowed_counts_dropped(spark: SparkSession, run_dir: str) -> int:
@@ -215,7 +227,7 @@ def land_and_count(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     )
     run_to_end(q)
     windows.flush(spark)
-    return windows.windows(spark).select(*WINDOW_ROW_COLUMNS)
+    return spark.table(window_table(spark, run, windows.out_dir))
 
 
 def landed_rows(spark: SparkSession, run_dir: str) -> DataFrame:

@@ -82,3 +82,16 @@ def fan_out(df: DataFrame, branches) -> None:
             branch(shared)
     finally:
         shared.unpersist()
+
+
+def register_folder_table(spark: SparkSession, name: str, schema: T.StructType, folder: str) -> None:
+    """Create, if missing, a catalog table with ``schema`` over a folder written batch by batch.
+
+    Every Parquet file below the folder is part of the table (per-batch
+    sub-folders included, read recursively rather than as partitions), so
+    exactly-once per-batch writes show up as appended rows.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'"
+    )
