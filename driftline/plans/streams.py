@@ -41,7 +41,7 @@ from driftline.sources.tables import table_path
 from driftline.storage import hadoop_fs, new_run_dir
 from driftline.streaming.batches import read_batches, run_until_offset, write_batch
 from driftline.streaming.receipts import FirstReceiptProcessor
-from driftline.streaming.windows import WindowCountProcessor
+from driftline.streaming.windows import LATE_SCHEMA, WindowCountProcessor
 
 WINDOW_TABLE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in WINDOW_ROW_COLUMNS])
 BULK_SCHEMA = T.StructType(
@@ -184,7 +184,10 @@ def windowed_counts_dropped(spark: SparkSession, run_dir: str) -> int:
 def late_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every keyed message the window job drops as late, from its late-row side table."""
     run = run_dir or new_run_dir(spark, "late_rows")
-    return _run_windows(spark, data_dir, run, late=True).late_rows(spark)
+    proc = _run_windows(spark, data_dir, run, late=True)
+    name = _table_name("late_rows", run)
+    register_folder_table(spark, name, LATE_SCHEMA, proc.late_dir)
+    return spark.table(name)
 
 
 def late_counts_per_window(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -273,14 +276,16 @@ def land_messages_by_topic(spark: SparkSession, data_dir: str, run_dir: str | No
 
 
 def read_topic_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The union of every per-topic table under ``root``."""
+    """The union of every per-topic table under ``root``, each registered in the catalog."""
     fs, path = hadoop_fs(spark, root)
     out = empty_frame(spark, TOPIC_ROW_SCHEMA)
     if fs.exists(path):
         for st in fs.listStatus(path):
             if st.isDirectory():
-                t = read_batches(spark, st.getPath().toString(), TOPIC_ROW_SCHEMA).select(*TOPIC_ROW_SCHEMA.fieldNames())
-                out = out.unionByName(t)
+                folder = st.getPath().toString()
+                name = _table_name(re.sub(r"[^A-Za-z0-9_]", "_", st.getPath().getName()), folder)
+                register_folder_table(spark, name, TOPIC_ROW_SCHEMA, folder)
+                out = out.unionByName(spark.table(name))
     return out
 
 
@@ -452,7 +457,10 @@ def contacts_file_stream(spark: SparkSession, data_dir: str, run_dir: str | None
 
     lines = _line_stream(spark, data_dir, "contact_lines")
     run_to_end(lines.writeStream.foreachBatch(load).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    return read_batches(spark, f"{run}/contacts", CONTACT_ROW_SCHEMA).select(*CONTACT_ROW_SCHEMA.fieldNames())
+    register_folder_table(spark, _table_name("quarantine", run), QUARANTINE_SCHEMA, f"{run}/quarantine")
+    contacts = _table_name("contacts", run)
+    register_folder_table(spark, contacts, CONTACT_ROW_SCHEMA, f"{run}/contacts")
+    return spark.table(contacts)
 
 
 def rate_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None, rows_per_second: int = 10_000, poll_seconds: float = 0.2) -> DataFrame:
