@@ -11,8 +11,8 @@ drains what has landed and stops; pass ``trigger`` to run continuously.
 
 from __future__ import annotations
 
-import hashlib
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftline.functions.literals import empty_frame
 from driftline.functions.text import is_utf8, message_text
-from driftline.functions.times import utc_text
+from driftline.functions.times import epoch_floor, utc_text
 from driftline.operators.contacts import classify_contacts
 from driftline.operators.routing import route_by_keyword
 from driftline.operators.windows import WINDOW_ROW_COLUMNS
-from driftline.sinks.tables import append_table, create_table_if_missing, register_folder_table
+from driftline.sinks.tables import append_table, create_table_if_missing, register_folder_table, run_table
 from driftline.sinks.topics import publish
 from driftline.sources.lines import read_line_stream
 from driftline.sources.messages import (
@@ -38,7 +38,7 @@ from driftline.sources.messages import (
 )
 from driftline.sources.sequences import paced_rate_stream
 from driftline.sources.tables import table_path
-from driftline.storage import hadoop_fs, new_run_dir
+from driftline.storage import new_run_dir
 from driftline.streaming.batches import read_batches, run_until_offset, write_batch
 from driftline.streaming.receipts import FirstReceiptProcessor
 from driftline.streaming.windows import LATE_SCHEMA, WindowCountProcessor
@@ -52,11 +52,6 @@ PLACEHOLDER = "PubSubTesting"
 FILES_PER_BATCH = 1000
 
 
-def _table_name(prefix: str, run: str) -> str:
-    """Catalog name of a run's table: the same for every restart of that run folder."""
-    return f"{prefix}_{hashlib.sha1(run.encode('utf-8')).hexdigest()[:12]}"
-
-
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()
@@ -107,22 +102,10 @@ def tap(messages: DataFrame, name: str = "tap") -> DataFrame:
     )
 
 
-def observed(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Sum a named observed metric over the query's recent progress reports."""
-    total: dict[str, int] = {}
-    for p in query.recentProgress:
-        m = (p.observedMetrics or {}).get(name)
-        if m is None:
-            continue
-        for k, v in m.asDict().items():
-            total[k] = total.get(k, 0) + (v or 0)
-    return total
-
-
 def land_messages(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land every delivered message, all topics, in a landing table through a counting tap."""
     run = run_dir or new_run_dir(spark, "land_messages")
-    table = _table_name("landing", run)
+    table = run_table("landing", run)
     create_table_if_missing(spark, table, WINDOW_TABLE_SCHEMA, f"{run}/landing")
     rows = landing_rows(tap(_messages_stream(spark, data_dir)))
     q = rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(table)
@@ -133,7 +116,7 @@ def land_messages(spark: SparkSession, data_dir: str, run_dir: str | None = None
 def bulk_append(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """One fixed-shape row per bulk-feed message, stamped with the processing time."""
     run = run_dir or new_run_dir(spark, "bulk_append")
-    table = _table_name("bulk", run)
+    table = run_table("bulk", run)
     create_table_if_missing(spark, table, BULK_SCHEMA, f"{run}/bulk")
     rows = stamp_bulk_rows(_messages_stream(spark, data_dir).where(F.col("topic") == BULK_TOPIC))
     run_to_end(rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(table))
@@ -149,18 +132,17 @@ def _window_processor(run: str, late: bool = False, dedup_horizon: int | None =
     )
 
 
-def _run_windows(spark: SparkSession, data_dir: str, run: str, late: bool = False, dedup_horizon: int | None = None) -> WindowCountProcessor:
+def _count_windows(stream: DataFrame, run: str, late: bool = False, dedup_horizon: int | None = None) -> WindowCountProcessor:
     proc = _window_processor(run, late, dedup_horizon)
-    stream = _keyed_stream(spark, data_dir).select("message_id", "key", "publish_time", "received_at")
-    q = stream.writeStream.foreachBatch(proc).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
-    run_to_end(q)
-    proc.flush(spark)
+    rows = stream.select("message_id", "key", "publish_time", "received_at")
+    run_to_end(rows.writeStream.foreachBatch(proc).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    proc.flush(stream.sparkSession)
     return proc
 
 
 def window_table(spark: SparkSession, run: str, folder: str) -> str:
     """The catalog table (declared window-row schema) over a run's window output folder."""
-    name = _table_name("windows", run)
+    name = run_table("windows", run)
     register_folder_table(spark, name, WINDOW_TABLE_SCHEMA, folder)
     return name
 
@@ -172,7 +154,7 @@ def windowed_counts(spark: SparkSession, data_dir: str, run_dir: str | None = No
     use; the result is that table read back.
     """
     run = run_dir or new_run_dir(spark, "windowed_counts")
-    proc = _run_windows(spark, data_dir, run)
+    proc = _count_windows(_keyed_stream(spark, data_dir), run)
     return spark.table(window_table(spark, run, proc.out_dir))
 
 
@@ -184,8 +166,8 @@ def windowed_counts_dropped(spark: SparkSession, run_dir: str) -> int:
 def late_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every keyed message the window job drops as late, from its late-row side table."""
     run = run_dir or new_run_dir(spark, "late_rows")
-    proc = _run_windows(spark, data_dir, run, late=True)
-    name = _table_name("late_rows", run)
+    proc = _count_windows(_keyed_stream(spark, data_dir), run, late=True)
+    name = run_table("late_rows", run)
     register_folder_table(spark, name, LATE_SCHEMA, proc.late_dir)
     return spark.table(name)
 
@@ -198,44 +180,41 @@ def late_counts_per_window(spark: SparkSession, data_dir: str, run_dir: str | No
 def windowed_counts_dedup(spark: SparkSession, data_dir: str, run_dir: str | None = None, horizon_seconds: int = 1800) -> DataFrame:
     """Window counts counting each message id once (first receipt) and dropping late rows."""
     run = run_dir or new_run_dir(spark, "windowed_counts_dedup")
-    proc = _run_windows(spark, data_dir, run, dedup_horizon=horizon_seconds)
+    proc = _count_windows(_keyed_stream(spark, data_dir), run, dedup_horizon=horizon_seconds)
     return proc.windows(spark).select("window_start", "window_end", "key", "n")
 
 
-def land_and_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """One read of the keyed topic feeding two sinks: landing rows and window counts.
+def _staged(rows: DataFrame, run: str, *partitions: str) -> DataFrame:
+    """Write the new rows of a stream once, and return the written rows as a stream for any number of branches.
 
-    Each micro-batch is persisted once and handed to both branches. Each
-    branch writes per-batch outputs and its own state, so either can be
-    re-run for a batch without touching the other.
+    A branch keeps a checkpoint of its own, so it can stop and restart alone.
+    It takes all that is staged as one batch: files staged together have no
+    order by arrival.
     """
-    run = run_dir or new_run_dir(spark, "land_and_count")
-    windows = _window_processor(f"{run}/count-branch")
-    landing_dir = f"{run}/landing-branch/rows"
+    written = rows.writeStream.format("parquet").option("path", f"{run}/staged").option("checkpointLocation", f"{run}/staged-checkpoint")
+    run_to_end(written.partitionBy(*partitions).trigger(availableNow=True).start())
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{run}/staged")
 
-    def both(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(landing_rows(batch), landing_dir, batch_id)
-            windows(batch.select("message_id", "key", "publish_time", "received_at"), batch_id)
-        finally:
-            batch.unpersist()
 
-    q = (
-        _keyed_stream(spark, data_dir)
-        .writeStream.foreachBatch(both)
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    windows.flush(spark)
+def _land(rows: DataFrame, table: str, schema: T.StructType, folder: str) -> StreamingQuery:
+    create_table_if_missing(rows.sparkSession, table, schema, f"{folder}/rows")
+    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).toTable(table)
+
+
+def land_and_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One read of the keyed topic feeding two sinks: a landing table and window counts."""
+    run = run_dir or new_run_dir(spark, "land_and_count")
+    keyed = _keyed_stream(spark, data_dir).select("message_id", "key", "publish_time", "received_at", "payload")
+    staged = _staged(keyed, run)
+    landing = _land(landing_rows(staged), run_table("landing", run), WINDOW_TABLE_SCHEMA, f"{run}/landing-branch")
+    windows = _count_windows(staged, f"{run}/count-branch")
+    run_to_end(landing)
     return spark.table(window_table(spark, run, windows.out_dir))
 
 
 def landed_rows(spark: SparkSession, run_dir: str) -> DataFrame:
     """The landing branch of a land_and_count run, read back."""
-    return read_batches(spark, f"{run_dir}/landing-branch/rows", WINDOW_TABLE_SCHEMA).select(*WINDOW_ROW_COLUMNS)
+    return spark.table(run_table("landing", run_dir))
 
 
 TOPIC_ROW_SCHEMA = T.StructType(
@@ -250,43 +229,27 @@ TOPIC_ROW_SCHEMA = T.StructType(
 
 def topic_folder(topic: str) -> str:
     """A folder name for a topic's table: letters, digits, dash and underscore kept."""
-    return "topic_" + re.sub(r"[^A-Za-z0-9_-]", lambda m: f"%{ord(m.group(0)):02X}", topic)
+    return re.sub(r"[^A-Za-z0-9_-]", lambda m: f"%{ord(m.group(0)):02X}", topic)
 
 
 def land_messages_by_topic(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Split one stream of all messages into one table per topic.
+    """Split one stream of all messages into one table per topic, and return the tables' union.
 
-    Topics are found per micro-batch (a handful of values); each topic's rows
-    go to that topic's own folder table, replaced on a re-run of the batch.
+    The messages are read once. Each topic then lands through a query of its
+    own, all at the same time. Messages without a topic share a table.
     """
     run = run_dir or new_run_dir(spark, "land_messages_by_topic")
-    root = f"{run}/topics"
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("topic", "message_id", "publish_time", message_text("payload").alias("text")).persist()
-        try:
-            for r in rows.select("topic").distinct().collect():
-                write_batch(rows.where(F.col("topic") == r["topic"]), f"{root}/{topic_folder(r['topic'])}", batch_id)
-        finally:
-            rows.unpersist()
-
-    q = _messages_stream(spark, data_dir).writeStream.foreachBatch(split).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
-    run_to_end(q)
-    return read_topic_tables(spark, root)
-
-
-def read_topic_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The union of every per-topic table under ``root``, each registered in the catalog."""
-    fs, path = hadoop_fs(spark, root)
-    out = empty_frame(spark, TOPIC_ROW_SCHEMA)
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            if st.isDirectory():
-                folder = st.getPath().toString()
-                name = _table_name(re.sub(r"[^A-Za-z0-9_]", "_", st.getPath().getName()), folder)
-                register_folder_table(spark, name, TOPIC_ROW_SCHEMA, folder)
-                out = out.unionByName(spark.table(name))
-    return out
+    rows = _messages_stream(spark, data_dir).select("topic", "message_id", "publish_time", message_text("payload").alias("text"))
+    staged = _staged(rows.withColumn("branch", F.concat(F.lit("topic-"), F.coalesce("topic", F.lit("")))), run, "branch")
+    branches = [r["branch"] for r in spark.read.schema(staged.schema).parquet(f"{run}/staged").select("branch").distinct().collect()]
+    tables, queries = [], []
+    for branch in branches:
+        folder = f"{run}/{topic_folder(branch)}"
+        tables.append(run_table("topic", folder))
+        queries.append(_land(staged.where(F.col("branch") == branch).drop("branch"), tables[-1], TOPIC_ROW_SCHEMA, folder))
+    for query in queries:
+        run_to_end(query)
+    return reduce(DataFrame.unionByName, [spark.table(t) for t in tables], empty_frame(spark, TOPIC_ROW_SCHEMA))
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -363,37 +326,26 @@ VOLUME_SCHEMA = T.StructType(
 )
 
 
-def topic_minute_volume(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_lateness: str = "4 hours") -> DataFrame:
+def topic_minute_volume(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running per-minute rows and payload bytes per topic, updated as the stream arrives.
 
-    Spark's stateful aggregation keeps the per-minute totals; the watermark
-    only bounds state, with ``max_lateness`` above the latest a row arrives,
-    so no row is dropped. Each micro-batch's updated totals are stored by
-    batch id; the table's current value is the latest update per minute and
-    topic.
+    Each micro-batch stores what it adds to every minute, however late its
+    rows are; the totals are summed on read.
     """
     run = run_dir or new_run_dir(spark, "topic_minute_volume")
-    agg = (
-        _messages_stream(spark, data_dir)
-        .withWatermark("publish_time", max_lateness)
-        .groupBy(F.window("publish_time", "1 minute").alias("w"), "topic")
-        .agg(
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(epoch_floor("publish_time", 60).alias("minute"), "topic").agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("bigint").alias("payload_bytes"),
         )
-        .select(F.col("w.start").alias("minute"), "topic", "rows", "payload_bytes")
-    )
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, f"{run}/updates", bid))
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+        write_batch(added, f"{run}/added", batch_id)
+
+    messages = _messages_stream(spark, data_dir).select("publish_time", "topic", "payload")
+    run_to_end(messages.writeStream.foreachBatch(add).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    return read_batches(spark, f"{run}/added", VOLUME_SCHEMA).groupBy("minute", "topic").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "payload_bytes")]
     )
-    run_to_end(q)
-    updates = spark.read.schema(VOLUME_SCHEMA.add("batch_id", T.LongType())).parquet(f"{run}/updates")
-    latest = updates.groupBy("minute", "topic").agg(F.max_by(F.struct("rows", "payload_bytes"), F.col("batch_id")).alias("_v"))
-    return latest.select("minute", "topic", "_v.rows", "_v.payload_bytes")
 
 
 def dedup_messages(spark: SparkSession, data_dir: str, run_dir: str | None = None, horizon_seconds: int = 1800) -> DataFrame:
@@ -457,8 +409,8 @@ def contacts_file_stream(spark: SparkSession, data_dir: str, run_dir: str | None
 
     lines = _line_stream(spark, data_dir, "contact_lines")
     run_to_end(lines.writeStream.foreachBatch(load).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    register_folder_table(spark, _table_name("quarantine", run), QUARANTINE_SCHEMA, f"{run}/quarantine")
-    contacts = _table_name("contacts", run)
+    register_folder_table(spark, run_table("quarantine", run), QUARANTINE_SCHEMA, f"{run}/quarantine")
+    contacts = run_table("contacts", run)
     register_folder_table(spark, contacts, CONTACT_ROW_SCHEMA, f"{run}/contacts")
     return spark.table(contacts)
 
@@ -494,25 +446,18 @@ def stamp_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     lines = spark.range(0, b).select(
         F.col("id").alias("value"), F.concat_ws(" ", F.col("id").cast("string"), utc_text(F.current_timestamp())).alias("line")
     )
-    table = _table_name("stamped", run)
+    table = run_table("stamped", run)
     append_table(lines, table, STAMP_SCHEMA, f"{run}/stamped")
     return spark.table(table)
 
 
-def message_replay(
-    spark: SparkSession, data_dir: str, topic_dir: str | None = None, day: str = "2025-06-04", replace: bool = False
-) -> DataFrame:
+def message_replay(spark: SparkSession, data_dir: str, topic_dir: str | None = None, day: str = "2025-06-04") -> DataFrame:
     """Republish one publish day of messages, once per message id, to a topic folder.
 
-    The day goes to its own ``day=`` folder, so replays never duplicate it.
-    If that folder already exists the job stops unless the caller asks for
-    ``replace=True``, which swaps in the new rows for the day. The folder
-    holds envelope rows a message stream can read.
+    The day goes to its own ``day=`` folder, which another replay of the day
+    replaces. The folder holds envelope rows a message stream can read.
     """
     out = topic_dir or new_run_dir(spark, "message_replay")
-    fs, day_path = hadoop_fs(spark, f"{out.rstrip('/')}/day={day}")
-    if fs.exists(day_path) and not replace:
-        raise FileExistsError(f"{out}/day={day} exists; pass replace=True to replace the day")
     start = F.to_timestamp(F.lit(f"{day}T00:00:00Z"))
     m = read_messages(spark, data_dir).where(
         (F.col("publish_time") >= start) & (F.col("publish_time") < start + F.expr("INTERVAL 1 DAY"))

@@ -9,6 +9,7 @@ read the very table it replaces.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ class TableMissingError(RuntimeError):
     """The target of a replace does not exist."""
 
 
+def run_table(prefix: str, run: str) -> str:
+    """Catalog name of a run's table: the same for every restart of that run folder."""
+    return f"{prefix}_{hashlib.sha1(run.encode('utf-8')).hexdigest()[:12]}"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -48,25 +54,52 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise TableMissingError(name)
 
 
-def replace_table(df: DataFrame, name: str, versions_root: str | None = None) -> str:
-    """Atomically replace a table's contents; fails if the table does not exist.
+def write_version(df: DataFrame, name: str) -> str:
+    """Write the next contents of an existing table to a new folder; readers still see the old ones.
 
-    The rows are cast to the table's declared schema, written to a new
-    version folder, and only then does the table switch to it. Returns the
-    new location. Old version folders are left for the owner to expire.
+    The rows are cast to the table's declared schema. Returns the folder for
+    ``switch_tables``. Old version folders are left for the owner to expire.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         raise TableMissingError(f"table {name} does not exist")
-    schema = spark.table(name).schema
-    root = versions_root or table_location(spark, name).rstrip("/") + "-versions"
+    root = table_location(spark, name).rstrip("/") + "-versions"
     target = f"{root}/v-{uuid.uuid4().hex[:16]}"
-    conform(df, schema).write.mode("errorifexists").parquet(target)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-    spark.sql(f"REFRESH TABLE {name}")
+    conform(df, spark.table(name).schema).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def switch_tables(spark: SparkSession, versions: dict[str, str]) -> None:
+    """Point each table at its new folder; if one cannot switch, those before it switch back."""
+    before: dict[str, str] = {}
+    try:
+        for name, target in versions.items():
+            old = table_location(spark, name)
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+            before[name] = old
+            spark.sql(f"REFRESH TABLE {name}")
+    except Exception:
+        for name, old in before.items():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{old}'")
+            spark.sql(f"REFRESH TABLE {name}")
+        raise
+
+
+def replace_table(df: DataFrame, name: str) -> str:
+    """Atomically replace a table's contents; fails if the table does not exist. Returns the new location."""
+    target = write_version(df, name)
+    switch_tables(df.sparkSession, {name: target})
     return target
 
 
+def save_side_table(df: DataFrame, prefix: str, run: str, schema: T.StructType) -> str:
+    """Store a run's side output as a catalog table; another attempt of the run replaces it. Returns its name."""
+    name = run_table(prefix, run)
+    create_table_if_missing(df.sparkSession, name, schema, f"{run}/{prefix}")
+    replace_table(df, name)
+    return name
+
+
 def fan_out(df: DataFrame, branches) -> None:
     """Feed one input to several independent writes, computing it once.
 
@@ -95,3 +128,5 @@ def register_folder_table(spark: SparkSession, name: str, schema: T.StructType,
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'"
     )
+    # A session remembers the files of a table that it has read before.
+    spark.sql(f"REFRESH TABLE {name}")

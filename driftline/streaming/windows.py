@@ -20,8 +20,8 @@ batch id (see ``driftline.streaming.batches``):
   back only for the batches within ``dedup_horizon`` (``streaming.seen``).
 
 All row-level work (join to the watermark, filters, counts, anti-join) runs
-as distributed DataFrame operations; the driver only handles one row per
-arrival minute of the batch.
+as distributed DataFrame operations; the driver only handles the watermark
+state, one row per batch.
 """
 
 from __future__ import annotations
@@ -35,12 +35,12 @@ from pyspark.sql import types as T
 
 from driftline.functions.literals import empty_frame, literal_rows
 from driftline.operators.windows import format_window_row
-from driftline.streaming.batches import latest_batch_before, read_batch, read_batches, write_batch
+from driftline.streaming.batches import batch_exists, latest_batch_before, read_batch, read_batches, write_batch
 from driftline.streaming.seen import SeenIds
 
 MICROS = 1_000_000
-# Largest per-batch minute table joined by broadcast; beyond it a shuffle join is used.
-BROADCAST_MINUTES_LIMIT = 1_000_000
+# Where the windows still open at the end of the input are kept, beside the batches' windows.
+END = "end"
 
 WM_SCHEMA = T.StructType(
     [
@@ -50,6 +50,14 @@ WM_SCHEMA = T.StructType(
         T.StructField("max_received", T.LongType()),
     ]
 )
+MINUTE_SCHEMA = T.StructType(
+    [
+        T.StructField("_min", T.LongType()),
+        T.StructField("_mt", T.LongType()),
+        T.StructField("_mr", T.LongType()),
+        T.StructField("_in", T.BooleanType()),
+    ]
+)
 OPEN_SCHEMA = T.StructType(
     [T.StructField("window_start", T.LongType()), T.StructField("key", T.StringType()), T.StructField("n", T.LongType())]
 )
@@ -109,39 +117,6 @@ class Watermark:
     max_received: int | None = None
 
 
-def _mx(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
-
-
-def advance(state: Watermark, minute_max: dict[int, int], max_received: int | None, delay_us: int) -> tuple[dict[int, int | None], Watermark]:
-    """Watermark for each arrival minute of a batch, and the state after it.
-
-    ``minute_max`` maps each arrival minute in the batch to its max event time.
-    Minutes are expected at or after ``state.last_minute`` (arrival order).
-    """
-    merged = dict(minute_max)
-    prefix = state.before_max
-    if state.last_minute is not None:
-        merged[state.last_minute] = _mx(merged.get(state.last_minute), state.at_max)
-    marks: dict[int, int | None] = {}
-    running = prefix
-    for m in sorted(merged):
-        if m in minute_max:
-            marks[m] = None if running is None else running - delay_us
-        running = _mx(running, merged[m])
-    last = max(merged) if merged else state.last_minute
-    before = prefix
-    for m, v in merged.items():
-        if last is not None and m < last:
-            before = _mx(before, v)
-    new = Watermark(last, before, merged.get(last) if last is not None else state.at_max, _mx(state.max_received, max_received))
-    return marks, new
-
-
 class WindowCountProcessor:
     """``foreachBatch`` function counting keyed rows per window with exact late-row rules.
 
@@ -198,6 +173,9 @@ class WindowCountProcessor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state, prev = self._load_watermark(spark, batch_id)
+        if batch_exists(spark, self.out_dir, END):
+            # An earlier run took its last windows for finished, but more rows have come.
+            write_batch(empty_frame(spark, WINDOW_OUT_SCHEMA), self.out_dir, END)
         rows = batch.select(
             "message_id",
             "key",
@@ -220,39 +198,30 @@ class WindowCountProcessor:
             rows.unpersist()
 
     def _process(self, spark, rows, batch_id, state, prev, duplicates) -> None:
-        # Arrival-minute maxima: a pruned two-column aggregate, one row per minute.
-        mins = rows.groupBy("_min").agg(F.max("_t").alias("_mt"), F.max("_r").alias("_mr")).persist()
+        minutes = self._minutes(spark, rows, state).persist()
         try:
-            minute_rows = mins.collect()
-            minute_max = {r["_min"]: r["_mt"] for r in minute_rows}
-            max_received = max((r["_mr"] for r in minute_rows), default=None)
-            _, new_state = advance(state, minute_max, max_received, self.delay_us)
-            marks_df = self._marks(spark, mins, state)
-            if len(minute_rows) <= BROADCAST_MINUTES_LIMIT:
-                marks_df = F.broadcast(marks_df)
-            self._judge(spark, rows, marks_df, batch_id, prev, new_state, duplicates)
+            last = minutes.agg(F.max(F.struct("_min", "_before", "_mt")).alias("at"), F.max("_mr").alias("received")).first()
+            new_state = Watermark(*last["at"], last["received"]) if last["at"] else state
+            marks = minutes.where("_in").select("_min", (F.col("_before") - F.lit(self.delay_us)).alias("_wm"))
+            self._judge(spark, rows, marks, batch_id, prev, new_state, duplicates)
         finally:
-            mins.unpersist()
+            minutes.unpersist()
 
-    def _marks(self, spark: SparkSession, mins: DataFrame, state: Watermark) -> DataFrame:
-        """Watermark of each arrival minute of the batch, computed over the per-minute table.
+    def _minutes(self, spark: SparkSession, rows: DataFrame, state: Watermark) -> DataFrame:
+        """One row per arrival minute, with the largest event time in it and before it.
 
-        The table has one row per arrival minute (bounded by the batch's time
-        span, not its rows), so the running maximum over it is cheap. The
-        state carried from earlier batches enters as literals.
+        The table is bounded by the batch's time span, not its rows, so the
+        running maximum over it is cheap. The last minute of earlier batches
+        takes part, marked as not being in this batch.
         """
-        m = mins.select("_min", "_mt", F.lit(True).alias("_in"))
+        m = rows.groupBy("_min").agg(F.max("_t").alias("_mt"), F.max("_r").alias("_mr")).withColumn("_in", F.lit(True))
         if state.last_minute is not None:
-            carried = spark.range(1).select(
-                F.lit(state.last_minute).cast("bigint").alias("_min"),
-                F.lit(state.at_max).cast("bigint").alias("_mt"),
-                F.lit(False).alias("_in"),
-            )
-            m = m.unionByName(carried).groupBy("_min").agg(F.max("_mt").alias("_mt"), F.max("_in").alias("_in"))
-        earlier = F.max("_mt").over(Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1))
+            carried = literal_rows(spark, [(state.last_minute, state.at_max, state.max_received, False)], MINUTE_SCHEMA)
+            m = m.unionByName(carried).groupBy("_min").agg(*[F.max(c).alias(c) for c in ("_mt", "_mr", "_in")])
+        before = F.max("_mt").over(Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1))
         if state.before_max is not None:
-            earlier = F.greatest(earlier, F.lit(state.before_max))
-        return m.withColumn("_wm", earlier - F.lit(self.delay_us)).where("_in").select("_min", "_wm")
+            before = F.greatest(before, F.lit(state.before_max))
+        return m.withColumn("_before", before)
 
     def _judge(self, spark, rows, marks_df, batch_id, prev, new_state, duplicates) -> None:
         judged = (
@@ -347,12 +316,16 @@ class WindowCountProcessor:
 
     # -- end of a finite input --------------------------------------------
     def flush(self, spark: SparkSession) -> None:
-        """Emit every open window after the last batch (end of a finite replay). Idempotent."""
+        """Emit every open window after the last batch (end of a finite replay).
+
+        The windows stay open in the state, and the next batch takes them back,
+        so a restart with more input continues their counts.
+        """
         last = latest_batch_before(spark, self._folder("open"), 1 << 62)
         if last is None:
             return
         open_windows = read_batch(spark, self._folder("open"), last, OPEN_SCHEMA)
-        write_batch(self._format(open_windows), self.out_dir, f"end-{last}")
+        write_batch(self._format(open_windows), self.out_dir, END)
 
     # -- reading results ---------------------------------------------------
     def windows(self, spark: SparkSession) -> DataFrame:

@@ -276,9 +276,7 @@ def test_sequences_and_replay(spark, tables, msgs, scratch):
     exp = [(i, r["publish_time"], r["payload"], r["attributes"]) for i, r in first.items()]
     out = os.path.join(scratch, "topic")
     assert_same(S.message_replay(spark, tables, topic_dir=out), exp)
-    with pytest.raises(FileExistsError):
-        S.message_replay(spark, tables, topic_dir=out)
-    assert_same(S.message_replay(spark, tables, topic_dir=out, replace=True), exp)
+    assert_same(S.message_replay(spark, tables, topic_dir=out), exp)
 
 
 def test_rate_sequence(spark, tables, msgs, scratch):
@@ -310,9 +308,9 @@ def test_landing_restarts_without_loss_or_repeats(spark, sf01, scratch):
         shutil.copy(p, os.path.join(folder, f"later-{i}.parquet"))
     stream = S.read_message_stream(spark, folder, max_files_per_trigger=1)
     rows = S.landing_rows(stream)
-    q = rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(S._table_name("landing", run))
+    q = rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).toTable(S.run_table("landing", run))
     q.awaitTermination()
-    total = spark.table(S._table_name("landing", run)).count()
+    total = spark.table(S.run_table("landing", run)).count()
     assert first == pq.read_metadata(paths[0]).num_rows
     assert total == sum(pq.read_metadata(p).num_rows for p in paths)
 
