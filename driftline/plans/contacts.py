@@ -8,6 +8,8 @@ readable as they were.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,15 @@ from driftline.operators.contacts import (
     split_contact_fields,
 )
 from driftline.operators.enrich import enrich_from_replies, reply_outcome
-from driftline.sinks.tables import append_table, fan_out, replace_table
+from driftline.sinks.tables import (
+    TableMissingError,
+    create_table_if_missing,
+    fan_out,
+    replace_table,
+    save_side_table,
+    switch_tables,
+    write_version,
+)
 from driftline.sources.tables import read_table
 from driftline.storage import new_run_dir
 
@@ -70,9 +80,12 @@ def split_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("file_name", "line_no", "n_fields", "name", "email", "count_text")
 
 
-def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _reject_malformed(contact_lines(spark, data_dir))
-    return r.select("file_name", "line_no", "status", "reason", "name", "email", "count")
+def reject_malformed(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every contact line as good or rejected; the run's rejects table holds the rejected ones with their reasons."""
+    lines = contact_lines(spark, data_dir)
+    rejects = rejected_rows(classify_contacts(lines)).select(*REJECTS_SCHEMA.fieldNames())
+    save_side_table(rejects, "rejects", run_dir or new_run_dir(spark, "reject_malformed"), REJECTS_SCHEMA)
+    return _reject_malformed(lines).select("file_name", "line_no", "status", "reason", "name", "email", "count")
 
 
 def contacts_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +183,10 @@ def cells_changed_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_cells(read_table(spark, data_dir, "cell_versions"), new)
 
 
+def _merged_store(lines: DataFrame, store_table: str, value: bytes, version: int) -> DataFrame:
+    return merge_cells(lines.sparkSession.table(store_table), _to_cells(lines, value, version)).select(*CELL_COLUMNS)
+
+
 def upsert_cells(lines: DataFrame, store_table: str, value: bytes = RUN_VALUE, version: int = RUN_VERSION) -> str:
     """Merge one cell per non-empty line into the cell store table and publish it atomically.
 
@@ -177,9 +194,7 @@ def upsert_cells(lines: DataFrame, store_table: str, value: bytes = RUN_VALUE, v
     it, so the merge may read the table it replaces and a failure keeps the
     old store. Re-running with the same value and version changes nothing.
     """
-    spark = lines.sparkSession
-    merged = merge_cells(spark.table(store_table), _to_cells(lines, value, version))
-    return replace_table(merged.select(*CELL_COLUMNS), store_table)
+    return replace_table(_merged_store(lines, store_table, value, version), store_table)
 
 
 def replace_contacts(lines: DataFrame, table: str) -> str:
@@ -192,12 +207,13 @@ def load_two_stores(lines: DataFrame, contacts_table: str, cell_table: str) -> N
     """Strict load: validate every line, then replace contacts and upsert cells.
 
     Any line with too many fields, an invalid count or no text fails the job
-    before either store is touched; the error names one such line.
+    before either store is touched; the error names one such line. Both new
+    versions are written before either table switches to its own.
     """
     spark = lines.sparkSession
     for t in (contacts_table, cell_table):
         if not spark.catalog.tableExists(t):
-            raise LoadRejectedError(f"table {t} does not exist")
+            raise TableMissingError(f"table {t} does not exist")
     classified = classify_contacts(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = first_bad_line(classified).select("file_name", "line_no", "line", "reason").collect()
@@ -205,8 +221,9 @@ def load_two_stores(lines: DataFrame, contacts_table: str, cell_table: str) -> N
             b = bad[0]
             why = b["reason"] or "empty_line"
             raise LoadRejectedError(f"bad line {b['file_name']}:{b['line_no']} ({why}): {b['line']!r}")
-        replace_table(classified.select("name", "email", "count"), contacts_table)
-        upsert_cells(classified, cell_table)
+        contacts = write_version(classified.select("name", "email", "count"), contacts_table)
+        cells = write_version(_merged_store(classified, cell_table, RUN_VALUE, RUN_VERSION), cell_table)
+        switch_tables(spark, {contacts_table: contacts, cell_table: cells})
     finally:
         classified.unpersist()
 
@@ -216,16 +233,26 @@ def enrich_and_load(lines: DataFrame, replies: DataFrame, enriched_table: str, c
 
     One read of the lines feeds three writes (rejects, enriched table,
     cells), so it is persisted for their duration. Rejected lines are never
-    looked up; every non-empty raw line, rejected or not, gets its cell.
+    looked up; every non-empty raw line, rejected or not, gets its cell. The
+    tables switch to their new contents only after all three are written, and
+    the rejects are those of this load, so a retry repeats none.
     """
+    spark = lines.sparkSession
+    create_table_if_missing(spark, rejects_table, REJECTS_SCHEMA, rejects_location)
+    versions: dict[str, str] = {}
+
+    def save(table: str, rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], None]:
+        return lambda c: versions.update({table: write_version(rows(c), table)})
+
     fan_out(
         classify_contacts(lines),
         [
-            lambda c: append_table(rejected_rows(c).select("file_name", "line_no", "line", "reason"), rejects_table, REJECTS_SCHEMA, rejects_location),
-            lambda c: replace_table(enrich_from_replies(good_rows(c), replies).select("UUID", "name", "email", "count"), enriched_table),
-            lambda c: upsert_cells(c, cell_table),
+            save(rejects_table, lambda c: rejected_rows(c)),
+            save(enriched_table, lambda c: enrich_from_replies(good_rows(c), replies)),
+            save(cell_table, lambda c: _merged_store(c, cell_table, RUN_VALUE, RUN_VERSION)),
         ],
     )
+    switch_tables(spark, versions)
 
 
 # Reference SQL (DuckDB dialect) over views of the input tables, used to check the jobs above.

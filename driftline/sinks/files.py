@@ -29,12 +29,12 @@ def _part_files(fs, folder_path):
 def _move_into_place(spark, fs, src, target: str, overwrite: bool) -> None:
     jvm = spark._jvm
     dst = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dst):
-        if not overwrite:
-            raise FileExistsError(target)
-        fs.delete(dst, False)
-    if not fs.rename(src, dst):
-        raise OSError(f"rename to {target} failed")
+    if fs.exists(dst) and not overwrite:
+        raise FileExistsError(target)
+    # Replaces an earlier run's file in one step, so readers always find one.
+    how = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    how[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(src, fs.makeQualified(dst), how)
     # A checksumming file system moves the part file's checksum sidecar along;
     # it was written by this run, so drop it to leave exactly the named file.
     sidecar = jvm.org.apache.hadoop.fs.Path(dst.getParent(), f".{dst.getName()}.crc")
