@@ -8,13 +8,16 @@ the requested count and never passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.functions.text import first_field_key, message_text
 from driftline.functions.times import parse_utc_millis_text
 from driftline.operators.generate import KNOWN_KINDS, FieldSpec, generate_json, spec_rows, uniform
+from driftline.sinks.tables import save_side_table
 from driftline.sources.messages import ENVELOPE_SCHEMA, KEYED_TOPIC, PLAY_TOPIC, read_message_stream, read_messages
 from driftline.sources.tables import read_table
 from driftline.storage import new_run_dir
@@ -192,79 +195,95 @@ def generator_roundtrip(spark: SparkSession, data_dir: str, run_dir: str | None
 
 
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-UUID_SHAPE = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+EVENT_CHECK_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("payload", T.BinaryType()),
+        T.StructField("invalid_fields", T.ArrayType(T.StringType())),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 
-def _field_problem(v, f: FieldSpec):
+def _fits(event: Column, schema_name: Column, f: FieldSpec) -> Column:
+    """Whether an event's value at the path of ``f`` is absent, null or as ``f`` describes it."""
     path = "$." + f.field_path
-    node = F.variant_get(v, path, "variant")
-    typ = F.schema_of_variant(node)
-    num = F.try_variant_get(v, path, "double")
-    text = F.try_variant_get(v, path, "string")
-    is_int = typ.isin(*_INT_TYPES) | typ.rlike(r"\ADECIMAL\([0-9]+,0\)\z")
-    is_num = is_int | typ.startswith("DECIMAL") | typ.isin("DOUBLE", "FLOAT")
+    kind = F.schema_of_variant(F.variant_get(event, path, "variant"))
+    text = F.try_variant_get(event, path, "string")
+    if f.field_path == "schema":
+        # Events may name their schema in the message attributes instead.
+        text = F.when(kind.isNull(), schema_name).otherwise(text)
+        kind = F.when(kind.isNull() & schema_name.isNotNull(), F.lit("STRING")).otherwise(kind)
+    is_text, number = kind == "STRING", F.try_variant_get(event, path, "decimal(38,10)")
+    whole = kind.isin(*_INT_TYPES) | kind.rlike(r"\ADECIMAL\([0-9]+,0\)\z")
     if f.kind == "constant":
-        bad = (typ != "STRING") | (text != F.lit(f.constant))
+        ok = is_text & (text == F.lit(f.constant))
     elif f.kind == "uuid":
-        bad = (typ != "STRING") | ~text.rlike(UUID_SHAPE)
+        ok = is_text & F.replace(text, F.lit("-"), F.lit("")).rlike(r"\A[0-9A-Fa-f]{32}\z")
     elif f.kind == "sequence":
-        bad = ~is_int | (num < F.lit(float(f.int_lo)))
+        ok = whole & (number >= F.lit(f.int_lo))
     elif f.kind == "int_range":
-        bad = ~is_int | (num < F.lit(float(f.int_lo))) | (num > F.lit(float(f.int_hi)))
+        # Identifiers such as pl-00042 carry their number at the end.
+        value = F.when(is_text, F.regexp_extract(text, r"([0-9]+)\z", 1).try_cast("decimal(38,0)")).when(whole, number)
+        ok = value.between(F.lit(f.int_lo), F.lit(f.int_hi))
     elif f.kind == "decimal_range":
-        bad = ~is_num | (num < F.lit(f.dec_lo)) | (num >= F.lit(f.dec_hi))
+        value = F.try_variant_get(event, path, "double")
+        ok = (whole | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & (value >= F.lit(f.dec_lo)) & (value < F.lit(f.dec_hi))
     elif f.kind == "choice":
-        bad = (typ != "STRING") | ~text.isin(*f.choices)
+        ok = is_text & text.isin(*(f.choices or []))
     elif f.kind == "boolean":
-        bad = typ != "BOOLEAN"
+        ok = kind == "BOOLEAN"
     elif f.kind == "timestamp_range":
-        ts = parse_utc_millis_text(text)
-        lo, hi = F.timestamp_micros(F.lit(f.ts_lo)), F.timestamp_micros(F.lit(f.ts_hi))
-        bad = (typ != "STRING") | ts.isNull() | (ts < lo) | (ts >= hi)
-    elif f.kind == "array":
-        arr = F.try_variant_get(v, path, "array<string>")
-        elems_ok = F.forall(arr, lambda x: x.isin(*f.choices))
-        bad = ~typ.startswith("ARRAY") | arr.isNull() | (F.size(arr) < f.int_lo) | (F.size(arr) > f.int_hi) | ~elems_ok
+        at = F.unix_micros(parse_utc_millis_text(text))
+        ok = is_text & (at >= F.lit(f.ts_lo)) & (at < F.lit(f.ts_hi))
     elif f.kind == "struct":
-        bad = ~typ.startswith("OBJECT")
+        ok = kind.startswith("OBJECT")
+    elif f.kind == "array":
+        items = F.try_variant_get(event, path, "array<string>")
+        ok = kind.startswith("ARRAY") & F.size(items).between(F.lit(f.int_lo), F.lit(f.int_hi)) & F.forall(items, lambda x: x.isin(*(f.choices or [])))
     else:
-        bad = F.lit(True)
-    absent = typ.isNull() | (typ == "VOID")
-    required = f.null_share <= 0
-    return (
-        F.when(absent & F.lit(required), F.lit(f"missing:{f.field_path}"))
-        .when(~absent & F.coalesce(bad, F.lit(True)), F.lit(f"invalid:{f.field_path}"))
-    )
+        ok = F.lit(True)
+    return kind.isNull() | (kind == "VOID") | F.coalesce(ok, F.lit(False))
 
 
 def play_event_validation(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Check each game event against the template its ``template`` attribute names.
+    """Check each game event against the template that its ``template`` attribute names.
 
-    One row per play-topic message with ``template_id`` and the first
-    ``problem`` (invalid_json, unknown_template, missing:<field> or
-    invalid:<field>), null when valid. Invalid rows are also written to a
-    quarantine folder.
+    One row per event, with the paths of all fields that fit no row of the
+    template, and a reason: bad_json, no_template, invalid_field, or null for
+    a valid event. The run's quarantine table holds the events with a reason.
     """
-    run = run_dir or new_run_dir(spark, "play_event_validation")
-    specs = spec_rows(templates(spark, data_dir)).collect()
-    by_template: dict[int, list[FieldSpec]] = {}
-    for r in specs:
-        by_template.setdefault(int(r["template_id"]), []).append(FieldSpec.from_row(r))
+    by_path: dict[tuple[int, str], list[FieldSpec]] = {}
+    for r in spec_rows(templates(spark, data_dir)).collect():
+        by_path.setdefault((int(r["template_id"]), r["field_path"]), []).append(FieldSpec.from_row(r))
     m = read_messages(spark, data_dir).where(F.col("topic") == PLAY_TOPIC)
-    v = F.try_parse_json(message_text("payload"))
-    tid = F.col("attributes").getItem("template").try_cast("bigint")
-    rows = m.select("message_id", "received_at", tid.alias("template_id"), v.alias("_v"))
-    problem = F.when(F.col("_v").isNull() | ~F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)), F.lit("invalid_json"))
-    known = list(by_template)
-    problem = problem.when(F.col("template_id").isNull() | ~F.col("template_id").isin(*known), F.lit("unknown_template"))
-    for t, fields in sorted(by_template.items()):
-        checks = [_field_problem(F.col("_v"), f) for f in fields if f.kind in KNOWN_KINDS]
-        if checks:
-            problem = problem.when(F.col("template_id") == t, F.coalesce(*checks))
-    out = rows.select("message_id", "received_at", "template_id", problem.alias("problem"))
-    out = out.withColumn("valid", F.col("problem").isNull())
-    write_batch(out.where(~F.col("valid")), f"{run}/quarantine", 0)
-    return out
+    events = m.select(
+        "message_id",
+        "received_at",
+        "payload",
+        F.when(F.col("attributes.template").rlike(r"\A[0-9]+\z"), F.col("attributes.template").try_cast("bigint")).alias("template_id"),
+        F.col("attributes.schema").alias("schema_name"),
+        F.try_parse_json(message_text("payload")).alias("event"),
+    )
+    misfits = F.lit(None).cast("array<string>")
+    for template in sorted({t for t, _ in by_path}):
+        found = []
+        for path in sorted(p for t, p in by_path if t == template):
+            fits = [_fits(F.col("event"), F.col("schema_name"), f) for f in by_path[template, path]]
+            found.append(F.when(~reduce(Column.__or__, fits), F.lit(path)))
+        misfits = F.when(F.col("template_id") == template, F.array_compact(F.array(*found))).otherwise(misfits)
+    is_object = F.coalesce(F.schema_of_variant("event").startswith("OBJECT"), F.lit(False))
+    checked = events.withColumn("misfits", F.when(is_object, misfits)).select(
+        "message_id",
+        "received_at",
+        "payload",
+        F.coalesce("misfits", F.array().cast("array<string>")).alias("invalid_fields"),
+        F.when(~is_object, "bad_json").when(F.col("misfits").isNull(), "no_template").when(F.size("misfits") > 0, "invalid_field").alias("reason"),
+    )
+    run = run_dir or new_run_dir(spark, "play_event_validation")
+    save_side_table(checked.where(F.col("reason").isNotNull()), "quarantine", run, EVENT_CHECK_SCHEMA)
+    return checked.select("message_id", "received_at", "invalid_fields", "reason")
 
 
 # Reference SQL (DuckDB dialect) over a view of event_templates, used to check template_check.
