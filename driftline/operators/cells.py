@@ -7,7 +7,7 @@ value in unsigned byte order (Spark orders binary values unsigned).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -26,7 +26,7 @@ def to_cells(
 
     ``value`` and ``version`` are the run marker and write time, given by the
     caller so that a run is repeatable. Empty lines are not valid row keys and
-    give no cell; use ``empty_key_lines`` to report them.
+    give no cell.
     """
     return df.where(F.col(line_col) != "").select(
         F.encode(F.col(line_col), "UTF-8").alias("row_key"),
@@ -37,10 +37,6 @@ def to_cells(
     )
 
 
-def empty_key_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
-    return df.where(F.col(line_col) == "")
-
-
 def current_cells(cells: DataFrame, with_versions: bool = False) -> DataFrame:
     """The current value and version of every cell (partial aggregation per key)."""
     aggs = [F.max(F.struct("version", "value")).alias("_top")]
@@ -53,6 +49,16 @@ def current_cells(cells: DataFrame, with_versions: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
+def version_history(cells: DataFrame, limit: int = 3) -> DataFrame:
+    """Every version of each cell, newest first by ``rank``, and whether a limit of ``limit`` versions retains it.
+
+    Rows with one version number are one version, with the largest of their values.
+    """
+    versions = cells.groupBy(*CELL_KEY, "version").agg(F.max("value").alias("value"))
+    rank = F.row_number().over(Window.partitionBy(*CELL_KEY).orderBy(F.desc("version")))
+    return versions.withColumn("rank", rank).withColumn("retained", F.col("rank") <= max(limit, 1))
+
+
 def merge_cells(store: DataFrame, new_cells: DataFrame) -> DataFrame:
     """Upsert: the union of store and new cells collapsed to one current row per cell.
 

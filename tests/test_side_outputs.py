@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from driftline.plans import contacts as C
 from driftline.plans import messages as M
+from driftline.plans import stores as T
 from driftline.plans import text as X
 from driftline.sinks.tables import TableMissingError, create_table_if_missing, run_table
+from tests import brute as B
+from tests.compare import assert_same
 
 
 @pytest.fixture()
@@ -70,3 +73,12 @@ def test_report_lines_that_look_like_headers(spark, tmp_path):
     assert sorted((r["label"], r["text"]) for r in report if r["is_header"]) == [("Unknown", ">>>>>Unknown<<<<< :"), ("retry", ">>>>>retry<<<<< :")]
     body = sorted((r["label"], r["text"]) for r in report if not r["is_header"])
     assert body == sorted([*(("Unknown", x) for x in lines[:3]), *(("retry", x) for x in lines[3:])])
+
+
+def test_cell_history(spark, tables):
+    versions = {}
+    for r in B.rows(tables, "cell_versions"):
+        cell = versions.setdefault((r["row_key"], r["family"], r["qualifier"]), {})
+        cell[r["version"]] = max(cell.get(r["version"], b""), r["value"])
+    expected = [(*key, v, cell[v], n, n <= 3) for key, cell in versions.items() for n, v in enumerate(sorted(cell, reverse=True), 1)]
+    assert_same(T.cells_history(spark, tables), expected)
