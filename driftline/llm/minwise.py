@@ -19,9 +19,9 @@ from driftline.llm.components import joined_labels, smallest_reachable
 PLACES = 48
 # Sets in a node that are compared one by one; larger nodes branch again.
 LEAF = 250
-# Further branchings; what still sits in a large node then agrees at so many places that it is
-# taken for one group of candidates, without comparisons.
-DEEPEST = 8
+# Further rounds of two branchings each; what still sits in a large node then agrees at so many
+# places that it is taken for one group of candidates, without comparisons.
+DEEPEST = 4
 # Share of equal places from which two sets are checked exactly: 4 standard deviations below 0.8.
 LIKELY = 0.57
 # Elements of a candidate group that one task holds; larger groups are checked block against block.
@@ -98,23 +98,23 @@ def candidate_groups(signed: DataFrame, nodes: DataFrame, share: float) -> DataF
 
     `signed` has a distinct id and a signature per set; `nodes` puts ids into first nodes.
     """
-    found = []
+    leaves, groups = [], []
     for depth in range(DEEPEST + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
         sizes = sizes.filter("n > 1").checkpoint()
-        pairs = sizes.filter("n = 2").select("node", F.explode(F.array("low", "high")).alias("id"))
-        small = nodes.select("node", "id").join(sizes.filter(f"n between 3 and {LEAF}").select("node"), "node")
-        leaves = pairs.union(small).join(signed, "id").select("node", "id", "signature")
-        found.append(leaves.repartition("node").sortWithinPartitions("node").mapInPandas(_likely_pairs, "u long, v long"))
+        leaves.append(sizes.filter("n = 2").select("node", F.explode(F.array("low", "high")).alias("id")))
+        leaves.append(nodes.select("node", "id").join(sizes.filter(f"n between 3 and {LEAF}").select("node"), "node"))
         large = sizes.filter(f"n > {LEAF}").select("node", "low")
         if large.isEmpty():
             break
         rest = nodes.join(large, "node")
         if depth == DEEPEST:
-            found.append(rest.select("id", "low"))
+            groups.append(rest.select("id", "low"))
         else:
-            nodes = branch(rest.select("node", "id", "signature"), share).checkpoint()
-    links = smallest_reachable(reduce(DataFrame.union, found))
+            nodes = branch(branch(rest.select("node", "id", "signature"), share), share).checkpoint()
+    leaf_rows = reduce(DataFrame.union, leaves).join(signed, "id").select("node", "id", "signature")
+    pairs = leaf_rows.repartition("node").sortWithinPartitions("node").mapInPandas(_likely_pairs, "u long, v long")
+    links = smallest_reachable(reduce(DataFrame.union, groups, pairs))
     return links.union(links.select("component", "component").distinct())
 
 
