@@ -98,21 +98,24 @@ def candidate_groups(signed: DataFrame, nodes: DataFrame, share: float) -> DataF
 
     `signed` has a distinct id and a signature per set; `nodes` puts ids into first nodes.
     """
-    leaves, groups = [], []
+    leaves, groups, members = [], [], signed
     for depth in range(DEEPEST + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
-        sizes = sizes.filter("n > 1").checkpoint()
-        leaves.append(sizes.filter("n = 2").select("node", F.explode(F.array("low", "high")).alias("id")))
-        leaves.append(nodes.select("node", "id").join(sizes.filter(f"n between 3 and {LEAF}").select("node"), "node"))
-        large = sizes.filter(f"n > {LEAF}").select("node", "low")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
+        shared = nodes.select("node", "id").join(sizes.hint("shuffle_hash"), "node").checkpoint()
+        small = shared.filter(F.col("n") <= LEAF).groupBy("node")
+        leaves.append(small.agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids"))
+        large = shared.filter(F.col("n") > LEAF).select("node", "id")
         if large.isEmpty():
             break
-        rest = nodes.join(large, "node")
         if depth == DEEPEST:
-            groups.append(rest.select("id", "low"))
+            first = large.groupBy("node").agg(F.min("id").alias("low"))
+            groups.append(large.join(first, "node").select("id", "low"))
         else:
-            nodes = branch(branch(rest.select("node", "id", "signature"), share), share).checkpoint()
-    leaf_rows = reduce(DataFrame.union, leaves).join(signed, "id").select("node", "id", "signature")
+            members = members.join(large.select("id").distinct(), "id").checkpoint()
+            nodes = branch(branch(large.join(members, "id"), share), share).checkpoint()
+    # Similar sets meet in many nodes; nodes with the same members are compared once.
+    leaf_rows = reduce(DataFrame.union, leaves).distinct().select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id"))
+    leaf_rows = leaf_rows.join(signed, "id").select("node", "id", "signature")
     pairs = leaf_rows.repartition("node").sortWithinPartitions("node").mapInPandas(_likely_pairs, "u long, v long")
     links = smallest_reachable(reduce(DataFrame.union, groups, pairs))
     return links.union(links.select("component", "component").distinct())
@@ -157,15 +160,10 @@ def confirmed_groups(
     `rows` has id, text and size (elements of its set); `to_sets` makes the full sets of texts.
     """
 
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = to_sets(batch["text"].tolist())
-            yield batch[["task", "id"]].assign(elements=[s.tobytes() for s in sets])
-
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "task"):
             ids, u, v = batch["id"].to_numpy(), [], []
-            sets = [np.frombuffer(b, np.uint64) for b in batch["elements"]]
+            sets = to_sets(batch["text"].tolist())
             cuts = np.flatnonzero(np.diff(batch["task"].to_numpy(), prepend=0, append=0) != 0)
             cuts = np.unique([0, *cuts, len(ids)])
             for a, b in zip(cuts[:-1], cuts[1:]):
@@ -180,5 +178,4 @@ def confirmed_groups(
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64("component", F.least(own, k), F.greatest(own, k)))
     dealt = rows.join(blocks, "component").select("id", "text", F.explode(others).alias("task"))
-    sets = dealt.mapInPandas(sets_of, "task long, id long, elements binary")
-    return smallest_reachable(sets.repartition("task").sortWithinPartitions("task").mapInPandas(check, "u long, v long"))
+    return smallest_reachable(dealt.repartition("task").sortWithinPartitions("task").mapInPandas(check, "u long, v long"))
