@@ -42,10 +42,6 @@ def _join_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"u": ids[moved], "v": roots[moved]})
 
 
-def _joined_locally(edges: DataFrame) -> DataFrame:
-    return edges.mapInPandas(_join_locally, "u long, v long")
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each id has at most one edge down, and none if others point at it."""
     ends = edges.select("u", F.lit(1).alias("down"), F.lit(0).alias("up"))
@@ -70,7 +66,7 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Columns id and component, for every id of `edges` (two columns of longs) but the smallest ones."""
     checkpoint_root(edges.sparkSession)
-    edges = _joined_locally(_joined_locally(edges.toDF("u", "v")).distinct()).distinct().checkpoint()
+    edges = edges.toDF("u", "v").mapInPandas(_join_locally, "u long, v long").distinct().checkpoint()
     while not _are_stars(edges):
-        edges = _joined_locally(_stars(_stars(edges, large=True), large=False)).distinct().checkpoint()
+        edges = _stars(_stars(edges, large=True), large=False).checkpoint()
     return edges.toDF("id", "component")
