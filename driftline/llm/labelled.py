@@ -21,8 +21,29 @@ def training_rows(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFra
     `labels` has doc_id and label (0 or 1); null labels and held-out documents are left out. The
     choice is bounded, so it is broadcast and the documents are not shuffled.
     """
+    return _with_texts(docs, _usable(labels).orderBy("place", "doc_id").limit(most_rows))
+
+
+def balanced_rows(docs: DataFrame, labels: DataFrame, most_rows: int) -> tuple[DataFrame, float]:
+    """Rows as `training_rows` chooses them, but the rarer label fills up to half of them.
+
+    Also returns what to add to the log odds learnt from these rows, so that they hold for all labelled documents.
+    """
+    usable = _usable(labels)
+    found = {int(r["label"]): r["count"] for r in usable.groupBy("label").count().collect()}
+    totals = [found.get(0, 0), found.get(1, 0)]
+    taken = [min(total, max(most_rows // 2, most_rows - other)) for total, other in zip(totals, reversed(totals))]
+    parts = [usable.filter(F.col("label") == k).orderBy("place", "doc_id").limit(n) for k, n in enumerate(taken)]
+    shift = np.log(totals[1] / taken[1]) - np.log(totals[0] / taken[0]) if all(taken) else 0.0
+    return _with_texts(docs, parts[0].union(parts[1])), float(shift)
+
+
+def _usable(labels: DataFrame) -> DataFrame:
     usable = labels.filter(F.col("label").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = usable.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(most_rows)
+    return usable.withColumn("place", F.xxhash64("doc_id"))
+
+
+def _with_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", F.col("label").cast("int").alias("label"), "text")
 
 

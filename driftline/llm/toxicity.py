@@ -4,6 +4,10 @@ A word is the bag of its pieces of 3 to 6 bytes, marked where they begin or end
 the word itself. Misspellings and inflections share most pieces with the words they come from.
 Embeddings and softmax are trained together in numpy. As both are linear, scoring needs only one
 number per piece: how far it moves the odds. Null and empty texts get the score of the bias.
+
+A piece weighs as much as its count of toxic examples lies from chance, in standard errors
+beyond the first. A piece in a few toxic examples alone thus has a say, and one that is only rare
+has none.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm.labelled import fitted, scored, sigmoid, training_rows
+from driftline.llm.labelled import balanced_rows, fitted, scored, sigmoid
 from driftline.llm.words import Words, in_pieces, letter_words, mix
 from driftline.sources.tables import read_table
 
@@ -26,8 +30,6 @@ SIZES = range(3, 7)
 MOST_ROWS = 8_000
 EPOCHS = 5
 RATE = 6.0
-# Pieces in fewer examples tell more about those examples than about their label.
-LEAST_EXAMPLES = 20
 # Pieces without a say that every text is filled up with, so that a few words alone decide little.
 NEUTRAL = 300
 THRESHOLD = 0.7
@@ -78,13 +80,25 @@ def _weighted_words(words: Words, of: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield own, np.sqrt(times)
 
 
+def leanings(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+    """How many standard errors beyond the first each piece's count of toxic examples lies from chance.
+
+    The added variance damps rare pieces.
+    """
+    counts = np.zeros((2, 1 << BITS))
+    for at, _, label in examples:
+        counts[label, at] += 1
+    toxic = sum(label for _, _, label in examples) / max(1, len(examples))
+    total = counts.sum(axis=0)
+    errors = np.abs(counts[1] - total * toxic) / np.sqrt(total * toxic * (1 - toxic) + 1)
+    return np.maximum(errors - 1, 0).astype(np.float32)
+
+
 def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     """Learn embeddings and softmax together; returns each piece's pull on the odds, and the bias."""
     chance = np.random.default_rng(5)
-    spread = np.zeros(1 << BITS, np.int64)
-    for at, _, _ in examples:
-        spread[at] += 1
-    examples = [(at[spread[at] >= LEAST_EXAMPLES], shares[spread[at] >= LEAST_EXAMPLES], label) for at, shares, label in examples]
+    weights = leanings(examples)
+    examples = [(at, shares * weights[at], label) for at, shares, label in examples]
     # Pieces that no example holds keep a zero vector and no say.
     vectors = np.zeros((1 << BITS, DIMENSIONS), np.float32)
     softmax = chance.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -107,14 +121,17 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
             seen_softmax += step**2
             softmax -= 0.1 * step / np.sqrt(seen_softmax)
             bias -= 0.02 * error
-    return np.append(vectors @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0])
+    return np.append(weights * (vectors @ (softmax[:, 1] - softmax[:, 0])), bias[1] - bias[0])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> np.ndarray:
     def fit(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         return train([(*bag, label) for batch in batches for label, bag in zip(batch["label"], bags(batch["text"].tolist()))])
 
-    return fitted(training_rows(docs, labels, most_rows), fit)
+    rows, shift = balanced_rows(docs, labels, most_rows)
+    pulls = fitted(rows, fit).copy()
+    pulls[-1] += shift
+    return pulls
 
 
 def odds(texts: list[str | None], pulls: np.ndarray) -> np.ndarray:
