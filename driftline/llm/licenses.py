@@ -1,8 +1,9 @@
 """Recognises licences in texts by their sentences.
 
-A text is cut into sentences, which are lower-cased and stripped of punctuation. Known licence
-sentences become identifiers; the others are skipped. Ordered rules then match runs of
-identifiers. A rule takes what it matches, so that a longer notice is not also counted as the
+A text is cut at sentence and line ends into pieces, which are lower-cased and stripped of
+punctuation. Notices are often wrapped, so pieces of a paragraph that follow one another are put
+together for as long as they begin a known licence sentence; the longest sentence counts. Known
+sentences become identifiers; all else is skipped. Ordered rules then match runs of identifiers. A rule takes what it matches, so that a longer notice is not also counted as the
 shorter one it contains; identifiers that no rule takes are reported as unmatched.
 
 Null and empty texts, and texts without known sentences, get empty lists.
@@ -12,8 +13,10 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from driftline.sources.tables import read_table
 
@@ -73,34 +76,47 @@ RULES = [
 # Each known sentence holds one of these words; texts without them are not cut up.
 _HINTS = "licen[sc]e|permission|permitted|copyright|redistribut|warranty|reserved"
 
-_SENTENCE_OR_LINE_END = r"(?<=[.!?])\s+|\n+"
-_SENTENCE_OR_PARAGRAPH_END = r"(?<=[.!?])\s+|\n\s*\n"
+_PIECE_END = re.compile(r"(?<=[.!?])\s+|\n", re.A)
+_PARAGRAPH_END = re.compile(r"\n\s*\n", re.A)
 
 
 def normalised(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _known_sentences(ends: str) -> F.Column:
-    """Identifiers of the known sentences in a text that is cut at `ends`, in order."""
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (normalised(form), name)])
-    sentences = F.transform(F.split("text", ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(sentences, lambda s: F.element_at(known, s)), lambda name: name.isNotNull())
+_KNOWN = {normalised(form): name for name, forms in SENTENCES.items() for form in forms}
+_BEGINNINGS = {" ".join(words[:k]) for words in map(str.split, _KNOWN) for k in range(1, len(words) + 1)}
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, sentences (identifiers in order), licenses (distinct), unmatched.
+def known_sentences(text: str) -> list[str]:
+    """Identifiers of the known sentences in a text, in order."""
+    found = []
+    for paragraph in _PARAGRAPH_END.split(text):
+        pieces = [piece for piece in map(normalised, _PIECE_END.split(paragraph)) if piece]
+        at = 0
+        while at < len(pieces):
+            sentence, end, name, after = pieces[at], at + 1, None, at + 1
+            while sentence in _BEGINNINGS:
+                if sentence in _KNOWN:
+                    name, after = _KNOWN[sentence], end
+                if end == len(pieces):
+                    break
+                sentence, end = f"{sentence} {pieces[end]}", end + 1
+            if name:
+                found.append(name)
+            at = after
+    return found
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _sentences(texts: pd.Series) -> pd.Series:
+    return pd.Series([known_sentences(t) if t else [] for t in texts], dtype=object)
 
-    Notices are often wrapped: of the sentences that end at line ends, and those that run on
-    over single line ends, the reading that finds more counts.
-    """
+
+def find_licenses(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, sentences (identifiers in order), licenses (distinct), unmatched."""
     none = F.array().cast("array<string>")
-    by_line, by_paragraph = _known_sentences(_SENTENCE_OR_LINE_END), _known_sentences(_SENTENCE_OR_PARAGRAPH_END)
-    hinted = F.lower("text").rlike(_HINTS)
-    found = docs.select("doc_id", F.when(hinted, by_line).alias("lines"), F.when(hinted, by_paragraph).alias("paragraphs"))
-    found = found.select(
-        "doc_id", F.coalesce(F.when(F.size("paragraphs") > F.size("lines"), F.col("paragraphs")).otherwise(F.col("lines")), none).alias("sentences")
-    )
+    found = docs.select("doc_id", _sentences(F.when(F.lower("text").rlike(_HINTS), F.col("text"))).alias("sentences"))
     rules = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(f"|{'||'.join(run)}|").alias("run")) for name, run in RULES])
     start = F.struct(F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")).alias("left"), none.alias("licenses"))
     read = F.aggregate(

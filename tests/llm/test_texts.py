@@ -18,6 +18,16 @@ def test_licenses(spark):
     assert found == {1: (["Apache-2.0"], []), 2: (["All-rights-reserved", "MIT"], []), 3: ([], ["apache-copy"]), 4: ([], []), 5: ([], []), 6: ([], [])}
 
 
+def test_each_notice_of_a_text_is_read_as_it_is_wrapped(spark):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    )
+    texts = [f"Released under the MIT License\nAll rights reserved\n\n{gpl}", f"Released under the MIT License\nAll rights reserved\n{gpl}\nSome code"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["sentences"] for r in find_licenses(docs).orderBy("doc_id").collect()] == [["mit-name", "reserved", "gpl-3-later"]] * 2
+
+
 def test_main_text(spark):
     story = "<div class='post-{n}'><h1>Title &amp; more</h1><p>First   line\nof {n}, which goes on for a while.</p><p>Second<br>line with <a href='#'>a link</a>.</p></div>"
     frame = "<html><head><title>no</title><style>p {{}}</style></head><body><nav><a>Home</a></nav>{}<div class='comments'><p>{}</p></div><script>if (a < b) x('<p>')</script><footer>Imprint</footer></body></html>"
