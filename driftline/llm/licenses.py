@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from driftline.sources.tables import read_table
 
-# Known sentences by identifier, as their licences word them.
+# Known sentences by identifier, as their licences word them; "…" stands for a holder's name.
 SENTENCES = {
     "mit-name": ["Released under the MIT License", "Licensed under the MIT License", "MIT License", "The MIT License"],
     "mit-grant": [
@@ -39,13 +39,47 @@ SENTENCES = {
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
     ],
     "gpl-warranty": [
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    ],
+    "lgpl-3-name": ["This work is licensed under the GNU Lesser General Public License, version 3", "Licensed under the GNU Lesser General Public License, version 3"],
+    "lgpl-2.1-name": ["This work is licensed under the GNU Lesser General Public License, version 2.1", "Licensed under the GNU Lesser General Public License, version 2.1"],
+    "agpl-3-name": ["This work is licensed under the GNU Affero General Public License, version 3", "Licensed under the GNU Affero General Public License, version 3"],
+    "lgpl-3-later": [
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+        for work in ("program", "library")
+    ],
+    "lgpl-2.1-later": [
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"
+        for work in ("program", "library")
+    ],
+    "agpl-3-later": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+    ],
+    "mpl-2-name": ["Licensed under the Mozilla Public License, Version 2.0", "Mozilla Public License Version 2.0"],
+    "mpl-2-grant": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "mpl-copy": [f"If a copy of the MPL was not distributed with this file, You can obtain one at {scheme}://mozilla.org/MPL/2.0/" for scheme in ("http", "https")],
+    "isc-name": ["Released under the ISC License", "Licensed under the ISC License", "ISC License", "The ISC License"],
+    "isc-grant": [
+        f"Permission to use, copy, modify, {joined} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
+        for joined in ("and", "and/or")
+    ],
+    "cc0-1": [
+        "Licensed under CC0 1.0",
+        "This work is licensed under CC0 1.0 Universal",
+        "To the extent possible under law, … has waived all copyright and related or neighboring rights to this work",
     ],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": [
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"
     ],
+    "bsd-names": [
+        f"Neither the name of … nor the names of {whose} contributors may be used to endorse or promote products derived from this software without specific prior written permission"
+        for whose in ("its", "their")
+    ],
+    "bsd-3-name": ["BSD 3-Clause License", "Licensed under the BSD 3-Clause License", "Released under the BSD 3-Clause License"],
+    "bsd-2-name": ["BSD 2-Clause License", "Licensed under the BSD 2-Clause License", "Released under the BSD 2-Clause License"],
     "cc-by-4": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa-4": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc-by-nc-4": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
@@ -59,14 +93,33 @@ RULES = [
     ("Apache-2.0", ["apache-2-grant", "apache-copy"]),
     ("GPL-3.0-or-later", ["gpl-3-later", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl-2-later", "gpl-warranty"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later", "gpl-warranty"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-later", "gpl-warranty"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later", "gpl-warranty"]),
+    ("MPL-2.0", ["mpl-2-grant", "mpl-copy"]),
+    ("ISC", ["isc-name", "isc-grant"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
     ("Apache-2.0", ["apache-2-grant"]),
     ("Apache-2.0", ["apache-2-name"]),
     ("MIT", ["mit-name"]),
     ("GPL-3.0-only", ["gpl-3-name"]),
     ("GPL-2.0-only", ["gpl-2-name"]),
+    ("LGPL-3.0-only", ["lgpl-3-name"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-name"]),
+    ("AGPL-3.0-only", ["agpl-3-name"]),
+    ("MPL-2.0", ["mpl-2-grant"]),
+    ("MPL-2.0", ["mpl-2-name"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-name"]),
+    ("BSD-3-Clause", ["bsd-3-name"]),
+    ("BSD-2-Clause", ["bsd-2-name"]),
+    ("CC0-1.0", ["cc0-1"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
@@ -74,7 +127,7 @@ RULES = [
 ]
 
 # Each known sentence holds one of these words; texts without them are not cut up.
-_HINTS = "licen[sc]e|permission|permitted|copyright|redistribut|warranty|reserved"
+_HINTS = "licen[sc]e|permission|permitted|copyright|redistribut|warranty|reserved|mozilla|mpl|cc0"
 
 _PIECE_END = re.compile(r"(?<=[.!?])\s+|\n", re.A)
 _PARAGRAPH_END = re.compile(r"\n\s*\n", re.A)
@@ -84,6 +137,10 @@ def normalised(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+# Sentences with a holder's name, which is left out; one that is still to come may be cut by line ends.
+_NAMED = re.compile(r"(neither the name of|to the extent possible under law) .{1,200}? (nor the names of|has waived)\b")
+_NAME_TO_COME = re.compile(r"(neither the name of|to the extent possible under law) .{1,230}")
+
 _KNOWN = {normalised(form): name for name, forms in SENTENCES.items() for form in forms}
 _BEGINNINGS = {" ".join(words[:k]) for words in map(str.split, _KNOWN) for k in range(1, len(words) + 1)}
 
@@ -96,7 +153,7 @@ def known_sentences(text: str) -> list[str]:
         at = 0
         while at < len(pieces):
             sentence, end, name, after = pieces[at], at + 1, None, at + 1
-            while sentence in _BEGINNINGS:
+            while (sentence := _NAMED.sub(r"\1 \2", sentence, count=1)) in _BEGINNINGS or _NAME_TO_COME.fullmatch(sentence):
                 if sentence in _KNOWN:
                     name, after = _KNOWN[sentence], end
                 if end == len(pieces):

@@ -1,6 +1,6 @@
 import json
 
-from driftline.llm.licenses import find_licenses
+from driftline.llm.licenses import SENTENCES, find_licenses, known_sentences
 from driftline.llm.pages import main_text
 from driftline.llm.tool_calls import link_tool_calls
 
@@ -28,6 +28,34 @@ def test_each_notice_of_a_text_is_read_as_it_is_wrapped(spark):
     assert [r["sentences"] for r in find_licenses(docs).orderBy("doc_id").collect()] == [["mit-name", "reserved", "gpl-3-later"]] * 2
 
 
+def test_common_licenses():
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+        "   and/or other materials provided with the distribution.\n\n"
+    )
+    names = "3. Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    three = ["bsd-grant", "bsd-source", "bsd-binary"]
+    assert known_sentences(bsd) == three
+    # Made-up holders, one of them cut by a line end.
+    assert known_sentences(bsd + names.format("the copyright holder")) == [*three, "bsd-names"]
+    assert known_sentences(bsd + names.format("Example\n   Works Inc.")) == [*three, "bsd-names"]
+    assert known_sentences(gnu.format("Lesser")) == ["lgpl-3-later"]
+    assert known_sentences(gnu.format("Affero")) == ["agpl-3-later"]
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."
+    assert known_sentences(mpl) == ["mpl-2-grant", "mpl-copy"]
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    assert known_sentences(f"ISC License\n\n{isc}") == ["isc-name", "isc-grant"]
+    assert known_sentences("To the extent possible under law, A. Writer has waived all copyright\nand related or neighboring rights to this work.") == ["cc0-1"]
+
+
+def test_three_clauses_are_not_reported_as_two(spark):
+    text = "\n".join(SENTENCES[name][0].replace("…", "the copyright holder") + "." for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))
+    assert find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["licenses"] == ["BSD-3-Clause"]
+
+
 def test_main_text(spark):
     story = "<div class='post-{n}'><h1>Title &amp; more</h1><p>First   line\nof {n}, which goes on for a while.</p><p>Second<br>line with <a href='#'>a link</a>.</p></div>"
     frame = "<html><head><title>no</title><style>p {{}}</style></head><body><nav><a>Home</a></nav>{}<div class='comments'><p>{}</p></div><script>if (a < b) x('<p>')</script><footer>Imprint</footer></body></html>"
