@@ -6,7 +6,8 @@ counts the votes per host, and every page is extracted again under its host's wi
 page without that path, or without a host, uses its own best container.
 
 Menus, headers, footers, side bars, notices, adverts, forms, scripts, styles and comments are
-left out by tag, class, id and role. Null and empty pages give an empty text. Text is kept by
+left out by tag, class, id and role. A form, or an element with such a class, id or role, stays if
+it wraps the article: if it holds the main element, a headline with paragraphs, or all text. Null and empty pages give an empty text. Text is kept by
 block, in page order; line breaks inside a block count as spaces.
 """
 
@@ -32,12 +33,17 @@ BLOCKS = frozenset(
 )
 LEFT_OUT = frozenset("aside button dialog footer form head iframe menu nav noscript select svg template textarea title".split())
 LEFT_OUT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
-# Words in a class or id that mark something beside the article.
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|pagination|popup|promo\w*|recommend\w*|related|replies|responses|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widgets?)(?:$|[^a-z])"
+# Classes and ids that mark something beside the article: listed words, alone or with words that only say where or what kind of box.
+_BESIDE = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|pagination|popup|promo[a-z]*|recommend[a-z]*|related|replies|responses|share|sharing|sidebar|signup|social|sponsor[a-z]*|"
+    r"subscribe|toolbar|widgets?)"
 )
+_BOX = (
+    r"(?:area|articles|bar|block|body|bottom|box|buttons?|container|content|form|global|header|icons|inner|item|left|links?|list|main|media|outer|"
+    r"page|panel|posts?|primary|right|secondary|section|site|slot|stories|text|thread|top|unit|wrap|wrapper)"
+)
+LEFT_OUT_NAMES = re.compile(rf"(?<!\S)[^a-z\s]*(?:{_BOX}[^a-z\s]+)*{_BESIDE}(?:[^a-z\s]+(?:{_BESIDE}|{_BOX}))*[^a-z\s]*(?!\S)")
 # Tags whose start closes an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -61,25 +67,28 @@ class _Element(NamedTuple):
     tag: str
     path: str
     left_out: bool
+    # Where the element starts, if it is left out but would stay as a wrapper of the article.
+    wrapper: int | None
 
 
-def _open(tag: str, attributes: str, parent: _Element | None) -> _Element:
+def _open(tag: str, attributes: str, parent: _Element | None, at: int, wrappers: frozenset[int]) -> _Element:
     found = {a.lower(): x or y or z or "" for a, x, y, z in _ATTRIBUTE.findall(attributes)} if attributes else {}
     names = _CAMEL.sub("-", f"{found.get('class', '')} {found.get('id', '')}").lower()
     inside_article = parent is not None and re.search(r"/(?:article|main)\b", parent.path) is not None
-    left_out = (
-        tag in LEFT_OUT
-        or tag == "header" and not inside_article
-        or "hidden" in found
+    always = tag in LEFT_OUT and tag != "form" or tag == "header" and not inside_article or "hidden" in found
+    beside = not always and at not in wrappers and (
+        tag == "form"
         or found.get("role", "").lower() in LEFT_OUT_ROLES
         or tag not in ("html", "body", "article", "main") and LEFT_OUT_NAMES.search(names) is not None
     )
     kind = ".".join([tag, *sorted(re.sub(r"\d+", "", found.get("class", "").lower()).split())])
-    return _Element(tag, f"{parent.path if parent else ''}/{kind}", left_out or parent is not None and parent.left_out)
+    left_out = always or beside or parent is not None and parent.left_out
+    return _Element(tag, f"{parent.path if parent else ''}/{kind}", left_out, at if beside else None)
 
 
-def read_blocks(page: str | None) -> list[Block]:
-    """The page's text blocks, without those that belong to no article."""
+def read_blocks(page: str | None, wrappers: frozenset[int] = frozenset()) -> list[Block]:
+    """The page's text blocks, without those that belong to no article; elements that start at `wrappers` stay."""
+    holds: dict[str, set[int]] = {"main": set(), "h1": set(), "p": set()}
     stack: list[_Element] = []
     blocks: list[Block] = []
     parts: list[str] = []
@@ -126,11 +135,14 @@ def read_blocks(page: str | None) -> list[Block]:
         if tag in VOID or tag in ("td", "th"):
             parts.append(" ")
         if tag not in VOID and not token[4].endswith("/"):
-            stack.append(_open(tag, token[4], stack[-1] if stack else None))
+            stack.append(_open(tag, token[4], stack[-1] if stack else None, token.start(), wrappers))
+            if tag in holds and stack[-1].left_out and all(e.wrapper is not None for e in stack if e.left_out and e.tag in LEFT_OUT):
+                holds[tag].update(e.wrapper for e in stack if e.wrapper is not None)
     if at < len(page) and not (stack and stack[-1].left_out):
         parts.append(page[at:])
     close_block()
-    return blocks
+    found = holds["main"] | holds["h1"] & holds["p"] or (set() if blocks else holds["p"])
+    return read_blocks(page, wrappers | found) if found else blocks
 
 
 def best_path(blocks: list[Block]) -> str | None:

@@ -1,7 +1,9 @@
 import json
 
+import pytest
+
 from driftline.llm.licenses import SENTENCES, find_licenses, known_sentences
-from driftline.llm.pages import main_text
+from driftline.llm.pages import main_text, read_blocks
 from driftline.llm.tool_calls import link_tool_calls
 
 
@@ -67,6 +69,17 @@ def test_main_text(spark):
     assert found == {n: (t, len(t)) for n, t in texts.items()}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>",
+    "<form id='aspnetForm'><div>{}</div></form>",
+    "<div class='social'>{}</div>",
+])
+def test_wrappers_of_the_article_stay(page):
+    story = "<h1>Title</h1><p>First part.</p><section id='related-work'><h2 id='social-history'>History</h2><p>Second part.</p></section>"
+    blocks = read_blocks(f"<body>{page.format(story)}<div class='site-footer'><p>Imprint</p></div><form><p>Search</p></form></body>")
+    assert [b.text for b in blocks] == ["Title", "First part.", "History", "Second part."]
+
+
 def test_tool_calls(spark):
     schemas = {"add": {"properties": {"a": {"type": "integer"}}, "required": ["a"]}}
     # Made-up calls: a chain, a circle, a repeated id, and arguments with every kind of fault.
