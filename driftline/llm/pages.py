@@ -146,14 +146,24 @@ def read_blocks(page: str | None, wrappers: frozenset[int] = frozenset()) -> lis
 
 
 def best_path(blocks: list[Block]) -> str | None:
-    """The container whose paragraphs hold most text; the container around it gets half of that."""
+    """The container whose paragraphs hold most text, widened to the article; the container around it gets half of that."""
     scores: dict[str, float] = defaultdict(float)
     for block in blocks:
         own = max(0, len(block.text) - 2 * block.linked)
         around = [p for p in block.paths if not re.search(r"/(?:p|h[1-6]|li|pre|blockquote|ul|ol|dl|dd|dt|tr|tbody|table)(?:\.[^/]*)?$", p)]
         for share, path in zip((1.0, 0.5), reversed(around)):
             scores[path] += share * own
-    return max(scores, key=lambda p: (scores[p], -len(p), p), default=None)
+    best = max(scores, key=lambda p: (scores[p], -len(p), p), default=None)
+    return best and _whole_article(blocks, best)
+
+
+def _whole_article(blocks: list[Block], path: str) -> str:
+    """The innermost article or main element around `path`, or else the smallest container that also holds the headline."""
+    around = next(b.paths[: b.paths.index(path) + 1] for b in blocks if path in b.paths)
+    headlines = [b.paths for b in blocks if re.search(r"/h1(?:\.[^/]*)?$", b.paths[-1] if b.paths else "")]
+    articles = [p for p in around if re.search(r"/(?:article|main)(?:\.[^/]*)?$", p)]
+    with_headline = [p for p in articles or around if any(p in paths for paths in headlines)]
+    return (with_headline or articles or [path])[-1]
 
 
 def text_under(blocks: list[Block], path: str | None) -> str:

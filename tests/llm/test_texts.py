@@ -3,7 +3,7 @@ import json
 import pytest
 
 from driftline.llm.licenses import SENTENCES, find_licenses, known_sentences
-from driftline.llm.pages import main_text, read_blocks
+from driftline.llm.pages import best_path, main_text, read_blocks, text_under
 from driftline.llm.tool_calls import link_tool_calls
 
 
@@ -80,6 +80,14 @@ def test_wrappers_of_the_article_stay(page):
     assert [b.text for b in blocks] == ["Title", "First part.", "History", "Second part."]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_headline_lead_and_all_sections_are_kept(tag):
+    body = "<p>A long paragraph of the story.</p>" * 5
+    page = f"<body><{tag}><h1>Title</h1><p class='lead'>Lead.</p><div class='body'>{body}</div><div class='end'><p>End.</p></div></{tag}><div><p>Other</p></div></body>"
+    blocks = read_blocks(page.replace("<div><p>Other", "<div class='other'><p>Other"))
+    assert text_under(blocks, best_path(blocks)).split("\n") == ["Title", "Lead.", *["A long paragraph of the story."] * 5, "End."]
+
+
 def test_tool_calls(spark):
     schemas = {"add": {"properties": {"a": {"type": "integer"}}, "required": ["a"]}}
     # Made-up calls: a chain, a circle, a repeated id, and arguments with every kind of fault.
