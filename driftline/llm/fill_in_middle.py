@@ -24,6 +24,7 @@ from typing import Any, NamedTuple
 
 from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftline.sources.tables import read_table
 
@@ -33,6 +34,8 @@ PREFIX, MIDDLE, SUFFIX = 0, 1, 2
 MARKS = {PREFIX: b"<P>", SUFFIX: b"<S>", MIDDLE: b"<M>"}
 ORDERS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 UNITS_PER_PIECE = 4096
+# Bytes of text that one task sorts.
+BYTES_PER_TASK = 128 << 20
 
 _HOLDS_MARK = re.compile("|".join(m.decode() for m in MARKS.values()))
 _SECTION_OF = {mark: section for section, mark in MARKS.items()}
@@ -111,8 +114,11 @@ def output_pieces(docs: DataFrame, settings: Settings = Settings()) -> RDD:
             for place, piece in enumerate(pieces_of(doc_id, text, settings), -1):
                 yield (task, partition, row, (place, 0)), piece
 
+    # Files do not tell how much text a task would get: copies take next to no room in them.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.select("doc_id", "text").rdd
-    return rows.mapPartitions(cut).repartitionAndSortWithinPartitions(rows.getNumPartitions(), _task_of)
+    tasks = max(rows.getNumPartitions(), size // BYTES_PER_TASK + 1)
+    return rows.mapPartitions(cut).repartitionAndSortWithinPartitions(tasks, _task_of)
 
 
 def source_pieces(outputs: RDD) -> RDD:
