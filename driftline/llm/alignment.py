@@ -19,8 +19,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, compress, count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,30 +34,56 @@ from driftline.storage import new_run_dir
 # From one cut to the next: no cut lies before a space that follows white space, or before other white space.
 CHUNK = re.compile(r"\s*\S+(?:(?! )\s+\S+)*(?:(?! )\s+\Z)?|\s+")
 # Chunks whose alignment a worker remembers.
-MOST_CHUNKS = 200_000
+MOST_CHUNKS = 300_000
 # Linked id pairs up to which their counts are broadcast, at 17 bytes a pair; more are joined.
 MOST_BROADCAST_PAIRS = 4_000_000
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 _B_BITS = 32
+# The place of chunks that a tokenizer does not give back byte by byte.
+_CHANGED = -1
 
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
-def align(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> tuple[str, list[tuple[int, int]]]:
-    """Groups as `a1,a2|b1;a3|b2,b3`, and all pairs of ids whose bytes overlap. Both lists cover the same bytes."""
-    groups, links = [], []
-    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
-    i = j = first_i = first_j = 0
-    while i < len(a):
-        links.append((a[i], b[j]))
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-    return ";".join(groups), links
+class Tokens(NamedTuple):
+    """The ids of many chunks in a row: those of chunk k from `offsets[k]` to `offsets[k + 1]`, each with its last byte's end."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, ids: list[list[int]], sizes: np.ndarray) -> Tokens:
+        flat = np.fromiter(chain.from_iterable(ids), np.int64)
+        return cls(flat, np.cumsum([0, *map(len, ids)]), np.cumsum(sizes[flat]))
+
+
+def links_between(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of ids whose bytes overlap, in order, and how many each A token has. Both cover the same bytes."""
+    starts = np.concatenate([[0], a.ends[:-1]])
+    first = np.searchsorted(b.ends, starts, "right")
+    times = np.searchsorted(b.ends, a.ends) - first + 1
+    shift = np.repeat(first - (np.cumsum(times) - times), times)
+    return np.repeat(a.ids, times) << _B_BITS | b.ids[shift + np.arange(len(shift))], times
+
+
+def groups_of(a: Tokens, b: Tokens) -> tuple[list[str], np.ndarray]:
+    """Each chunk's groups as `a1,a2|b1;a3|b2,b3`, and how many there are."""
+    ends = a.ends[b.ends[np.searchsorted(b.ends, a.ends)] == a.ends]
+    a_group, b_group = np.searchsorted(ends, a.ends), np.searchsorted(ends, b.ends)
+    # A group's A ids come before its B ids; after each id stands the sign that parts it from the next.
+    order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+    side = np.concatenate([2 * a_group, 2 * b_group + 1])[order]
+    signs = np.array([",", "|", ";", "\n"], object)
+    kind = np.where(side[1:] == side[:-1], 0, np.where(side[1:] // 2 == side[:-1] // 2, 1, 2))
+    last = np.cumsum(np.diff(a.offsets) + np.diff(b.offsets)) - 1
+    kind = np.append(kind, 3)
+    kind[last] = 3
+    parts = np.empty(2 * len(order), object)
+    parts[::2] = list(map(str, np.concatenate([a.ids, b.ids])[order].tolist()))
+    parts[1::2] = signs[kind]
+    return "".join(parts.tolist()).split("\n")[:-1], np.diff(a_group[a.offsets[1:] - 1], prepend=-1)
 
 
 class Aligner:
@@ -76,6 +102,9 @@ class Aligner:
         added = {t.content for t in self._a.get_added_tokens_decoder().values()}
         self._a_bytes = {k: t.encode() if t in added else bytes(byte_of[c] for c in t) for t, k in self._a.get_vocab().items()}
         self._b_bytes = [_piece_bytes(self._b.id_to_piece(k)) for k in range(self._b.vocab_size())]
+        self._a_sizes = np.zeros(max(self._a_bytes) + 1, np.int64)
+        self._a_sizes[list(self._a_bytes)] = list(map(len, self._a_bytes.values()))
+        self._b_sizes = np.array(list(map(len, self._b_bytes)))
         self._space = self._b.piece_to_id("▁")
         self._clear()
 
@@ -83,40 +112,42 @@ class Aligner:
         self._places: dict[str, int] = {}
         self._groups: list[str] = []
         self._links: list[bytes] = []
-        self._sizes: list[tuple[int, int, int, int]] = []
+        self._sizes = np.zeros((0, len(MEASURES)), np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
         a_ids = [e.ids for e in self._a.encode_batch_fast(chunks, add_special_tokens=False)]
         # B puts a space in front by itself, but not before an empty text.
-        b_ids = self._b.encode([c[1:] for c in chunks], num_threads=1)
-        for chunk, a, b in zip(chunks, a_ids, b_ids):
-            b = b or [self._space]
-            a_parts, b_parts, data = [self._a_bytes[k] for k in a], [self._b_bytes[k] for k in b], chunk.encode()
-            self._places[chunk] = len(self._groups)
-            if b"".join(a_parts) != data or b"".join(b_parts) != data:
-                self._groups.append("")
-                self._links.append(b"")
-                self._sizes.append((0, 0, 0, 0))
-                continue
-            groups, links = align(a, list(map(len, a_parts)), b, list(map(len, b_parts)))
-            self._groups.append(groups)
-            self._links.append(np.array([x << _B_BITS | y for x, y in links], np.int64).tobytes())
-            self._sizes.append((len(a), len(b), groups.count(";") + 1, len(links)))
+        b_ids = [ids or [self._space] for ids in self._b.encode([c[1:] for c in chunks], num_threads=1)]
+        same = [
+            b"".join([self._a_bytes[k] for k in a]) == c.encode() == b"".join([self._b_bytes[k] for k in b])
+            for c, a, b in zip(chunks, a_ids, b_ids)
+        ]
+        self._places.update((c, _CHANGED) for c, ok in zip(chunks, same) if not ok)
+        if not any(same):
+            return
+        self._places.update(zip(compress(chunks, same), count(len(self._groups))))
+        a = Tokens.of(list(compress(a_ids, same)), self._a_sizes)
+        b = Tokens.of(list(compress(b_ids, same)), self._b_sizes)
+        links, times = links_between(a, b)
+        n_links = np.add.reduceat(times, a.offsets[:-1])
+        groups, n_groups = groups_of(a, b)
+        data, cuts = links.tobytes(), (np.cumsum([0, *n_links]) * links.itemsize).tolist()
+        self._groups += groups
+        self._links += [data[i:j] for i, j in pairwise(cuts)]
+        self._sizes = np.concatenate([self._sizes, np.stack([np.diff(a.offsets), np.diff(b.offsets), n_groups, n_links], axis=1)])
 
     def __call__(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
         """For each text its measures, its groups and the pairs of all its links."""
         cut = [CHUNK.findall(f" {t}") if t else [] for t in texts]
         if len(self._places) > MOST_CHUNKS:
             self._clear()
-        self._learn([c for c in {c for chunks in cut for c in chunks} if c not in self._places])
-        sizes = np.array(self._sizes, np.int64).reshape(-1, len(MEASURES))
+        self._learn([c for c in set(chain.from_iterable(cut)) if c not in self._places])
         for chunks in cut:
             at = [self._places[c] for c in chunks]
-            own = sizes[at]
-            if not at or not own[:, 0].all():
+            if not at or _CHANGED in at:
                 yield np.zeros(len(MEASURES), np.int64), "", np.zeros(0, np.int64)
             else:
-                yield own.sum(axis=0), ";".join([self._groups[k] for k in at]), np.frombuffer(b"".join([self._links[k] for k in at]), np.int64)
+                yield self._sizes[at].sum(axis=0), ";".join([self._groups[k] for k in at]), np.frombuffer(b"".join([self._links[k] for k in at]), np.int64)
 
 
 def _byte_level_alphabet() -> dict[str, int]:
