@@ -6,10 +6,7 @@ Two ways to call the service:
   replies keyed by request (a reply log, or answers fetched once per
   distinct key and stored): enrichment is a left join plus the acceptance
   rule, fully distributed.
-* ``enrich_with_service`` calls a live service from the executors with
-  ``mapInPandas``: one client per partition, bounded concurrency, a
-  timeout per call, and ``ERROR`` for any failure. Calls are at-least-once
-  because Spark may retry a task.
+* ``driftline.operators.lookup`` calls a live service from the executors.
 
 A reply is accepted when its status is 2xx, it arrived in under the timeout
 and its body is not null; the body is kept exactly as sent.
@@ -17,25 +14,12 @@ and its body is not null; the body is kept exactly as sent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ERROR_ID = "ERROR"
 
 
-@dataclass(frozen=True)
-class Reply:
-    status_code: int
-    body: str | None
-    elapsed_ms: int
-
-
 def accepted_body(status_code, elapsed_ms, body, timeout_ms: int = 10_000):
     """The reply body when the reply is accepted, else null (as a Column)."""
     ok = (status_code >= 200) & (status_code <= 299) & (elapsed_ms < timeout_ms) & body.isNotNull()
@@ -66,46 +50,3 @@ def enrich_from_replies(df: DataFrame, replies: DataFrame, key_col: str = "line"
     )
     joined = df.join(r, df[key_col] == r["_rk"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_body"), F.lit(ERROR_ID))).drop("_rk", "_body")
-
-
-Transport = Callable[[str, float], Reply]
-
-
-def enrich_with_service(
-    df: DataFrame,
-    transport_factory: Callable[[], Transport],
-    key_col: str = "line",
-    out_col: str = "UUID",
-    timeout_s: float = 10.0,
-    max_concurrency: int = 8,
-) -> DataFrame:
-    """Call the service once per row from the executors and add ``out_col``.
-
-    ``transport_factory`` builds one client per partition (inside the task);
-    the client takes ``(key, timeout_s)`` and returns a ``Reply`` or raises.
-    Any exception, timeout, non-2xx status or null body yields ``ERROR``.
-    At most ``max_concurrency`` calls run at once per task.
-    """
-    out_schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.StringType())])
-    timeout_ms = int(timeout_s * 1000)
-
-    def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
-
-        def one(key):
-            try:
-                reply = transport(key, timeout_s)
-            except Exception:
-                return ERROR_ID
-            if reply is None or not (200 <= reply.status_code <= 299) or reply.body is None:
-                return ERROR_ID
-            if reply.elapsed_ms is not None and reply.elapsed_ms >= timeout_ms:
-                return ERROR_ID
-            return reply.body
-
-        with ThreadPoolExecutor(max_workers=max_concurrency) as pool:
-            for pdf in batches:
-                pdf[out_col] = list(pool.map(one, pdf[key_col].tolist()))
-                yield pdf
-
-    return df.mapInPandas(call_all, out_schema)

@@ -28,6 +28,7 @@ from driftline.operators.contacts import (
     split_contact_fields,
 )
 from driftline.operators.enrich import enrich_from_replies, reply_outcome
+from driftline.operators.lookup import RECORDED, enrich_with_service, replay, with_recording
 from driftline.sinks.tables import (
     TableMissingError,
     create_table_if_missing,
@@ -133,6 +134,33 @@ def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_from_replies(lines, _replies(spark, data_dir)).select("file_name", "line_no", "line", "UUID")
 
 
+def enrich_lookup_live(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
+    """Ask the lookup service about every contact line, with up to three calls each, and report the calls made.
+
+    The service is a recording of its answers to first and repeated calls.
+    """
+    first = _replies(spark, data_dir).withColumn("attempt", F.lit(1))
+    recording = first.unionByName(read_table(spark, data_dir, "lookup_retries"))
+    lines = contact_lines(spark, data_dir).select("file_name", "line_no", "line")
+    asked = with_recording(lines, recording, max_attempts=max_attempts)
+    return enrich_with_service(asked, replay, transport_cols=(RECORDED,), max_attempts=max_attempts)
+
+
+ENRICH_LOOKUP_LIVE_SQL = """
+WITH attempts AS (
+    SELECT request_key, 1 AS attempt, status_code, body, elapsed_ms FROM lookup_replies
+    UNION ALL SELECT request_key, attempt, status_code, body, elapsed_ms FROM lookup_retries WHERE attempt <= 3
+), answers AS (
+    SELECT request_key, arg_min(body, attempt) AS body, min(attempt) AS attempt
+    FROM attempts
+    WHERE status_code BETWEEN 200 AND 299 AND elapsed_ms < 10000 AND body IS NOT NULL
+    GROUP BY request_key
+)
+SELECT file_name, line_no, line, coalesce(body, 'ERROR') AS "UUID", coalesce(attempt, 3)::INTEGER AS calls
+FROM contact_lines LEFT JOIN answers ON line = request_key
+"""
+
+
 def enrich_lookup_distinct(spark: SparkSession, data_dir: str, answers_dir: str | None = None) -> DataFrame:
     """Call the service once per distinct line, store the answers, then join them back.
 

@@ -31,6 +31,8 @@ from driftline.sources.lines import read_line_stream
 from driftline.sources.messages import (
     BULK_TOPIC,
     ENVELOPE_SCHEMA,
+    HEARTBEAT_KEY,
+    SPARSE_TOPIC,
     keyed_messages,
     read_message_stream,
     read_messages,
@@ -41,7 +43,7 @@ from driftline.sources.tables import table_path
 from driftline.storage import new_run_dir
 from driftline.streaming.batches import read_batches, run_until_offset, write_batch
 from driftline.streaming.receipts import FirstReceiptProcessor
-from driftline.streaming.windows import LATE_SCHEMA, WindowCountProcessor
+from driftline.streaming.windows import CLOSED_SCHEMA, LATE_SCHEMA, ClosedWindowProcessor, WindowCountProcessor
 
 WINDOW_TABLE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in WINDOW_ROW_COLUMNS])
 BULK_SCHEMA = T.StructType(
@@ -133,7 +135,10 @@ def _window_processor(run: str, late: bool = False, dedup_horizon: int | None =
 
 
 def _count_windows(stream: DataFrame, run: str, late: bool = False, dedup_horizon: int | None = None) -> WindowCountProcessor:
-    proc = _window_processor(run, late, dedup_horizon)
+    return _run_windows(stream, run, _window_processor(run, late, dedup_horizon))
+
+
+def _run_windows(stream: DataFrame, run: str, proc: WindowCountProcessor) -> WindowCountProcessor:
     rows = stream.select("message_id", "key", "publish_time", "received_at")
     run_to_end(rows.writeStream.foreachBatch(proc).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     proc.flush(stream.sparkSession)
@@ -158,6 +163,21 @@ def windowed_counts(spark: SparkSession, data_dir: str, run_dir: str | None = No
     return spark.table(window_table(spark, run, proc.out_dir))
 
 
+def windowed_counts_idle_flush(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Count a topic with quiet stretches in 5-minute windows that close only when a received row closes them.
+
+    Heartbeats close windows while no readings come, but are not counted.
+    Closed windows land in a table, once each, with the minute they closed in.
+    """
+    run = run_dir or new_run_dir(spark, "windowed_counts_idle_flush")
+    messages = read_message_stream(spark, table_path(data_dir, "sparse_messages"), max_files_per_trigger=FILES_PER_BATCH)
+    proc = ClosedWindowProcessor(f"{run}/windows", f"{run}/window-state", heartbeat_key=HEARTBEAT_KEY)
+    _run_windows(keyed_messages(messages, SPARSE_TOPIC), run, proc)
+    name = run_table("closed_windows", run)
+    register_folder_table(spark, name, CLOSED_SCHEMA, proc.out_dir)
+    return spark.table(name)
+
+
 def windowed_counts_dropped(spark: SparkSession, run_dir: str) -> int:
     """Rows a windowed-count run has dropped as late so far."""
     return WindowCountProcessor(f"{run_dir}/windows", f"{run_dir}/window-state").metrics(spark).collect()[0]["late_rows"] or 0

@@ -40,6 +40,9 @@ ENVELOPE_SCHEMA = T.StructType(
 KEYED_TOPIC = "keyed-readings"
 PLAY_TOPIC = "play-events"
 BULK_TOPIC = "bulk-feed"
+SPARSE_TOPIC = "sparse-readings"
+# Key of rows that a quiet publisher sends to show that time goes on.
+HEARTBEAT_KEY = "__heartbeat__"
 
 
 def read_messages(spark: SparkSession, data_dir: str, table: str = "messages") -> DataFrame:

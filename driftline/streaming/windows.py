@@ -29,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +83,7 @@ WINDOW_OUT_SCHEMA = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
+CLOSED_SCHEMA = T.StructType([*WINDOW_OUT_SCHEMA.fields[:4], T.StructField("closed_at", T.TimestampType())])
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("rows", T.LongType()),
@@ -132,6 +133,8 @@ class WindowCountProcessor:
     late or emitted.
     """
 
+    schema = WINDOW_OUT_SCHEMA
+
     def __init__(
         self,
         out_dir: str,
@@ -175,7 +178,7 @@ class WindowCountProcessor:
         state, prev = self._load_watermark(spark, batch_id)
         if batch_exists(spark, self.out_dir, END):
             # An earlier run took its last windows for finished, but more rows have come.
-            write_batch(empty_frame(spark, WINDOW_OUT_SCHEMA), self.out_dir, END)
+            write_batch(empty_frame(spark, self.schema), self.out_dir, END)
         rows = batch.select(
             "message_id",
             "key",
@@ -203,7 +206,7 @@ class WindowCountProcessor:
             last = minutes.agg(F.max(F.struct("_min", "_before", "_mt")).alias("at"), F.max("_mr").alias("received")).first()
             new_state = Watermark(*last["at"], last["received"]) if last["at"] else state
             marks = minutes.where("_in").select("_min", (F.col("_before") - F.lit(self.delay_us)).alias("_wm"))
-            self._judge(spark, rows, marks, batch_id, prev, new_state, duplicates)
+            self._judge(spark, rows, minutes, marks, batch_id, prev, new_state, duplicates)
         finally:
             minutes.unpersist()
 
@@ -223,7 +226,7 @@ class WindowCountProcessor:
             before = F.greatest(before, F.lit(state.before_max))
         return m.withColumn("_before", before)
 
-    def _judge(self, spark, rows, marks_df, batch_id, prev, new_state, duplicates) -> None:
+    def _judge(self, spark, rows, minutes, marks_df, batch_id, prev, new_state, duplicates) -> None:
         judged = (
             rows.join(marks_df, "_min", "left")
             .withColumn("_ws", F.col("_t") - F.pmod("_t", F.lit(self.size_us)))
@@ -264,7 +267,7 @@ class WindowCountProcessor:
                 else:
                     done = F.col("window_start") + F.lit(self.size_us) <= F.lit(emit_before)
                 emitted_obs = Observation(f"window_emitted_{batch_id}")
-                emitted = self._format(totals.where(done)).observe(emitted_obs, F.count(F.lit(1)).alias("n"))
+                emitted = self._format(totals.where(done), minutes).observe(emitted_obs, F.count(F.lit(1)).alias("n"))
                 write_batch(emitted, self.out_dir, batch_id)
                 write_batch(totals.where(~done), self._folder("open"), batch_id)
             finally:
@@ -305,14 +308,18 @@ class WindowCountProcessor:
     def _seen(self) -> SeenIds:
         return SeenIds(self._folder("seen"), self.horizon_us)
 
-    def _format(self, totals: DataFrame) -> DataFrame:
-        typed = totals.select(
+    def _typed(self, totals: DataFrame, *more: Column) -> DataFrame:
+        return totals.select(
             F.timestamp_micros("window_start").alias("window_start"),
             F.timestamp_micros(F.col("window_start") + F.lit(self.size_us)).alias("window_end"),
             "key",
             "n",
+            *more,
         )
-        return format_window_row(typed).select(*WINDOW_OUT_SCHEMA.fieldNames())
+
+    def _format(self, totals: DataFrame, minutes: DataFrame | None = None) -> DataFrame:
+        """Rows as they go out; ``minutes`` are the arrival minutes of the batch that emits them."""
+        return format_window_row(self._typed(totals)).select(*self.schema.fieldNames())
 
     # -- end of a finite input --------------------------------------------
     def flush(self, spark: SparkSession) -> None:
@@ -329,7 +336,7 @@ class WindowCountProcessor:
 
     # -- reading results ---------------------------------------------------
     def windows(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.out_dir, WINDOW_OUT_SCHEMA).select(*WINDOW_OUT_SCHEMA.fieldNames())
+        return read_batches(spark, self.out_dir, self.schema).select(*self.schema.fieldNames())
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.late_dir, LATE_SCHEMA).select(*LATE_SCHEMA.fieldNames())
@@ -337,3 +344,44 @@ class WindowCountProcessor:
     def metrics(self, spark: SparkSession) -> DataFrame:
         m = read_batches(spark, self._folder("watermark"), BATCH_STATE_SCHEMA)
         return m.agg(*[F.sum(c).cast("bigint").alias(c) for c in METRICS_SCHEMA.fieldNames()])
+
+
+class ClosedWindowProcessor(WindowCountProcessor):
+    """Emits only windows that a received row has closed, with the arrival minute of the first such row.
+
+    A row closes every window that ends at least ``delay`` before its event
+    time. Neither silence nor the end of the input closes a window, so those
+    that no row has closed give no rows and stay open for the next run.
+    """
+
+    schema = CLOSED_SCHEMA
+
+    def _format(self, totals: DataFrame, minutes: DataFrame | None = None) -> DataFrame:
+        """Look up when each window closed, among the batch's minutes and the last one before it.
+
+        Going back from the latest event time, the earliest minute passed so
+        far is the first that closes a window. Both sides of this hold a row
+        per minute or window of the batch's time span, whatever its rows.
+        """
+        reached = minutes.select(F.greatest("_before", "_mt").alias("at"), F.col("_min").alias("minute"), F.lit(None).cast("long").alias("window_start"))
+        closing = F.col("window_start") + F.lit(self.size_us + self.delay_us)
+        windows = totals.select("window_start").distinct().select(closing.alias("at"), F.lit(None).cast("long").alias("minute"), "window_start")
+        # Of equal times the minute comes first: it closes the window.
+        back = Window.orderBy(F.desc("at"), F.col("minute").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+        closed = reached.unionByName(windows).withColumn("closed", F.min("minute").over(back)).where(F.col("window_start").isNotNull())
+        rows = totals.join(closed.select("window_start", "closed"), "window_start")
+        return self._typed(rows, F.timestamp_micros("closed").alias("closed_at"))
+
+    def flush(self, spark: SparkSession) -> None:
+        """Emit the windows that the last arrival minute closed.
+
+        More rows of that minute may come after a restart; the next batch
+        then takes these windows back and counts on.
+        """
+        last = latest_batch_before(spark, self._folder("open"), 1 << 62)
+        state = self._load_watermark(spark, 1 << 62)[0]
+        if last is None or state.at_max is None:
+            return
+        totals = read_batch(spark, self._folder("open"), last, OPEN_SCHEMA)
+        closed = totals.where(F.col("window_start") + F.lit(self.size_us + self.delay_us) <= F.lit(state.at_max))
+        write_batch(self._typed(closed, F.timestamp_micros(F.lit(state.last_minute)).alias("closed_at")), self.out_dir, END)

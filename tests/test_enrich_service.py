@@ -1,75 +1,69 @@
-"""The live lookup client: fallbacks, encoding of keys, call counts and concurrency."""
+"""The live lookup client: encoded keys, repeated calls, timeouts, fallbacks and concurrency."""
 
-import os
-import threading
+import asyncio
 import time
-from urllib.parse import quote
+from collections import Counter
+from urllib.parse import unquote
 
-from driftline.operators.enrich import ERROR_ID, Reply, enrich_with_service
+from driftline.operators.enrich import ERROR_ID
+from driftline.operators.lookup import LookupClient, Reply, enrich_with_service
 
 
-class FakeService:
+class Service:
     """An in-process stand-in for the ID service; every answer here is made up for the test."""
 
-    def __init__(self, log_dir):
-        self.log_dir = log_dir
+    def __init__(self):
+        self.calls, self.active, self.most_active = Counter(), 0, 0
 
-    def __call__(self):
-        log_dir = self.log_dir
-        lock = threading.Lock()
-        active = {"now": 0, "peak": 0}
+    async def __call__(self, request):
+        self.active += 1
+        self.most_active = max(self.most_active, self.active)
+        try:
+            self.calls[request.path] += 1
+            await asyncio.sleep(0.001)
+            key = unquote(request.path)
+            if key.startswith("reset"):
+                raise OSError("connection reset")
+            if key.startswith("hangs"):
+                await asyncio.sleep(3600)
+            if key.startswith("page"):
+                return Reply(500, "<html>server error</html>")
+            if key.startswith("third") and request.attempt < 3:
+                return Reply(503, None)
+            return Reply(204, None) if key.startswith("no body") else Reply(200, "" if key.startswith("empty") else f"id of {key}\n")
+        finally:
+            self.active -= 1
 
-        def call(key, timeout_s):
-            with lock:
-                active["now"] += 1
-                active["peak"] = max(active["peak"], active["now"])
-            try:
-                with open(os.path.join(log_dir, f"calls-{os.getpid()}-{threading.get_ident()}"), "a") as fh:
-                    fh.write(quote(key, safe="") + "\n")
-                if key.startswith("io-error"):
-                    raise OSError("connection reset")
-                if key.startswith("slow"):
-                    time.sleep(0.05)
-                    return Reply(200, "late-id", int(timeout_s * 1000) + 1)
-                if key.startswith("http-500"):
-                    return Reply(500, "<html>server error</html>", 5)
-                if key.startswith("no-body"):
-                    return Reply(204, None, 5)
-                if key.startswith("empty"):
-                    return Reply(200, "", 5)
-                return Reply(200, f"id-{len(key)}\n", 5)
-            finally:
-                with lock:
-                    active["now"] -= 1
-                    with open(os.path.join(log_dir, f"peak-{os.getpid()}-{id(active)}"), "w") as fh:
-                        fh.write(str(active["peak"]))
 
-        return call
+def test_calls_per_key():
+    service = Service()
+    keys = ["a,b,1", "reset", "page", "no body", "empty", "third time", "n\u00e4me & co,#x/y?,3", "a,b,1", None]
+    found = LookupClient(service, max_concurrency=2).look_up(keys)
+    assert found == [
+        ("id of a,b,1\n", 1), (ERROR_ID, 3), (ERROR_ID, 3), (ERROR_ID, 3), ("", 1), ("id of third time\n", 3),
+        ("id of n\u00e4me & co,#x/y?,3\n", 1), ("id of a,b,1\n", 1), (ERROR_ID, 0),
+    ]
+    assert service.calls["a%2Cb%2C1"] == 2 and service.calls["n%C3%A4me%20%26%20co%2C%23x%2Fy%3F%2C3"] == 1
+    assert service.most_active == 2
 
 
-def test_live_client(spark, tmp_path):
-    keys = ["a,b,1", "io-error x", "slow y", "http-500 z", "no-body", "empty", "name & co,#x y,3", "a,b,1"]
-    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "line_no bigint, line string").repartition(3)
-    out = enrich_with_service(df, FakeService(str(tmp_path)), key_col="line", timeout_s=10.0, max_concurrency=2)
-    got = {r["line_no"]: r["UUID"] for r in out.collect()}
-    assert got == {
-        0: "id-5\n",
-        1: ERROR_ID,
-        2: ERROR_ID,
-        3: ERROR_ID,
-        4: ERROR_ID,
-        5: "",
-        6: "id-16\n",
-        7: "id-5\n",
-    }
-    calls = []
-    peaks = []
-    for name in os.listdir(tmp_path):
-        text = open(os.path.join(tmp_path, name)).read()
-        if name.startswith("calls-"):
-            calls += text.split()
-        else:
-            peaks.append(int(text))
-    # One call per row, with the whole key (special characters included).
-    assert sorted(calls) == sorted(quote(k, safe="") for k in keys)
-    assert max(peaks) <= 2
+def test_hanging_calls_end_and_free_their_place():
+    service = Service()
+    began = time.monotonic()
+    found = LookupClient(service, timeout_s=0.2, max_attempts=2, max_concurrency=1).look_up(["hangs", "a", "hangs too"])
+    assert found == [(ERROR_ID, 2), ("id of a\n", 1), (ERROR_ID, 2)]
+    assert 0.8 <= time.monotonic() - began < 3 and service.active == 0
+
+
+def test_pause_doubles_between_attempts():
+    began = time.monotonic()
+    LookupClient(Service(), pause_s=0.1).look_up(["page"] * 20)
+    assert 0.3 <= time.monotonic() - began < 1.5
+
+
+def test_rows_keep_their_columns(spark):
+    df = spark.createDataFrame([(k, f"key {k % 3}", "old", k) for k in range(50)], "line_no bigint, line string, UUID string, extra int").repartition(3)
+    found = enrich_with_service(df, lambda rows: Service(), transport_cols=("extra",))
+    assert found.columns == ["line_no", "line", "UUID", "calls"]
+    assert sorted(map(tuple, found.collect())) == [(k, f"key {k % 3}", f"id of key {k % 3}\n", 1) for k in range(50)]
+    assert enrich_with_service(df.limit(0), lambda rows: Service()).isEmpty()
