@@ -4,71 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.storage import new_run_dir
 
-def _bucket_expr(key: Column, fields, bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Index of the bucket holding ``key``: a balanced CASE tree over sorted bounds (log depth)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(bounds[mid], fields)])
-    return F.when(key > bound, _bucket_expr(key, fields, bounds, mid + 1, hi)).otherwise(_bucket_expr(key, fields, bounds, lo, mid))
 
-
-def sequence_numbers(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    seq_col: str = "seq",
-    start: int = 1,
-    num_partitions: int | None = None,
-    samples_per_partition: int = 64,
-    seed: int = 17,
-) -> DataFrame:
+def sequence_numbers(df: DataFrame, order_cols: Sequence[str], seq_col: str = "seq", start: int = 1, num_partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols``.
 
-    Range bounds over the full ordering key come from a small sample
-    collected on the driver (at most ``samples_per_partition`` rows per
-    partition), so rows sharing one timestamp still spread over partitions
-    by their remaining order columns. Each row's bucket is a deterministic
-    expression of its own key; per-bucket counts (one row per bucket) give
-    the offsets; rows are then numbered inside their bucket. The plan
-    re-computes identically after a lost task, with no copy of the data.
-    Order columns must be orderable scalars; timestamps are compared as
-    epoch microseconds.
+    The rows are dealt to partitions by ranges of their order, sorted there
+    and stored once with their place. A table with one row per partition then
+    says how many rows lie before it, which gives every stored row its number.
+    Rows with equal order columns (exact copies) are told apart by their
+    position in the input, so even a large group of them is spread.
     """
     spark = df.sparkSession
-    n = max(1, num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    key_cols = [
-        (F.unix_micros(c) if dict(df.dtypes)[c].startswith("timestamp") else F.col(c)).alias(f"_k{i}")
-        for i, c in enumerate(order_cols)
-    ]
-    # Last key: the row's position in the input, so rows with equal order
-    # keys (exact copies) can still be split between buckets. It follows the
-    # input's partitioning and order, which a re-read reproduces.
-    key_cols.append(F.monotonically_increasing_id().alias(f"_k{len(order_cols)}"))
-    keyed = df.select("*", *key_cols)
-    kn = [f"_k{i}" for i in range(len(order_cols) + 1)]
-    total = keyed.select(*kn).count()
-    fraction = min(1.0, samples_per_partition * n / max(total, 1))
-    sample = [tuple(r) for r in keyed.select(*kn).sample(False, fraction, seed).orderBy(*kn).collect()]
-    bounds = sorted({sample[(len(sample) * i) // n] for i in range(1, n)}) if sample else []
-    key = F.struct(*[F.col(c) for c in kn])
-    fields = [keyed.schema[c] for c in kn]
-    bucket = _bucket_expr(key, fields, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    assigned = keyed.withColumn("_pid", bucket.cast("int"))
-
-    sizes = {r["_pid"]: r["count"] for r in assigned.groupBy("_pid").count().collect()}
-    running, offsets = 0, {}
-    for pid in sorted(sizes):
-        offsets[pid] = running
-        running += sizes[pid]
-    offset = F.element_at(F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]), F.col("_pid")) if offsets else F.lit(0)
-
-    local = Window.partitionBy("_pid").orderBy(*kn)
-    return (
-        assigned.repartitionByRange(len(bounds) + 1, "_pid")
-        .withColumn(seq_col, (offset + F.row_number().over(local) + F.lit(start - 1)).cast("bigint"))
-        .drop("_pid", *kn)
-    )
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*order_cols, "_position"]
+    ranged = df.withColumn("_position", F.monotonically_increasing_id()).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    run = new_run_dir(spark, "ordered")
+    ranged.drop("_position").withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}).write.parquet(run)
+
+    stored = spark.read.parquet(run)
+    parts = stored.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    # A row per partition: the table does not grow with the rows.
+    offsets = parts.select("_part", (before - F.col("_first") + start).alias("_shift"))
+    return stored.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_place") + F.col("_shift")).alias(seq_col))

@@ -178,6 +178,27 @@ def enrich_lookup_distinct(spark: SparkSession, data_dir: str, answers_dir: str
     return lines.join(stored, "line", "left").select("file_name", "line_no", "line", "UUID", "calls")
 
 
+def two_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact lines without a cell and cells without a contact line, compared byte by byte.
+
+    Each side is counted per key first, so a line repeated many times is one row in the comparison.
+    """
+    lines = contact_lines(spark, data_dir).where("line != ''").groupBy(F.encode("line", "UTF-8").alias("row_key"))
+    loaded = (F.col("family") == "cf") & (F.col("qualifier") == "qualifier")
+    cells = read_table(spark, data_dir, "cell_versions").where(loaded).groupBy("row_key")
+    sides = lines.agg(F.count("*").alias("lines")).join(cells.agg(F.count("*").alias("cells")), "row_key", "full")
+    missing = F.when(F.col("cells").isNull(), "cells").when(F.col("lines").isNull(), "lines")
+    return sides.select("row_key", missing.alias("missing_from"), F.coalesce("lines", "cells").alias("n")).where("missing_from IS NOT NULL")
+
+
+TWO_STORE_AUDIT_SQL = """
+WITH lines AS (SELECT encode(line) AS row_key, count(*) AS n FROM contact_lines WHERE line != '' GROUP BY ALL),
+cells AS (SELECT row_key, count(*) AS n FROM cell_versions WHERE family = 'cf' AND qualifier = 'qualifier' GROUP BY ALL)
+SELECT row_key, 'cells' AS missing_from, n FROM lines WHERE row_key NOT IN (SELECT row_key FROM cells)
+UNION ALL SELECT row_key, 'lines', n FROM cells WHERE row_key NOT IN (SELECT row_key FROM lines)
+"""
+
+
 def duplicate_contact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact lines that occur more than once across the landed files.
 

@@ -201,6 +201,43 @@ def bounded_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _range(spark, 0, bulk_feed_size(spark, data_dir))
 
 
+def subscription_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and minute the messages published, first received, and still waiting at the minute's end.
+
+    Every minute from a topic's first publish or receipt to its last has a
+    row. After the first step, work grows with the minutes, not the messages.
+    """
+    times = read_messages(spark, data_dir).groupBy("topic", "message_id").agg(F.min("publish_time").alias("published"), F.min("received_at").alias("received"))
+    published, received = epoch_floor("published", 60), epoch_floor("received", 60)
+    # A message waits from the minute it is published in until the one it is received in.
+    events = F.array(
+        F.struct(published.alias("minute"), F.lit(1).alias("published"), F.lit(0).alias("received"), F.lit(1).alias("waiting")),
+        F.struct(received.alias("minute"), F.lit(0).alias("published"), F.lit(1).alias("received"), F.lit(0).alias("waiting")),
+        F.struct(F.greatest(published, received).alias("minute"), F.lit(0).alias("published"), F.lit(0).alias("received"), F.lit(-1).alias("waiting")),
+    )
+    changes = times.select("topic", F.inline(events)).groupBy("topic", "minute").agg(*[F.sum(c).alias(c) for c in ("published", "received", "waiting")])
+    minutes = F.sequence(F.min("minute"), F.max("minute"), F.expr("INTERVAL 1 MINUTE"))
+    axis = changes.groupBy("topic").agg(minutes.alias("minutes")).select("topic", F.explode("minutes").alias("minute"))
+    counts = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("published", "received", "waiting")}
+    backlog = F.sum("waiting").over(Window.partitionBy("topic").orderBy("minute"))
+    return axis.join(changes, ["topic", "minute"], "left").withColumns(counts).select("minute", "topic", "published", "received", backlog.alias("backlog"))
+
+
+SUBSCRIPTION_BACKLOG_SQL = """
+WITH times AS (
+  SELECT topic, epoch_us(min(publish_time)) // 60000000 AS p, epoch_us(min(received_at)) // 60000000 AS r
+  FROM messages GROUP BY topic, message_id),
+axis AS (
+  SELECT topic, unnest(range(least(min(p), min(r)), greatest(max(p), max(r)) + 1)) AS m FROM times GROUP BY topic),
+published AS (SELECT topic, p AS m, count(*) AS n FROM times GROUP BY ALL),
+received AS (SELECT topic, r AS m, count(*) AS n FROM times GROUP BY ALL),
+taken AS (SELECT topic, greatest(p, r) AS m, count(*) AS n FROM times GROUP BY ALL)
+SELECT make_timestamp(m * 60000000) AS minute, topic, coalesce(published.n, 0) AS published, coalesce(received.n, 0) AS received,
+       sum(coalesce(published.n, 0) - coalesce(taken.n, 0)) OVER (PARTITION BY topic ORDER BY m)::BIGINT AS backlog
+FROM axis LEFT JOIN published USING (topic, m) LEFT JOIN received USING (topic, m) LEFT JOIN taken USING (topic, m)
+"""
+
+
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and publish hour: messages, deliveries, repeated ids and exact copies.
 
