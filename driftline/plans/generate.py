@@ -8,12 +8,15 @@ the requested count and never passes through the driver.
 
 from __future__ import annotations
 
+import time
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftline.functions.literals import literal_rows
 from driftline.functions.text import first_field_key, message_text
 from driftline.functions.times import parse_utc_millis_text
 from driftline.operators.generate import KNOWN_KINDS, FieldSpec, generate_json, spec_rows, uniform
@@ -104,15 +107,57 @@ def generate_stream(
         .where(F.col("value") < F.lit(ticks))
         .select(F.col("value").alias("seq"), F.col("timestamp").alias("event_time"))
     )
-    msgs = generate_json(tick_stream, fields, seed).withColumn(
-        "message_id", F.concat(F.lit(f"gen-{template_id}-{seed}-"), F.col("seq").cast("string"))
-    )
-    q = publish_stream(msgs, f"{run}/topic", f"{run}/checkpoint", extra=("seq",))
+    q = publish_stream(_generated(tick_stream, fields, template_id, seed), f"{run}/topic", f"{run}/checkpoint", extra=("seq",))
     run_until_offset(q, lambda end: int(end["offset"]) >= ticks)
     back = spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/topic")
     return back.select("seq", "message_id", F.decode("payload", "UTF-8").alias("payload"), "attributes")
 
 
+def _generated(ticks: DataFrame, fields: list[FieldSpec], template_id: int, seed: int) -> DataFrame:
+    message_id = F.concat(F.lit(f"gen-{template_id}-{seed}-"), F.col("seq").cast("string"))
+    return generate_json(ticks, fields, seed).withColumn("message_id", message_id)
+
+
+LOAD_SCHEMA = T.StructType(
+    [T.StructField("second", T.IntegerType()), *[T.StructField(c, T.LongType()) for c in ("due", "published", "backlog")]]
+)
+
+
+def timed_load_test(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    rate: int = 50_000,
+    seconds: int = 20,
+    template_id: int = 2,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Publish ``rate`` fake game events per second for ``seconds``, and report per second whether publishing kept up.
+
+    Message n falls due n / rate seconds after the start. Each write takes
+    all messages that are due by then and not yet published, so the topic
+    always holds an unbroken run of numbers. No write begins after the time
+    limit; one that is under way finishes and counts in the last second.
+    """
+    run = run_dir or new_run_dir(spark, "timed_load_test")
+    fields = template_fields(spark, data_dir, template_id)
+    published, per_second = 0, [0] * seconds
+    start_us, start = time.time_ns() // 1000, time.monotonic()
+    while (elapsed := time.monotonic() - start) < seconds:
+        due = int(elapsed * rate)
+        if due == published:
+            time.sleep(1 / rate)
+            continue
+        event_time = F.timestamp_micros(F.lit(start_us) + F.floor(F.col("id") * 1_000_000 / rate))
+        ticks = spark.range(published, due).select(F.col("id").alias("seq"), event_time.alias("event_time"))
+        publish(_generated(ticks, fields, template_id, seed), f"{run}/topic", extra=("seq",))
+        per_second[min(int(time.monotonic() - start), seconds - 1)] += due - published
+        published = due
+    totals = accumulate(per_second)
+    rows = [(k, rate, n, rate * (k + 1) - total) for k, (n, total) in enumerate(zip(per_second, totals))]
+    return literal_rows(spark, rows, LOAD_SCHEMA)
+
+
 def keyed_test_messages(spark: SparkSession, data_dir: str, n: int, seed: int, names=KEYED_NAMES) -> DataFrame:
     """Rows n = 1..N with payload ``<name>, <n>``, names drawn uniformly by a seeded hash.
 
@@ -282,6 +327,9 @@ def play_event_validation(spark: SparkSession, data_dir: str, run_dir: str | Non
         F.when(~is_object, "bad_json").when(F.col("misfits").isNull(), "no_template").when(F.size("misfits") > 0, "invalid_field").alias("reason"),
     )
     run = run_dir or new_run_dir(spark, "play_event_validation")
+    # Stored once, so that neither output repeats the checks.
+    checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).write.mode("overwrite").parquet(f"{run}/checked")
+    checked = spark.read.schema(EVENT_CHECK_SCHEMA).parquet(f"{run}/checked")
     save_side_table(checked.where(F.col("reason").isNotNull()), "quarantine", run, EVENT_CHECK_SCHEMA)
     return checked.select("message_id", "received_at", "invalid_fields", "reason")
 

@@ -14,14 +14,14 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from driftline.functions.literals import empty_frame
 from driftline.functions.text import is_utf8, message_text
-from driftline.functions.times import epoch_floor, utc_text
+from driftline.functions.times import epoch_floor, parse_utc_millis_text, utc_text
 from driftline.operators.contacts import classify_contacts
 from driftline.operators.routing import route_by_keyword
 from driftline.operators.windows import WINDOW_ROW_COLUMNS
@@ -32,6 +32,7 @@ from driftline.sources.messages import (
     BULK_TOPIC,
     ENVELOPE_SCHEMA,
     HEARTBEAT_KEY,
+    PLAY_TOPIC,
     SPARSE_TOPIC,
     keyed_messages,
     read_message_stream,
@@ -435,6 +436,92 @@ def contacts_file_stream(spark: SparkSession, data_dir: str, run_dir: str | None
     return spark.table(contacts)
 
 
+DEAD_LETTER_SCHEMA = T.StructType(
+    [T.StructField("message_id", T.StringType()), T.StructField("received_at", T.TimestampType()), T.StructField("payload", T.BinaryType())]
+)
+PLAY_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("schema", T.StringType()),
+        T.StructField("event_id", T.StringType()),
+        T.StructField("player_id", T.StringType()),
+        T.StructField("player_level", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("points", T.LongType()),
+        T.StructField("at", T.TimestampType()),
+    ]
+)
+
+
+def typed_play_events(messages: DataFrame) -> DataFrame:
+    """Game events with typed columns, the payload, and ``readable``: whether it is exactly one JSON object.
+
+    A field of another form than its column takes is null. Numbers count as
+    integers only if written as such: 5, but neither 5.0 nor 5e0. An object
+    that repeats a name is not readable.
+    """
+    text = message_text("payload")
+    # The parser ignores what follows a value. A text that ends an array early breaks an object, so both forms
+    # together take one whole value only.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    within = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    one_object = F.schema_of_variant(alone).startswith("ARRAY<OBJECT<") & (F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1)
+    readable = is_utf8("payload") & within.isNotNull() & F.coalesce(one_object, F.lit(False))
+
+    def is_a(path: str, kind: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get("event", f"$.{path}", "variant")) == kind
+
+    def string(path: str) -> Column:
+        return F.when(is_a(path, "STRING"), F.try_variant_get("event", f"$.{path}", "string"))
+
+    def integer(path: str) -> Column:
+        return F.when(is_a(path, "BIGINT"), F.try_variant_get("event", f"$.{path}", "bigint"))
+
+    # Integers of any length keep their digits in the text.
+    number = F.get_json_object("text", "$.player.id")
+    player = F.when(is_a("player.id", "STRING"), F.try_variant_get("event", "$.player.id", "string")).when(number.rlike(r"\A-?[0-9]+\z"), number)
+    events = messages.select("message_id", "received_at", "payload", F.col("attributes.schema").alias("schema"), text.alias("text"), readable.alias("readable"), F.try_parse_json(text).alias("event"))
+    return events.select(
+        "message_id",
+        "received_at",
+        "schema",
+        string("event_id").alias("event_id"),
+        player.alias("player_id"),
+        integer("player.level").alias("player_level"),
+        string("kind").alias("kind"),
+        integer("points").alias("points"),
+        parse_utc_millis_text(string("at")).alias("at"),
+        "payload",
+        "readable",
+    )
+
+
+def land_play_events(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Land game events in a table with typed columns; payloads that cannot be read go to a table of dead letters."""
+    run = run_dir or new_run_dir(spark, "land_play_events")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        events = typed_play_events(batch).persist()
+        try:
+            write_batch(events.where("readable").select(*PLAY_EVENT_SCHEMA.fieldNames()), f"{run}/events", batch_id)
+            write_batch(events.where("NOT readable").select(*DEAD_LETTER_SCHEMA.fieldNames()), f"{run}/dead-letters", batch_id)
+        finally:
+            events.unpersist()
+
+    messages = _messages_stream(spark, data_dir).where(F.col("topic") == PLAY_TOPIC)
+    run_to_end(messages.writeStream.foreachBatch(land).option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    register_folder_table(spark, run_table("dead_letters", run), DEAD_LETTER_SCHEMA, f"{run}/dead-letters")
+    table = run_table("play_events", run)
+    register_folder_table(spark, table, PLAY_EVENT_SCHEMA, f"{run}/events")
+    return spark.table(table)
+
+
+def dead_letters(spark: SparkSession, run_dir: str) -> DataFrame:
+    """What a land_play_events run could not read."""
+    return spark.table(run_table("dead_letters", run_dir))
+
+
 def rate_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None, rows_per_second: int = 10_000, poll_seconds: float = 0.2) -> DataFrame:
     """Ticks 0 .. R-1 at ``rows_per_second``, R being the message table's row count.
 
