@@ -38,6 +38,12 @@ def balanced_rows(docs: DataFrame, labels: DataFrame, most_rows: int) -> tuple[D
     return _with_texts(docs, parts[0].union(parts[1])), float(shift)
 
 
+def label_weights(labels: DataFrame) -> list[float]:
+    """Weights for labels 0 and 1 with which both count the same in all; 1 each if one of them never occurs."""
+    found = {int(r["label"]): r["count"] for r in _usable(labels).groupBy("label").count().collect()}
+    return [sum(found.values()) / (2 * found[k]) for k in (0, 1)] if len(found) == 2 else [1.0, 1.0]
+
+
 def _usable(labels: DataFrame) -> DataFrame:
     usable = labels.filter(F.col("label").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("label").alias("label"))
     return usable.withColumn("place", F.xxhash64("doc_id"))

@@ -3,7 +3,8 @@
 Features are single words, runs of punctuation, and pairs of neighbours, hashed into a fixed
 number of weights and scaled to unit length per document. A word right after itself makes one
 feature whatever the word is. Weights are learnt in one pass with follow-the-regularised-leader
-updates, which keep rare features at zero. A score is one sparse dot product over the whole
+updates, which keep rare features at zero. The rarer label weighs more, so that both count the same
+and a score of 0.5 parts them. A score is one sparse dot product over the whole
 text; null and empty texts get the score of the bias alone.
 """
 
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.llm.labelled import fitted, scored, sigmoid, training_rows
+from driftline.llm.labelled import fitted, label_weights, scored, sigmoid, training_rows
 from driftline.llm.words import hashed_runs, in_pieces, words_and_marks
 from driftline.sources.tables import read_table
 
@@ -53,9 +54,9 @@ class FollowTheLeader:
         z, n = self.z[at], self.n[at]
         return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
 
-    def learn(self, at: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(self, at: np.ndarray, values: np.ndarray, label: int, weight: float = 1.0) -> None:
         weights = self.weights(at)
-        gradient = (sigmoid(weights @ values) - label) * values
+        gradient = weight * (sigmoid(weights @ values) - label) * values
         n = self.n[at]
         grown = n + gradient * gradient
         self.z[at] += gradient - (np.sqrt(grown) - np.sqrt(n)) / ALPHA * weights
@@ -63,13 +64,15 @@ class FollowTheLeader:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> np.ndarray:
+    label_weight = label_weights(labels)
+
     def fit(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         model = FollowTheLeader(1 << BITS)
         for batch in batches:
             for piece in in_pieces(batch["text"]):
                 rows = batch.iloc[piece]
                 for label, (at, values) in zip(rows["label"], features(rows["text"].tolist())):
-                    model.learn(at, values, label)
+                    model.learn(at, values, label, label_weight[label])
         return model.weights()
 
     return fitted(training_rows(docs, labels, most_rows), fit)

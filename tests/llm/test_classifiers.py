@@ -40,3 +40,12 @@ def test_rare_labels_fill_up_to_half_of_the_rows(spark):
         counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
         assert (counts[0], counts[1]) == expected
         assert np.isclose(shift + np.log(counts[1] / counts[0]), np.log(toxic / clean))
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_threshold_parts_good_from_bad_documents(spark, data_root, size):
+    folder = f"{data_root}/{size}"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter("quality is not null")
+    rows = document_quality(spark, folder).filter("held_out").join(labels, "doc_id").toPandas()
+    right = (rows["predicted"] == rows["quality"]).groupby(rows["quality"]).mean()
+    assert right[0] >= 0.8 and right[1] >= 0.95
