@@ -13,16 +13,22 @@ the problem "no call". A call that names an unknown call does not wait for it.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.storage import checkpoint_root
+from driftline.storage import checkpoint_root, new_run_dir
 
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
 
 
+# Calls of one conversation that a task orders: ids alone, about 200 bytes each.
+MOST_CALLS = 500_000
+
+
 def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
@@ -46,25 +52,65 @@ def schema_fault(arguments: object, schema: dict | None) -> str | None:
     return None
 
 
-def _levels(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id and level of all calls outside circles; each round settles one level."""
+def order(calls: Iterable[tuple[str, list[str] | None]]) -> dict[str, int]:
+    """The level of each call id outside circles, from pairs of an id and the ids that it builds on."""
+    needs: dict[str, set[str]] = defaultdict(set)
+    for call_id, after in calls:
+        needs[call_id].update(() if after is None else after)
+    waiting = defaultdict(list)
+    for call_id, own in needs.items():
+        own.intersection_update(needs)
+        for need in own:
+            waiting[need].append(call_id)
+    levels = {}
+    ready, level = [c for c, own in needs.items() if not own], 0
+    while ready:
+        levels.update(dict.fromkeys(ready, level))
+        freed = []
+        for done in ready:
+            for call_id in waiting[done]:
+                needs[call_id].discard(done)
+                if not needs[call_id]:
+                    freed.append(call_id)
+        ready, level = freed, level + 1
+    return levels
+
+
+def _levels(calls: DataFrame, most_calls: int) -> DataFrame:
+    """conv_id, call_id and level of all calls outside circles.
+
+    The ids of a conversation are ordered in one task. Conversations of more than `most_calls` rows do not go there.
+    """
+    calls = calls.select("conv_id", "call_id", "after").filter("call_id is not null and conv_id is not null")
+    # At most one conversation per `most_calls` rows, so this table is small.
+    large = F.broadcast(calls.groupBy("conv_id").count().filter(F.col("count") > most_calls).select("conv_id").checkpoint())
+
+    @F.pandas_udf("array<struct<call_id:string,level:int>>")
+    def ordered(conversations: pd.Series) -> pd.Series:
+        return pd.Series([[{"call_id": c, "level": n} for c, n in order((x["call_id"], x["after"]) for x in own).items()] for own in conversations])
+
+    own = calls.join(large, "conv_id", "left_anti").groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "after")).alias("calls"))
+    levels = own.select("conv_id", F.inline(ordered("calls")))
+    return levels if large.isEmpty() else levels.union(_levels_in_rounds(calls.join(large, "conv_id", "left_semi")))
+
+
+def _levels_in_rounds(calls: DataFrame) -> DataFrame:
+    """The same for conversations of any size; each round settles one level and stores it."""
     key = ["conv_id", "call_id"]
+    folder = new_run_dir(calls.sparkSession, "call-levels")
     known = calls.select(*key).distinct()
     needs = calls.select(*key, F.explode("after").alias("need")).distinct()
     needs = needs.join(known.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi").checkpoint()
-    settled = known.join(needs, key, "left_anti").withColumn("level", F.lit(0)).checkpoint()
-    levels, level = settled, 0
-    while not needs.isEmpty():
-        level += 1
+    settled, level = known.join(needs, key, "left_anti").checkpoint(), 0
+    while not settled.isEmpty():
+        settled.withColumn("level", F.lit(level)).write.mode("append").parquet(folder)
         left = needs.join(settled.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_anti").checkpoint()
-        settled = needs.select(*key).distinct().join(left, key, "left_anti").withColumn("level", F.lit(level)).checkpoint()
-        if settled.isEmpty():
-            break
-        levels, needs = levels.union(settled), left
-    return levels
+        settled = needs.select(*key).distinct().join(left, key, "left_anti").checkpoint()
+        needs, level = left, level + 1
+    return calls.sparkSession.read.schema("conv_id string, call_id string, level int").parquet(folder) if level else settled.withColumn("level", F.lit(0))
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict], most_calls: int = MOST_CALLS) -> DataFrame:
     """Link `calls` (conv_id, call_id, tool, arguments, after) with `results` (conv_id, call_id, content).
 
     `after` lists the calls that a call builds on. Returns conv_id, level, call_id, message (the
@@ -87,7 +133,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     repeated = calls.groupBy(*key).agg((F.count("*") > 1).alias("repeated"))
     first = results.groupBy(*key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
-    called = calls.select(*key, "tool", "arguments").join(repeated, key, "left").join(_levels(calls), key, "left").join(first, key, "left")
+    called = calls.select(*key, "tool", "arguments").join(repeated, key, "left").join(_levels(calls, most_calls), key, "left").join(first, key, "left")
     called = called.withColumn("m", message("call_id", "tool", "arguments", "content")).select(
         "conv_id",
         "level",
