@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from driftline.sources.tables import read_table
+from driftline.storage import checkpoint_root
 
 # Elements without content of their own, elements that start a new block, and elements never read.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,22 +37,31 @@ LEFT_OUT_ROLES = frozenset("alert banner complementary contentinfo dialog form m
 # Classes and ids that mark something beside the article: listed words, alone or with words that only say where or what kind of box.
 _BESIDE = (
     r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|pagination|popup|promo[a-z]*|recommend[a-z]*|related|replies|responses|share|sharing|sidebar|signup|social|sponsor[a-z]*|"
+    r"newsletter|notices?|pagination|popup|promo[a-z]*|recommend[a-z]*|related|replies|responses|share|sharing|side-?bar|signup|social|sponsor[a-z]*|"
     r"subscribe|toolbar|widgets?)"
 )
 _BOX = (
     r"(?:area|articles|bar|block|body|bottom|box|buttons?|container|content|form|global|header|icons|inner|item|left|links?|list|main|media|outer|"
     r"page|panel|posts?|primary|right|secondary|section|site|slot|stories|text|thread|top|unit|wrap|wrapper)"
 )
-LEFT_OUT_NAMES = re.compile(rf"(?<!\S)[^a-z\s]*(?:{_BOX}[^a-z\s]+)*{_BESIDE}(?:[^a-z\s]+(?:{_BESIDE}|{_BOX}))*[^a-z\s]*(?!\S)")
+# Words that say enough whatever stands before them, as in reader-comments.
+_SURELY_BESIDE = r"(?:comments|notices?)"
+LEFT_OUT_NAMES = re.compile(rf"(?<!\S)[^a-z\s]*(?:(?:{_BOX}[^a-z\s]+)*{_BESIDE}|(?:[a-z]+[^a-z\s]+)+{_SURELY_BESIDE})(?:[^a-z\s]+(?:{_BESIDE}|{_BOX}))*[^a-z\s]*(?!\S)")
 # Tags whose start closes an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+# Share of a page's paragraphs that an article without headline holds.
+MOST_PARAGRAPHS = 0.8
+# Hosts up to which their paths are broadcast; beyond, a host's pages are spread over so many tasks.
+MOST_BROADCAST_HOSTS = 1_000_000
+SPREAD = 64
+
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+# Quotes count only where a value starts.
+_ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -158,12 +168,17 @@ def best_path(blocks: list[Block]) -> str | None:
 
 
 def _whole_article(blocks: list[Block], path: str) -> str:
-    """The innermost article or main element around `path`, or else the smallest container that also holds the headline."""
+    """The innermost article or main element around `path`, or else the smallest container that also holds the headline.
+
+    Without any of these, it is the smallest container that holds most paragraphs.
+    """
     around = next(b.paths[: b.paths.index(path) + 1] for b in blocks if path in b.paths)
     headlines = [b.paths for b in blocks if re.search(r"/h1(?:\.[^/]*)?$", b.paths[-1] if b.paths else "")]
     articles = [p for p in around if re.search(r"/(?:article|main)(?:\.[^/]*)?$", p)]
     with_headline = [p for p in articles or around if any(p in paths for paths in headlines)]
-    return (with_headline or articles or [path])[-1]
+    paragraphs = [b.paths for b in blocks if 2 * b.linked < len(b.text)]
+    with_most = [p for p in around if sum(p in paths for paths in paragraphs) >= MOST_PARAGRAPHS * len(paragraphs)]
+    return (with_headline or articles or with_most or [path])[-1]
 
 
 def text_under(blocks: list[Block], path: str | None) -> str:
@@ -185,14 +200,20 @@ def _extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
     return pd.Series([text_under(read_blocks(p), path) for p, path in zip(pages, paths)], dtype=object)
 
 
-def main_text(pages: DataFrame) -> DataFrame:
+def main_text(pages: DataFrame, most_broadcast: int = MOST_BROADCAST_HOSTS) -> DataFrame:
     """One row per page: page_id, url, text, n_chars."""
+    checkpoint_root(pages.sparkSession)
     host = F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
     votes = pages.filter("host is not null").select("host", _vote("html").alias("path")).filter("path is not null")
     counts = votes.groupBy("host", "path").count()
-    winners = counts.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
-    text = pages.join(winners, "host", "left").select("page_id", "url", _extract("html", "path").alias("text"))
+    winners = counts.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path")).checkpoint()
+    if winners.count() <= most_broadcast:
+        found = pages.join(F.broadcast(winners), "host", "left")
+    else:
+        spread = pages.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)))
+        found = spread.join(winners.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))), ["host", "part"], "left")
+    text = found.select("page_id", "url", _extract("html", "path").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
 
 

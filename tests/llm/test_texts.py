@@ -58,12 +58,13 @@ def test_three_clauses_are_not_reported_as_two(spark):
     assert find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["licenses"] == ["BSD-3-Clause"]
 
 
-def test_main_text(spark):
+@pytest.mark.parametrize("most_broadcast", [10, 0])
+def test_main_text(spark, most_broadcast):
     story = "<div class='post-{n}'><h1>Title &amp; more</h1><p>First   line\nof {n}, which goes on for a while.</p><p>Second<br>line with <a href='#'>a link</a>.</p></div>"
     frame = "<html><head><title>no</title><style>p {{}}</style></head><body><nav><a>Home</a></nav>{}<div class='comments'><p>{}</p></div><script>if (a < b) x('<p>')</script><footer>Imprint</footer></body></html>"
     rows = [(n, f"http://Host.example/{n}", frame.format(story.format(n=n), "A reader says much more than the story does. " * 20), "x") for n in range(1, 5)]
     rows += [(5, "http://host.example/5", None, "x"), (6, None, "", "x"), (7, None, "just text", "x"), (8, "http://host.example/8", "<div><p>open", "x")]
-    found = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
+    found = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"), most_broadcast).collect()}
     texts = {n: f"Title & more\nFirst line of {n}, which goes on for a while.\nSecond line with a link." for n in range(1, 5)}
     texts |= {5: "", 6: "", 7: "just text", 8: "open"}
     assert found == {n: (t, len(t)) for n, t in texts.items()}
@@ -80,6 +81,30 @@ def test_wrappers_of_the_article_stay(page):
     assert [b.text for b in blocks] == ["Title", "First part.", "History", "Second part."]
 
 
+@pytest.mark.parametrize("attributes", [
+    'style="overflow: hidden"', 'aria-hidden="false"', 'title="A hidden gem"', 'data-id="sidebar"', 'data-role="banner"', "class=it's",
+    "data-text='class=\"menu\"'", 'data-hidden', 'alt="a > b"', 'class="post comment-free"', "title = 'role=menu'",
+])
+def test_only_the_attributes_themselves_count(attributes):
+    page = f"<body><div><p {attributes}>One, that's it.</p><p>Two isn't.</p></div><div {attributes}><p>Three</p></div></body>"
+    assert [b.text for b in read_blocks(page)] == ["One, that's it.", "Two isn't.", "Three"]
+
+
+@pytest.mark.parametrize("attributes", [
+    "class='reader-comments'", 'class="box user-comments"', "id=article-comments", "class=privacy-notice", "hidden", 'hidden=""', "role=banner", "ROLE = 'Menu'", "class=sideBar",
+])
+def test_boxes_beside_the_article_go(attributes):
+    page = f"<body><div><h1>Title</h1><p>One.</p></div><div {attributes}><p>Other</p></div></body>"
+    assert [b.text for b in read_blocks(page)] == ["Title", "One."]
+
+
+def test_lead_and_sections_without_a_headline():
+    body = "<p>A long paragraph of the story.</p>" * 5
+    page = f"<body><div class='story'><p class='lead'>Lead.</p><div class='body'>{body}</div><div class='end'><p>End.</p></div></div><div class='other'><p>Other</p></div></body>"
+    blocks = read_blocks(page)
+    assert text_under(blocks, best_path(blocks)).split("\n") == ["Lead.", *["A long paragraph of the story."] * 5, "End."]
+
+
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_headline_lead_and_all_sections_are_kept(tag):
     body = "<p>A long paragraph of the story.</p>" * 5
@@ -88,7 +113,8 @@ def test_headline_lead_and_all_sections_are_kept(tag):
     assert text_under(blocks, best_path(blocks)).split("\n") == ["Title", "Lead.", *["A long paragraph of the story."] * 5, "End."]
 
 
-def test_tool_calls(spark):
+@pytest.mark.parametrize("most_calls", [500_000, 3])
+def test_tool_calls(spark, most_calls):
     schemas = {"add": {"properties": {"a": {"type": "integer"}}, "required": ["a"]}}
     # Made-up calls: a chain, a circle, a repeated id, and arguments with every kind of fault.
     calls = [
@@ -99,7 +125,7 @@ def test_tool_calls(spark):
     ]
     results = [("c", str(i), f"é{i}") for i in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)]
     frames = spark.createDataFrame(calls, "conv_id string, call_id string, tool string, arguments string, after array<string>"), spark.createDataFrame(results, "conv_id string, call_id string, content string")
-    rows = link_tool_calls(*frames, schemas).collect()
+    rows = link_tool_calls(*frames, schemas, most_calls).collect()
     found = {r["call_id"]: (r["level"], r["problem"]) for r in rows}
     assert len(rows) == 12
     assert found == {
@@ -109,3 +135,11 @@ def test_tool_calls(spark):
     first = next(r["message"] for r in rows if r["call_id"] == "1")
     assert first == '{"arguments":{"a":1},"id":"1","result":"é1","tool":"add"}' and json.loads(first)
     assert link_tool_calls(frames[0].limit(0), frames[1].limit(0), schemas).isEmpty()
+
+
+def test_long_chains_are_ordered_at_once(spark):
+    # Made-up calls: each builds on the one before.
+    calls = spark.range(10_000).selectExpr("'c' conv_id", "string(id) call_id", "'t' tool", "'{}' arguments", "array(string(id - 1)) after")
+    results = calls.selectExpr("conv_id", "call_id", "'' content")
+    rows = link_tool_calls(calls, results, {"t": {}}).collect()
+    assert sorted((r["level"], r["call_id"]) for r in rows) == [(k, str(k)) for k in range(10_000)]
