@@ -31,7 +31,7 @@ class SeenIds:
         fs, path = hadoop_fs(spark, f"{self.folder}/index")
         if not fs.exists(path):
             return []
-        index = spark.read.schema(INDEX_SCHEMA.add(BATCH_COL, T.LongType())).parquet(f"{self.folder}/index")
+        index = spark.read.schema(T.StructType([*INDEX_SCHEMA.fields, T.StructField(BATCH_COL, T.LongType())])).parquet(f"{self.folder}/index")
         index = index.where(F.col(BATCH_COL) < F.lit(before_batch))
         if earliest_us is not None:
             index = index.where(F.col("max_received") >= F.lit(earliest_us - self.horizon_us))

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from driftline.functions.literals import empty_frame, literal_rows
 from driftline.operators.windows import format_window_row
-from driftline.streaming.batches import batch_exists, latest_batch_before, read_batch, read_batches, write_batch
+from driftline.streaming.batches import batch_exists, latest_batch_before, read_batch, read_batches, remove_batch, write_batch
 from driftline.streaming.seen import SeenIds
 
 MICROS = 1_000_000
@@ -92,7 +92,7 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("emitted", T.LongType()),
     ]
 )
-# Per batch: the watermark after it and what it counted, in one small row.
+# Per batch: the watermark after it and what the run has counted so far, in one small row.
 BATCH_STATE_SCHEMA = T.StructType([*WM_SCHEMA.fields, *METRICS_SCHEMA.fields])
 
 
@@ -116,6 +116,7 @@ class Watermark:
     before_max: int | None = None
     at_max: int | None = None
     max_received: int | None = None
+    counted: tuple[int, ...] = (0, 0, 0, 0)
 
 
 class WindowCountProcessor:
@@ -151,6 +152,7 @@ class WindowCountProcessor:
         self.late_dir = late_dir
         self.size_us = int(window_seconds) * MICROS
         self.delay_us = int(delay_seconds) * MICROS
+        self._written: list[int] = []
         self.horizon_us = None if dedup_horizon_seconds is None else int(dedup_horizon_seconds) * MICROS
 
     # -- state -------------------------------------------------------------
@@ -165,7 +167,7 @@ class WindowCountProcessor:
         if not rows:
             return Watermark(), prev
         r = rows[0]
-        return Watermark(r.last_minute, r.before_max, r.at_max, r.max_received), prev
+        return Watermark(*r[: len(WM_SCHEMA)], tuple(r[len(WM_SCHEMA) :])), prev
 
     def _load(self, spark: SparkSession, name: str, prev: int | None, schema: T.StructType) -> DataFrame:
         if prev is None:
@@ -204,7 +206,7 @@ class WindowCountProcessor:
         minutes = self._minutes(spark, rows, state).persist()
         try:
             last = minutes.agg(F.max(F.struct("_min", "_before", "_mt")).alias("at"), F.max("_mr").alias("received")).first()
-            new_state = Watermark(*last["at"], last["received"]) if last["at"] else state
+            new_state = Watermark(*last["at"], last["received"], state.counted) if last["at"] else state
             marks = minutes.where("_in").select("_min", (F.col("_before") - F.lit(self.delay_us)).alias("_wm"))
             self._judge(spark, rows, minutes, marks, batch_id, prev, new_state, duplicates)
         finally:
@@ -277,17 +279,19 @@ class WindowCountProcessor:
                 judged.unpersist()
         counts = observed_or_zero(seen)
         n_emitted = observed_or_zero(emitted_obs).get("n", 0)
-        row = (
-            new_state.last_minute,
-            new_state.before_max,
-            new_state.at_max,
-            new_state.max_received,
-            counts.get("rows", 0) + duplicates,
-            duplicates,
-            counts.get("late", 0),
-            n_emitted,
-        )
+        counted = (counts.get("rows", 0) + duplicates, duplicates, counts.get("late", 0), n_emitted)
+        so_far = [a + b for a, b in zip(new_state.counted, counted)]
+        row = (new_state.last_minute, new_state.before_max, new_state.at_max, new_state.max_received, *so_far)
         write_batch(literal_rows(spark, [row], BATCH_STATE_SCHEMA), self._folder("watermark"), batch_id)
+        self._expire(spark, batch_id)
+
+    def _expire(self, spark: SparkSession, batch_id: int) -> None:
+        """Drop the state that this run wrote before the previous batch: a re-run needs that one, and nothing older."""
+        self._written.append(batch_id)
+        while self._written[0] < batch_id - 1:
+            old = self._written.pop(0)
+            for name in ("open", "watermark"):
+                remove_batch(spark, self._folder(name), old)
 
     def _dedup(self, spark: SparkSession, rows: DataFrame, batch_id: int):
         """Keep each message_id's first receipt; drop ids already seen within the horizon."""
@@ -342,8 +346,8 @@ class WindowCountProcessor:
         return read_batches(spark, self.late_dir, LATE_SCHEMA).select(*LATE_SCHEMA.fieldNames())
 
     def metrics(self, spark: SparkSession) -> DataFrame:
-        m = read_batches(spark, self._folder("watermark"), BATCH_STATE_SCHEMA)
-        return m.agg(*[F.sum(c).cast("bigint").alias(c) for c in METRICS_SCHEMA.fieldNames()])
+        """What the run has counted in all its batches."""
+        return literal_rows(spark, [self._load_watermark(spark, 1 << 62)[0].counted], METRICS_SCHEMA)
 
 
 class ClosedWindowProcessor(WindowCountProcessor):

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from driftline.plans.streams import windowed_counts_idle_flush
+from driftline.sources.messages import HEARTBEAT_KEY, SPARSE_TOPIC, keyed_messages, read_message_stream
+from driftline.streaming.windows import ClosedWindowProcessor
 from tests import brute as B
 from tests.compare import assert_same
 
@@ -69,3 +71,21 @@ def test_only_a_late_enough_row_closes_a_window(spark, scratch, last_minute, n):
     os.makedirs(f"{scratch}/tables")
     pq.write_table(pa.table(rows).cast(schema), f"{scratch}/tables/sparse_messages.parquet")
     assert windowed_counts_idle_flush(spark, f"{scratch}/tables", run_dir=f"{scratch}/run").count() == n
+
+
+def test_state_folders_stay_few(spark, sf01, scratch):
+    folder = f"{scratch}/topic"
+    for k, part in split(sf01, folder, [c / 8 for c in range(1, 8)]):
+        pq.write_table(part, f"{folder}/part-{k}.parquet")
+        os.utime(f"{folder}/part-{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    processor = ClosedWindowProcessor(f"{scratch}/windows", f"{scratch}/state", heartbeat_key=HEARTBEAT_KEY)
+    rows = keyed_messages(read_message_stream(spark, folder, max_files_per_trigger=1), SPARSE_TOPIC)
+    query = rows.writeStream.foreachBatch(processor).option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    processor.flush(spark)
+    for name in ("open", "watermark"):
+        assert len([f for f in os.listdir(f"{scratch}/state/{name}") if f.startswith("batch_id=")]) == 2
+    assert_same(processor.windows(spark), expected(sf01))
+    counted = processor.metrics(spark).first()
+    readings = sum(B.key_of(B.text_of(r["payload"])) != HEARTBEAT_KEY for r in B.rows(sf01, "sparse_messages"))
+    assert counted["rows"] == readings and counted["late_rows"] > 0
