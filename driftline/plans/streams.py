@@ -454,9 +454,11 @@ PLAY_EVENT_SCHEMA = T.StructType(
 )
 
 
-def typed_play_events(messages: DataFrame) -> DataFrame:
+def typed_play_events(messages: DataFrame, *more: str) -> DataFrame:
     """Game events with typed columns, the payload, and ``readable``: whether it is exactly one JSON object.
 
+    ``more`` columns of the messages are kept as they are.
+
     A field of another form than its column takes is null. Numbers count as
     integers only if written as such: 5, but neither 5.0 nor 5e0. An object
     that repeats a name is not readable.
@@ -481,7 +483,7 @@ def typed_play_events(messages: DataFrame) -> DataFrame:
     # Integers of any length keep their digits in the text.
     number = F.get_json_object("text", "$.player.id")
     player = F.when(is_a("player.id", "STRING"), F.try_variant_get("event", "$.player.id", "string")).when(number.rlike(r"\A-?[0-9]+\z"), number)
-    events = messages.select("message_id", "received_at", "payload", F.col("attributes.schema").alias("schema"), text.alias("text"), readable.alias("readable"), F.try_parse_json(text).alias("event"))
+    events = messages.select("message_id", "received_at", "payload", F.col("attributes.schema").alias("schema"), text.alias("text"), readable.alias("readable"), F.try_parse_json(text).alias("event"), *more)
     return events.select(
         "message_id",
         "received_at",
@@ -494,6 +496,7 @@ def typed_play_events(messages: DataFrame) -> DataFrame:
         parse_utc_millis_text(string("at")).alias("at"),
         "payload",
         "readable",
+        *more,
     )
 
 

@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="driftline-")
     spark.sparkContext.setCheckpointDir(root)
     return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")

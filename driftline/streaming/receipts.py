@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftline.sources.messages import MESSAGE_SCHEMA
-from driftline.streaming.batches import read_batches, write_batch
+from driftline.streaming.batches import read_batch, read_batches, write_batch
 from driftline.streaming.seen import SeenIds
 
 RECEIPT_SCHEMA = T.StructType(
@@ -56,12 +56,15 @@ class FirstReceiptProcessor:
             )
             write_batch(fresh, self.receipts_dir, batch_id)
             write_batch(per_id.select("message_id", "deliveries"), self.deliveries_dir, batch_id)
-            written = spark.read.schema(RECEIPT_SCHEMA).parquet(f"{self.receipts_dir}/batch_id={batch_id}")
-            ids = written.select("message_id", F.unix_micros("first_received_at").alias("received_at"))
+            ids = self.first_receipts(spark, batch_id).select("message_id", F.unix_micros("first_received_at").alias("received_at"))
             self.seen.add(spark, ids, batch_id, span["lo"], span["hi"])
         finally:
             per_id.unpersist()
 
+    def first_receipts(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The messages that a batch received first."""
+        return read_batch(spark, self.receipts_dir, batch_id, RECEIPT_SCHEMA)
+
     def result(self, spark: SparkSession) -> DataFrame:
         """First receipts joined with their total deliveries."""
         receipts = read_batches(spark, self.receipts_dir, RECEIPT_SCHEMA).select(*RECEIPT_SCHEMA.fieldNames())
