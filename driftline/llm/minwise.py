@@ -19,6 +19,10 @@ from driftline.llm.components import joined_labels, smallest_reachable
 PLACES = 48
 # Sets in a node that are compared one by one; larger nodes branch again.
 LEAF = 250
+# Members of a larger node that all others are compared with before it branches.
+LEADS = 4
+# Share of equal places from which a set counts as covered by a lead.
+CLOSE = 0.9
 # Further rounds of two branchings each; what still sits in a large node then agrees at so many
 # places that it is taken for one group of candidates, without comparisons.
 DEEPEST = 4
@@ -93,6 +97,36 @@ def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"u": ids[moved], "v": ids[roots[moved]]})
 
 
+def _near_leads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        if not len(rows):
+            continue
+        own = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, 1, PLACES)
+        leads = np.frombuffer(b"".join(rows["lead_signatures"]), "<u2").reshape(-1, LEADS, PLACES)
+        equal = (own == leads).mean(axis=2)
+        near = [ids[e >= LIKELY + CLOSE - 1] for ids, e in zip(rows["leads"], equal)]
+        yield rows[["node", "id", "signature"]].assign(near=near, covered=equal.max(axis=1) >= CLOSE)
+
+
+def compared_with_leads(rows: DataFrame) -> DataFrame:
+    """`rows` (node, id, signature) with the leads of their node that they resemble, and whether one covers them.
+
+    Two sets that are likely similar differ at a share of 1 - LIKELY of the places at most. If a
+    lead covers one of them, the other differs from that lead at 1 - CLOSE more at most, which is
+    what counts as near. So a covered set and all sets like it are linked through the lead, and it
+    can leave the node: a large group of near copies is settled in one pass over its rows.
+    """
+    firsts = [F.min(F.struct(F.xxhash64(F.lit(k), "id"), "id", "signature")).alias(f"lead{k}") for k in range(LEADS)]
+    leads = rows.groupBy("node").agg(*firsts).select(
+        "node",
+        F.array(*[f"lead{k}.id" for k in range(LEADS)]).alias("leads"),
+        F.concat(*[f"lead{k}.signature" for k in range(LEADS)]).alias("lead_signatures"),
+    )
+    return rows.join(leads, "node").mapInPandas(
+        _near_leads, "node long, id long, signature binary, near array<long>, covered boolean"
+    )
+
+
 def candidate_groups(signed: DataFrame, nodes: DataFrame, share: float) -> DataFrame:
     """Columns id and component: groups that hold, with high recall, all links of their members.
 
@@ -112,7 +146,10 @@ def candidate_groups(signed: DataFrame, nodes: DataFrame, share: float) -> DataF
             groups.append(large.join(first, "node").select("id", "low"))
         else:
             members = members.join(large.select("id").distinct(), "id").checkpoint()
-            nodes = branch(branch(large.join(members, "id"), share), share).checkpoint()
+            compared = compared_with_leads(large.join(members, "id")).checkpoint()
+            groups.append(compared.select("id", F.explode("near").alias("low")).filter("id != low").distinct())
+            rest = compared.filter(~F.col("covered")).select("node", "id", "signature")
+            nodes = branch(branch(rest, share), share).checkpoint()
     # Similar sets meet in many nodes; nodes with the same members are compared once.
     leaf_rows = reduce(DataFrame.union, leaves).distinct().select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id"))
     leaf_rows = leaf_rows.join(signed, "id").select("node", "id", "signature")
