@@ -18,6 +18,17 @@ from pyspark.sql import functions as F
 from driftline.storage import checkpoint_root
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows` as a checkpoint, without the shuffle files that led to it.
+
+    Spark deletes shuffle files once its driver has collected the plans that refer to them. A
+    driver with little to do rarely collects, so long jobs would keep all of them on disk.
+    """
+    rows = rows.checkpoint()
+    rows.sparkSession._jvm.System.gc()
+    return rows
+
+
 def joined_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to n - 1 the smallest node that each reaches over the edges a[i] - b[i]."""
     labels = np.arange(n)
@@ -66,7 +77,8 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Columns id and component, for every id of `edges` (two columns of longs) but the smallest ones."""
     checkpoint_root(edges.sparkSession)
-    edges = edges.toDF("u", "v").mapInPandas(_join_locally, "u long, v long").distinct().checkpoint()
+    edges = edges.toDF("u", "v").mapInPandas(_join_locally, "u long, v long").distinct()
+    edges = stored(edges)
     while not _are_stars(edges):
         edges = _stars(_stars(edges, large=True), large=False).checkpoint()
     return edges.toDF("id", "component")

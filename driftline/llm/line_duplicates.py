@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.llm.components import stored
 from driftline.llm.minwise import at_place, candidate_groups, confirmed_groups, signatures
 from driftline.llm.words import in_pieces, mix
 from driftline.sources.tables import read_table
@@ -108,11 +109,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     place = F.struct("doc_id", "line")
-    distinct = (
+    distinct = stored(
         _describe(docs, signed=True)
         .groupBy("id")
         .agg(F.min(place).alias("place"), F.first("size").alias("size"), F.first("signature").alias("signature"))
-        .checkpoint()
     )
     bands = [
         F.xxhash64(F.lit(b), *[at_place(F.lit(b * BAND_PLACES + k)) for k in range(BAND_PLACES)]) for b in range(BANDS)
@@ -133,11 +133,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """`docs` with shortened texts and one more column, n_removed; all other columns stay as they are."""
+    """`docs` with shortened texts and the column n_removed, which replaces one of that name; all others stay."""
     gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda _, k: ~F.array_contains("_gone", k.cast("long")))
-    empty = F.forall(left, lambda x: F.length(F.trim(x)) == 0)
+    empty = F.forall(left, lambda x: ~F.rlike(x, F.lit(r"[^\x00-\x20\xA0]")))
     return (
         docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
         .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).when(empty, "").otherwise(F.array_join(left, "\n")))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.components import joined_labels, smallest_reachable
+from driftline.llm.components import joined_labels, smallest_reachable, stored
 
 PLACES = 48
 # Sets in a node that are compared one by one; larger nodes branch again.
@@ -135,7 +135,7 @@ def candidate_groups(signed: DataFrame, nodes: DataFrame, share: float) -> DataF
     leaves, groups, members = [], [], signed
     for depth in range(DEEPEST + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-        shared = nodes.select("node", "id").join(sizes.hint("shuffle_hash"), "node").checkpoint()
+        shared = stored(nodes.select("node", "id").join(sizes.hint("shuffle_hash"), "node"))
         small = shared.filter(F.col("n") <= LEAF).groupBy("node")
         leaves.append(small.agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids"))
         large = shared.filter(F.col("n") > LEAF).select("node", "id")

@@ -29,5 +29,11 @@ def test_first_line_of_each_group_stays(spark):
     assert found[1]["line"] == "a" and found[1]["id"] == "b"
 
 
+def test_only_a_tab_left_and_a_column_of_the_same_name(spark):
+    line = "The same line stands in both of these documents"
+    docs = spark.createDataFrame([(1, line, 7), (2, f"{line}\n\t", 7)], "doc_id long, text string, n_removed long")
+    assert {tuple(r) for r in without_repeated_lines(docs).select("doc_id", "text", "n_removed").collect()} == {(1, line, 0), (2, "", 1)}
+
+
 def test_no_documents(spark):
     assert without_repeated_lines(spark.createDataFrame([], DOCS)).isEmpty()
