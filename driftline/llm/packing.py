@@ -14,12 +14,12 @@ as often as they occur. No row is moved between tasks, so no hot key can arise.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,10 @@ SEQUENCE_LENGTH = 4096
 END_ID = 2
 # Open windows that a task holds before it closes them: 2,048 x 4,096 ids are 32 MB.
 MOST_OPEN = 2048
-# Words whose ids a worker remembers between documents and tasks.
-MOST_WORDS = 700_000
+# Words whose ids a worker remembers between documents and tasks: about 40 MB.
+MOST_WORDS = 1_200_000
+# Characters encoded at once, so that temporary arrays stay small.
+PIECE_CHARACTERS = 500_000
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
@@ -48,31 +50,45 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._split = word_parts()
-        self._ids: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Sorted hashes of known words, and where the ids of each start and how many they are.
+        self._known = np.zeros(0, np.uint64)
+        self._starts = self._sizes = np.zeros(0, np.uint32)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, places: np.ndarray, hashes: np.ndarray, words: list[str]) -> None:
+        """Insert words that are not known yet at their places among the known ones."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.uint32, len(found))
+        starts = len(self._ids) + np.cumsum(sizes) - sizes
+        self._known = np.insert(self._known, places, hashes)
+        self._starts = np.insert(self._starts, places, starts.astype(np.uint32))
+        self._sizes = np.insert(self._sizes, places, sizes)
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         whole = {k: t for k, t in enumerate(texts) if any(s in t for s in self._special)}
         words = self._split(["" if k in whole else t for k, t in enumerate(texts)])
         distinct, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self._ids]
-        if len(self._ids) + len(new) > MOST_WORDS:
-            self._ids.clear()
-            new = range(len(keys))
-        data, starts, ends = words.data.tobytes(), words.starts[first].tolist(), words.ends[first].tolist()
-        strings = [data[starts[k] : ends[k]].decode("utf-8", "surrogatepass") for k in new]
-        found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        self._ids.update(zip((keys[k] for k in new), (array("I", e.ids).tobytes() for e in found)))
-
-        parts = [self._ids[h] for h in keys]
-        ids = np.frombuffer(b"".join(parts), np.uint32)
-        sizes = np.array([len(p) // 4 for p in parts], np.int64)
-        # Lay the ids of every word in a row: each word's own run of places in `ids`.
-        lengths = sizes[of]
-        ends_of_words = np.concatenate([[0], np.cumsum(lengths)])
-        shift = (np.cumsum(sizes) - sizes)[of] - ends_of_words[:-1]
-        ids = ids[np.repeat(shift, lengths) + np.arange(ends_of_words[-1])]
-        cuts = ends_of_words[words.offsets].tolist()
+        if len(self._known) + len(distinct) > MOST_WORDS:
+            self._forget()
+        places = np.searchsorted(self._known, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = places < len(self._known)
+        new[inside] = self._known[places[inside]] != distinct[inside]
+        if new.any():
+            data, spans = words.data.tobytes(), zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            self._learn(places[new], distinct[new], [data[a:b].decode("utf-8", "surrogatepass") for a, b in spans])
+            places += np.cumsum(new) - new
+
+        # Lay the ids of every word in a row: each word's own run of places in the known ids.
+        lengths = self._sizes[places].astype(np.int64)[of]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        shift = self._starts[places].astype(np.int64)[of] - ends[:-1]
+        ids = self._ids[np.repeat(shift, lengths) + np.arange(ends[-1])]
+        cuts = ends[words.offsets].tolist()
         encoded = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         for k, text in whole.items():
             encoded[k] = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -112,6 +128,9 @@ class SumOfSquaresPacker:
         while len(piece.ids) >= self.length:
             full, piece = piece.cut(self.length)
             done.append([full])
+        if done:
+            # The rest of a long document must not keep all its ids in memory.
+            piece = piece._replace(ids=piece.ids.copy())
         if size := len(piece.ids):
             change = self.growth[size:] - self.relief[: self.length - size + 1]
             level = len(change) - 1 - int(np.argmin(change[::-1]))  # of equal ones the fullest window
@@ -178,11 +197,11 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, length: int
     `start` is the piece's place in its document and `offset` its place in its sequence.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizers.get(tokenizer_path) or _tokenizers.setdefault(tokenizer_path, WordTokenizer(tokenizer_path))
-        packer, next_id = SumOfSquaresPacker(length), TaskContext.get().partitionId() << 36
+        packer, next_id, id_type = SumOfSquaresPacker(length), TaskContext.get().partitionId() << 36, None
 
-        def rows(windows: list[list[Piece]]) -> pd.DataFrame:
+        def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
             nonlocal next_id
             out = []
             for window in windows:
@@ -191,19 +210,25 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, length: int
                     out.append((p.doc_id, p.start, len(p.ids), p.ids.astype("<u4").tobytes(), p.doc_tokens, next_id, offset))
                     offset += len(p.ids)
                 next_id += 1
-            return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            columns, long = zip(*out), pa.int64()
+            types = [id_type, long, long, pa.binary(), long, long, long]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
         for batch in batches:
-            for piece in in_pieces(batch["text"]):
-                part, done = batch.iloc[piece], []
-                for doc_id, ids in zip(part["doc_id"].tolist(), tokenizer.encode([t or "" for t in part["text"]])):
+            id_type = batch["doc_id"].type
+            for piece in in_pieces((t.as_py() for t in batch["text"]), PIECE_CHARACTERS):
+                part, done = batch.slice(piece.start, piece.stop - piece.start), []
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode([t or "" for t in part["text"].to_pylist()])):
                     ids = np.append(ids, np.uint32(end_id))
                     done += packer.add(Piece(doc_id, 0, ids, len(ids)))
-                yield rows(done)
-        yield rows(packer.close())
+                if done:
+                    yield rows(done)
+        if done := packer.close():
+            yield rows(done)
 
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 

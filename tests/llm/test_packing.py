@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from driftline.llm import packing
 from driftline.llm.packing import pack, tokenizer_file
 
 
@@ -31,3 +32,22 @@ def test_round_trip_and_little_padding(spark, sf01):
         size = sum(p["length"] for p in own)
         assert size <= 4096 and size & (size - 1) == 0  # full, or a power of two: no padding
     assert pack(docs.limit(0), tokenizer_file()).isEmpty()
+
+
+def test_word_ids_stay_right_when_the_memory_is_full(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "MOST_WORDS", 40)
+    known, plain = packing.WordTokenizer(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    # Made-up words, some of which come back after they were forgotten.
+    for k in range(12):
+        texts = [" ".join(f"word{'abcdefg'[i % 7]}{chr(97 + i)} it's" for i in range(k, k + 9)), "", "the same words"]
+        assert [ids.tolist() for ids in known.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(known._known) <= 40
+
+
+def test_the_rest_of_a_long_document_does_not_hold_all_its_ids():
+    packer = packing.SumOfSquaresPacker(length=8)
+    packer.add(packing.Piece(1, 0, np.arange(803, dtype=np.uint32), 803))
+    (window,) = [w for level in packer.windows for w in level]
+    assert window[0].ids.tolist() == [800, 801, 802] and window[0].ids.base is None
