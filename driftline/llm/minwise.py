@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.components import joined_labels, smallest_reachable, stored
+from driftline.llm.words import mix
 
 PLACES = 48
 # Sets in a node that are compared one by one; larger nodes branch again.
 LEAF = 250
+# Sets in a node that branches within one task: signatures of 2 MB. Larger ones branch over all tasks.
+IN_ONE_TASK = 20_000
 # Members of a larger node that all others are compared with before it branches.
 LEADS = 4
 # Share of equal places from which a set counts as covered by a lead.
@@ -79,21 +82,77 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
         yield pd.concat(held, ignore_index=True)
 
 
-def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in whole_groups(batches, "node"):
-        nodes, ids = rows["node"].to_numpy(), rows["id"].to_numpy()
-        signature = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, PLACES)
-        a, b, i, k = [], [], np.arange(len(nodes)), 0
+def _centres(leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each place the value that most leads of a row share, and the share of places where each lead has it.
+
+    Near copies of one text differ from each other twice as much as from that text, which is what
+    their centre stands for.
+    """
+    votes = sum((leads == leads[:, k : k + 1]).astype(np.int8) for k in range(LEADS))
+    centres = np.take_along_axis(leads, votes.argmax(axis=1)[:, None], axis=1)
+    return centres, (leads == centres).mean(axis=2)
+
+
+def _near(own: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of its leads each signature must be linked with, and whether they cover it."""
+    equal = (own[:, None] == leads).mean(axis=2)
+    centres, leads_equal = _centres(leads)
+    # A centre counts only where it covers leads; the closest of them stands for it.
+    central = np.where((leads_equal >= CLOSE).sum(axis=1) > 1, (own == centres[:, 0]).mean(axis=1), 0)
+    near = equal >= LIKELY + CLOSE - 1
+    near[np.arange(len(own)), leads_equal.argmax(axis=1)] |= central >= LIKELY + CLOSE - 1
+    return near, np.maximum(equal.max(axis=1), central) >= CLOSE
+
+
+def _branched(nodes: np.ndarray, members: np.ndarray, signature: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """What `branch` does, for nodes within a task."""
+    again = np.flatnonzero(mix(nodes) % np.uint64(1000) < int(1000 * (1 / share - 1)))
+    pick = np.repeat(np.array([1, 2], np.uint64), [len(nodes), len(again)])
+    nodes, members = np.concatenate([nodes, nodes[again]]), np.concatenate([members, members[again]])
+    picked = mix(nodes + pick)
+    return mix(picked ^ mix(signature[members, picked % np.uint64(PLACES)].astype(np.uint64) + np.uint64(1))), members
+
+
+def likely_links(nodes: np.ndarray, signature: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows with likely similar signatures in the same node; `nodes` is sorted."""
+    a, b, members = [], [], np.arange(len(nodes))
+    for depth in range(DEEPEST + 1):
+        _, starts, of, sizes = np.unique(nodes, return_index=True, return_inverse=True, return_counts=True)
+        large = sizes[of] > LEAF
+        i, k = np.flatnonzero(~large), 0
         while len(i):
             k += 1
             i = i[i + k < len(nodes)]
             i = i[nodes[i] == nodes[i + k]]
             for part in np.array_split(i, len(i) // 50_000 + 1):
-                likely = part[(signature[part] == signature[part + k]).mean(axis=1) >= LIKELY]
-                a.append(likely)
-                b.append(likely + k)
-        roots = joined_labels(len(nodes), np.concatenate(a), np.concatenate(b))
-        moved = roots != np.arange(len(nodes))
+                u, v = members[part], members[part + k]
+                likely = (signature[u] == signature[v]).mean(axis=1) >= LIKELY
+                a.append(u[likely])
+                b.append(v[likely])
+        if not large.any():
+            break
+        starts, sizes, nodes, own = starts[of[large]], sizes[of[large]].astype(np.uint64), nodes[large], members[large]
+        if depth == DEEPEST:
+            a.append(own)
+            b.append(members[starts])
+            break
+        leads = np.stack([members[starts + (mix(nodes + np.uint64(k)) % sizes).astype(np.int64)] for k in range(LEADS)], axis=1)
+        near, covered = _near(signature[own], signature[leads])
+        i, k = near.nonzero()
+        a.append(own[i])
+        b.append(leads[i, k])
+        nodes, members = _branched(*_branched(nodes[~covered], own[~covered], signature, share), signature, share)
+        order = np.argsort(nodes, kind="stable")
+        nodes, members = nodes[order], members[order]
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _likely_pairs(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
+    for rows in whole_groups(batches, "node"):
+        ids = rows["id"].to_numpy()
+        signature = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, PLACES)
+        roots = joined_labels(len(ids), *likely_links(rows["node"].to_numpy().view(np.uint64), signature, share))
+        moved = roots != np.arange(len(ids))
         yield pd.DataFrame({"u": ids[moved], "v": ids[roots[moved]]})
 
 
@@ -101,20 +160,22 @@ def _near_leads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         if not len(rows):
             continue
-        own = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, 1, PLACES)
-        leads = np.frombuffer(b"".join(rows["lead_signatures"]), "<u2").reshape(-1, LEADS, PLACES)
-        equal = (own == leads).mean(axis=2)
-        near = [ids[e >= LIKELY + CLOSE - 1] for ids, e in zip(rows["leads"], equal)]
-        yield rows[["node", "id", "signature"]].assign(near=near, covered=equal.max(axis=1) >= CLOSE)
+        own = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, PLACES)
+        near, covered = _near(own, np.frombuffer(b"".join(rows["lead_signatures"]), "<u2").reshape(-1, LEADS, PLACES))
+        # Leads that one set joins need no second set to join them: from then on, one link a set is enough.
+        joined = pd.DataFrame(near).assign(node=rows["node"].to_numpy()).duplicated()
+        links = [ids[n][:1] if j else ids[n] for ids, n, j in zip(rows["leads"], near, joined)]
+        yield rows[["node", "id", "signature"]].assign(near=links, covered=covered)
 
 
 def compared_with_leads(rows: DataFrame) -> DataFrame:
-    """`rows` (node, id, signature) with the leads of their node that they resemble, and whether one covers them.
+    """`rows` (node, id, signature) with links to leads of their node that they resemble, and whether one covers them.
 
     Two sets that are likely similar differ at a share of 1 - LIKELY of the places at most. If a
     lead covers one of them, the other differs from that lead at 1 - CLOSE more at most, which is
     what counts as near. So a covered set and all sets like it are linked through the lead, and it
-    can leave the node: a large group of near copies is settled in one pass over its rows.
+    can leave the node: a large group of near copies is settled in one pass over its rows. The same
+    holds for the centre of the leads, which covers near copies that the leads themselves miss.
     """
     firsts = [F.min(F.struct(F.xxhash64(F.lit(k), "id"), "id", "signature")).alias(f"lead{k}") for k in range(LEADS)]
     leads = rows.groupBy("node").agg(*firsts).select(
@@ -136,9 +197,9 @@ def candidate_groups(signed: DataFrame, nodes: DataFrame, share: float) -> DataF
     for depth in range(DEEPEST + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
         shared = stored(nodes.select("node", "id").join(sizes.hint("shuffle_hash"), "node"))
-        small = shared.filter(F.col("n") <= LEAF).groupBy("node")
-        leaves.append(small.agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids"))
-        large = shared.filter(F.col("n") > LEAF).select("node", "id")
+        small = shared.filter(F.col("n") <= IN_ONE_TASK).groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        leaves.append(small.select(F.when(F.size("ids") > LEAF, F.col("node")).alias("own"), "ids"))
+        large = shared.filter(F.col("n") > IN_ONE_TASK).select("node", "id")
         if large.isEmpty():
             break
         if depth == DEEPEST:
@@ -147,13 +208,15 @@ def candidate_groups(signed: DataFrame, nodes: DataFrame, share: float) -> DataF
         else:
             members = members.join(large.select("id").distinct(), "id").checkpoint()
             compared = compared_with_leads(large.join(members, "id")).checkpoint()
-            groups.append(compared.select("id", F.explode("near").alias("low")).filter("id != low").distinct())
+            groups.append(compared.select("id", F.explode("near").alias("low")).filter("id != low"))
             rest = compared.filter(~F.col("covered")).select("node", "id", "signature")
             nodes = branch(branch(rest, share), share).checkpoint()
-    # Similar sets meet in many nodes; nodes with the same members are compared once.
-    leaf_rows = reduce(DataFrame.union, leaves).distinct().select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id"))
+    # Similar sets meet in many nodes; nodes with the same members are compared once, unless they branch.
+    leaf_rows = reduce(DataFrame.union, leaves).distinct().select(F.xxhash64("own", "ids").alias("node"), F.explode("ids").alias("id"))
     leaf_rows = leaf_rows.join(signed, "id").select("node", "id", "signature")
-    pairs = leaf_rows.repartition("node").sortWithinPartitions("node").mapInPandas(_likely_pairs, "u long, v long")
+    pairs = leaf_rows.repartition("node").sortWithinPartitions("node").mapInPandas(
+        lambda batches: _likely_pairs(batches, share), "u long, v long"
+    )
     links = smallest_reachable(reduce(DataFrame.union, groups, pairs))
     return links.union(links.select("component", "component").distinct())
 
