@@ -81,19 +81,18 @@ def _line_ids(lines: Lines) -> np.ndarray:
     return mix(sums + counts.astype(np.uint64)).view(np.int64)
 
 
-def _describe(docs: DataFrame, signed: bool) -> DataFrame:
+def _describe(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for piece in in_pieces(batch["text"], 1_000_000):
                 rows = batch.iloc[piece]
                 lines = split_lines(rows["text"].tolist())
                 found = {"doc_id": rows["doc_id"].to_numpy()[lines.texts], "line": lines.numbers, "id": _line_ids(lines)}
-                if signed:
-                    found["size"] = np.diff(lines.starts, append=len(lines.elements))
-                    found["signature"] = signatures(lines.elements, lines.starts) if len(lines.starts) else []
+                found["size"] = np.diff(lines.starts, append=len(lines.elements))
+                found["signature"] = signatures(lines.elements, lines.starts) if len(lines.starts) else []
                 yield pd.DataFrame(found)
 
-    return docs.mapInPandas(describe, "doc_id long, line long, id long" + ", size long, signature binary" * signed)
+    return docs.mapInPandas(describe, "doc_id long, line long, id long, size long, signature binary")
 
 
 def _line_sets(texts: list[str]) -> list[np.ndarray]:
@@ -109,11 +108,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     place = F.struct("doc_id", "line")
-    distinct = stored(
-        _describe(docs, signed=True)
-        .groupBy("id")
-        .agg(F.min(place).alias("place"), F.first("size").alias("size"), F.first("signature").alias("signature"))
-    )
+    described = _describe(docs).checkpoint()
+    distinct = described.groupBy("id").agg(
+        F.min(place).alias("place"), F.first("size").alias("size"), F.first("signature").alias("signature")
+    ).checkpoint()
+    # Only the places of all lines are needed later: the signatures, which are much larger, can go.
+    described = stored(described.select("doc_id", "line", "id"))
     bands = [
         F.xxhash64(F.lit(b), *[at_place(F.lit(b * BAND_PLACES + k)) for k in range(BAND_PLACES)]) for b in range(BANDS)
     ]
@@ -129,7 +129,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     grouped = distinct.select("id", "place").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     firsts = grouped.groupBy("component").agg(F.min("place").alias("first"))
     stays = grouped.join(firsts, "component").select("id", "first")
-    return _describe(docs, signed=False).join(stays, "id").filter(place != F.col("first")).select("doc_id", "line")
+    return described.join(stays, "id").filter(place != F.col("first")).select("doc_id", "line")
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -1,3 +1,4 @@
+from driftline.llm import line_duplicates
 from driftline.llm.line_duplicates import without_repeated_lines
 
 DOCS = "doc_id long, text string, line string, id string"
@@ -37,3 +38,11 @@ def test_only_a_tab_left_and_a_column_of_the_same_name(spark):
 
 def test_no_documents(spark):
     assert without_repeated_lines(spark.createDataFrame([], DOCS)).isEmpty()
+
+
+def test_texts_are_cut_into_lines_once(spark, monkeypatch):
+    calls, describe = [], line_duplicates._describe
+    monkeypatch.setattr(line_duplicates, "_describe", lambda *given, **named: calls.append(1) or describe(*given, **named))
+    docs = spark.createDataFrame([(1, "said twice in all"), (2, "said twice in all\nand once")], "doc_id long, text string")
+    assert {tuple(r) for r in without_repeated_lines(docs).collect()} == {(1, "said twice in all", 0), (2, "and once", 1)}
+    assert len(calls) == 1
