@@ -35,6 +35,8 @@ MOST_OPEN = 2048
 MOST_WORDS = 1_200_000
 # Characters encoded at once, so that temporary arrays stay small.
 PIECE_CHARACTERS = 500_000
+# New words that are encoded as one text.
+WORDS_AT_ONCE = 100
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
@@ -50,6 +52,9 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._split = word_parts()
+        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -58,15 +63,43 @@ class WordTokenizer:
         self._starts = self._sizes = np.zeros(0, np.uint32)
         self._ids = np.zeros(0, np.uint32)
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, one word after another; the order of the words there, and how many ids each has.
+
+        A word of letters has one token that ends a word, its last. Such words are encoded many at
+        a time, which takes much less time than one by one. Where the ends do not match the words,
+        as with letters that lower-casing turns into several characters, each is encoded alone.
+        """
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        alone, order, sizes, ids = np.flatnonzero(~letters).tolist(), [], [], []
+        together = np.flatnonzero(letters).tolist()
+        groups = [together[k : k + WORDS_AT_ONCE] for k in range(0, len(together), WORDS_AT_ONCE)]
+        for group, found in zip(groups, self._encode([" ".join([words[k] for k in g]) for g in groups])):
+            found = np.array(found, np.uint32)
+            ends = np.flatnonzero(self._ends_word[found])
+            if len(ends) == len(group) and ends[-1] == len(found) - 1:
+                order += group
+                sizes.append(np.diff(ends, prepend=-1))
+                ids.append(found)
+            else:
+                alone += group
+        rest = self._encode([words[k] for k in alone])
+        sizes.append(np.fromiter(map(len, rest), np.int64, len(rest)))
+        ids.append(np.fromiter(chain.from_iterable(rest), np.uint32))
+        return np.concatenate(ids), np.array(order + alone, np.int64), np.concatenate(sizes)
+
     def _learn(self, places: np.ndarray, hashes: np.ndarray, words: list[str]) -> None:
         """Insert words that are not known yet at their places among the known ones."""
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.uint32, len(found))
-        starts = len(self._ids) + np.cumsum(sizes) - sizes
+        ids, order, found = self._encode_words(words)
+        sizes, starts = np.empty((2, len(words)), np.uint32)
+        sizes[order], starts[order] = found, len(self._ids) + np.cumsum(found) - found
         self._known = np.insert(self._known, places, hashes)
-        self._starts = np.insert(self._starts, places, starts.astype(np.uint32))
+        self._starts = np.insert(self._starts, places, starts)
         self._sizes = np.insert(self._sizes, places, sizes)
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self._ids = np.concatenate([self._ids, ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         whole = {k: t for k, t in enumerate(texts) if any(s in t for s in self._special)}

@@ -46,6 +46,19 @@ def test_word_ids_stay_right_when_the_memory_is_full(monkeypatch):
         assert len(known._known) <= 40
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    from tokenizers import Tokenizer
+
+    words, plain = packing.WordTokenizer(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    encode, given = words._encode, []
+    monkeypatch.setattr(words, "_encode", lambda texts: given.extend(texts) or encode(texts))
+    # Made-up words; the last text has letters that become two characters in lower case, marks and digits.
+    texts = [" ".join(f"{a}{b}word" for a in "abcdefghijklmnopqrst" for b in "éuvwxyßσжあ"), "İstanbul ΟΔΟΣ it's e\u0301te\u0301 a1b2 … 한국어"]
+    assert [ids.tolist() for ids in words.encode(texts[:1])] == [plain.encode(texts[0], add_special_tokens=False).ids]
+    assert len(given) <= 200 // packing.WORDS_AT_ONCE + 1
+    assert [ids.tolist() for ids in words.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_the_rest_of_a_long_document_does_not_hold_all_its_ids():
     packer = packing.SumOfSquaresPacker(length=8)
     packer.add(packing.Piece(1, 0, np.arange(803, dtype=np.uint32), 803))
