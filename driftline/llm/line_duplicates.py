@@ -149,8 +149,9 @@ def _shared_bands(described: DataFrame) -> DataFrame:
                 several = equal[1:] | equal[:-1]
                 found = pd.DataFrame({"node": nodes[several].astype(np.int64) + (number << 32), "id": ids[several]}).drop_duplicates()
                 found = found[found.duplicated("node", keep=False)]
-                parts = [found.iloc[k : k + PAIRS_IN_ROW] for k in range(0, len(found), PAIRS_IN_ROW)]
-                yield pd.DataFrame({"nodes": [p["node"].to_numpy() for p in parts], "ids": [p["id"].to_numpy() for p in parts]})
+                for k in range(0, len(found), PAIRS_IN_ROW):
+                    part = found.iloc[k : k + PAIRS_IN_ROW]
+                    yield pd.DataFrame({"nodes": [part["node"].to_numpy()], "ids": [part["id"].to_numpy()]})
 
     packed = described.select("ids", "signatures").mapInArrow(deal, "range long, nodes binary, ids binary")
     return packed.repartition("range").sortWithinPartitions("range").mapInPandas(share, "nodes array<long>, ids array<long>")
