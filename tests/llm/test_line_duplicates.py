@@ -46,3 +46,11 @@ def test_texts_are_cut_into_lines_once(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "said twice in all"), (2, "said twice in all\nand once")], "doc_id long, text string")
     assert {tuple(r) for r in without_repeated_lines(docs).collect()} == {(1, "said twice in all", 0), (2, "and once", 1)}
     assert len(calls) == 1
+
+
+def test_lines_unlike_all_others_take_no_part_in_comparisons(spark, monkeypatch):
+    counts, compare = [], line_duplicates.candidate_groups
+    monkeypatch.setattr(line_duplicates, "candidate_groups", lambda signed, nodes, share: counts.append(nodes.count()) or compare(signed, nodes, share))
+    docs = spark.createDataFrame([(1, "Rain fell on the hills all night"), (2, "Seven boxes of oranges came by train")], "doc_id long, text string")
+    assert {r["n_removed"] for r in without_repeated_lines(docs).collect()} == {0}
+    assert counts == [0]
